@@ -6,6 +6,7 @@ from reviewmart.functions.columns import (
     epoch_millis_to_day,
     epoch_millis_to_timestamp,
     hour_start,
+    instant_millis,
     is_rated,
     rating_sentiment,
     split_words,
@@ -18,6 +19,7 @@ __all__ = [
     "epoch_millis_to_day",
     "epoch_millis_to_timestamp",
     "hour_start",
+    "instant_millis",
     "is_rated",
     "rating_sentiment",
     "split_words",

@@ -53,6 +53,22 @@ def hour_start(c: str | Column) -> Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3_600)))
 
 
+def instant_millis(c: str | Column, data_type=None) -> Column:
+    """Epoch milliseconds of a time column.
+
+    Landed arrival times are wall-clock UTC without a zone
+    (``TIMESTAMP_NTZ``); they are measured from the zone-less epoch, so the
+    result does not depend on the session time zone. A zoned ``TIMESTAMP``
+    is converted directly.
+    """
+    from pyspark.sql import types as T
+
+    col = _col(c)
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_millis(col)
+    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+
+
 def is_rated(c: str | Column) -> Column:
     """True when a rating is present and a number (neither null nor NaN)."""
     r = _col(c)

@@ -109,3 +109,379 @@ PRODUCT_SUMMARY_CHECKS_SQL = _with("""
 )
 SELECT check_name, column_name, failures, failures = 0 AS passed FROM c
 """)
+
+# Per-category staging: the category is part of every identity and join key.
+CATEGORY_CTES = """
+r AS (
+  SELECT DISTINCT category, rating AS user_rating, title AS review_title, text AS review_text,
+         asin, parent_asin, user_id, "timestamp", verified_purchase, helpful_vote
+  FROM review_feed
+),
+p AS (
+  SELECT category, average_rating, description AS item_description, features AS item_features,
+         main_category, parent_asin, price, rating_number, store, title AS item_title
+  FROM product_feed
+),
+j AS (
+  SELECT DISTINCT r.*, p.average_rating, p.item_description, p.item_features,
+         p.main_category, p.price, p.rating_number, p.store, p.item_title
+  FROM r JOIN p ON r.parent_asin = p.parent_asin AND r.category = p.category
+),
+s AS (
+  SELECT *,
+         CASE WHEN isnan(user_rating) THEN 'Neutral'
+              WHEN user_rating >= 4 THEN 'Positive'
+              WHEN user_rating <= 2 THEN 'Negative'
+              ELSE 'Neutral' END AS sentiment,
+         CAST(to_timestamp("timestamp" / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day_utc
+  FROM j
+)
+"""
+
+
+def _with_category(body: str) -> str:
+    return "WITH " + CATEGORY_CTES.strip() + "\n" + body.strip()
+
+
+RATED = "user_rating IS NOT NULL AND NOT isnan(user_rating)"
+
+SENTIMENT_BY_MAIN_CATEGORY_SQL = _with(f"""
+SELECT main_category, count(*) AS reviews,
+       count(*) FILTER (WHERE sentiment = 'Positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'Negative') AS negative,
+       avg(user_rating) FILTER (WHERE {RATED}) AS avg_rating
+FROM s GROUP BY main_category
+""")
+
+DAILY_SENTIMENT_COUNTS_SQL = _with("""
+SELECT day_utc AS review_date, sentiment, count(*) AS review_count FROM s GROUP BY ALL
+""")
+
+MONTHLY_PRODUCT_RATINGS_SQL = _with(f"""
+SELECT parent_asin, CAST(date_trunc('month', day_utc) AS DATE) AS month, count(*) AS reviews,
+       count(*) FILTER (WHERE {RATED}) AS rated,
+       avg(user_rating) FILTER (WHERE {RATED}) AS avg_rating
+FROM s WHERE "timestamp" IS NOT NULL GROUP BY ALL
+""")
+
+STORE_SUMMARY_SQL = _with(f"""
+SELECT store, count(DISTINCT parent_asin) AS products, count(*) AS reviews,
+       avg(user_rating) FILTER (WHERE {RATED}) AS avg_rating,
+       count(*) FILTER (WHERE verified_purchase) AS verified_reviews
+FROM s GROUP BY store
+""")
+
+VERIFIED_RATING_GAP_SQL = _with(f"""
+, g AS (
+  SELECT parent_asin,
+         count(*) FILTER (WHERE {RATED} AND verified_purchase) AS verified_n,
+         avg(user_rating) FILTER (WHERE {RATED} AND verified_purchase) AS verified_avg,
+         count(*) FILTER (WHERE {RATED} AND NOT verified_purchase) AS unverified_n,
+         avg(user_rating) FILTER (WHERE {RATED} AND NOT verified_purchase) AS unverified_avg
+  FROM s GROUP BY parent_asin
+)
+SELECT *, verified_avg - unverified_avg AS gap FROM g
+""")
+
+RATING_HISTOGRAM_PER_PRODUCT_SQL = _with("""
+SELECT parent_asin,
+       count(*) FILTER (WHERE user_rating = 1.0) AS stars_1,
+       count(*) FILTER (WHERE user_rating = 2.0) AS stars_2,
+       count(*) FILTER (WHERE user_rating = 3.0) AS stars_3,
+       count(*) FILTER (WHERE user_rating = 4.0) AS stars_4,
+       count(*) FILTER (WHERE user_rating = 5.0) AS stars_5,
+       count(*) FILTER (WHERE user_rating IS NOT NULL
+                        AND (isnan(user_rating) OR user_rating NOT IN (1.0, 2.0, 3.0, 4.0, 5.0))) AS other_ratings,
+       count(*) FILTER (WHERE user_rating IS NULL) AS unrated
+FROM s GROUP BY parent_asin
+""")
+
+CATALOG_RATING_GAP_SQL = _with(f"""
+, ra AS (SELECT parent_asin, avg(user_rating) FILTER (WHERE {RATED}) AS review_avg
+         FROM s GROUP BY parent_asin),
+ca AS (SELECT parent_asin, min(average_rating) AS lo, max(average_rating) AS hi
+       FROM product_feed WHERE parent_asin IS NOT NULL AND average_rating IS NOT NULL
+       GROUP BY parent_asin)
+SELECT ra.parent_asin, review_avg,
+       CASE WHEN lo = hi THEN lo END AS catalog_avg,
+       coalesce(lo <> hi, false) AS catalog_conflict,
+       review_avg - CASE WHEN lo = hi THEN lo END AS gap
+FROM ra LEFT JOIN ca ON ra.parent_asin = ca.parent_asin
+""")
+
+PRICE_BAND_RATINGS_SQL = _with(f"""
+, b AS (
+  SELECT *, CASE WHEN price IS NULL OR isnan(price) THEN 'unknown'
+                 WHEN price < 10 THEN 'under_10' WHEN price < 25 THEN '10_25'
+                 WHEN price < 50 THEN '25_50' WHEN price < 100 THEN '50_100'
+                 ELSE '100_plus' END AS band
+  FROM s
+)
+SELECT band, count(*) AS reviews, avg(user_rating) FILTER (WHERE {RATED}) AS avg_rating,
+       (count(*) FILTER (WHERE sentiment = 'Positive')) / count(*) AS positive_share
+FROM b GROUP BY band
+""")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = _with("""
+, c AS (SELECT main_category, parent_asin, count(*) AS reviews FROM s GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY main_category
+                                   ORDER BY reviews DESC, parent_asin ASC) AS rank FROM c)
+SELECT main_category, rank, parent_asin, reviews FROM k WHERE rank <= 10
+""")
+
+ROLLING_7DAY_REVIEW_VOLUME_SQL = _with("""
+, d AS (SELECT day_utc AS review_date, count(*) AS review_count
+        FROM s WHERE day_utc IS NOT NULL GROUP BY 1)
+SELECT review_date, review_count,
+       CAST((SELECT sum(review_count) FROM d AS e
+             WHERE e.review_date BETWEEN d.review_date - 6 AND d.review_date) AS BIGINT) AS rolling_7d
+FROM d
+""")
+
+CUMULATIVE_REVIEWS_PER_PRODUCT_SQL = _with("""
+, d AS (SELECT parent_asin, day_utc AS review_date, count(*) AS daily_reviews
+        FROM s WHERE "timestamp" IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(daily_reviews) OVER (PARTITION BY parent_asin ORDER BY review_date
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+          AS cumulative_reviews
+FROM d
+""")
+
+FIRST_REVIEW_PER_ITEM_SQL = _with("""
+, n AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY asin
+           ORDER BY "timestamp" NULLS FIRST, user_id NULLS FIRST, user_rating NULLS FIRST,
+                    review_title NULLS FIRST, review_text NULLS FIRST, parent_asin NULLS FIRST,
+                    verified_purchase NULLS FIRST, helpful_vote NULLS FIRST,
+                    average_rating NULLS FIRST, main_category NULLS FIRST, price NULLS FIRST,
+                    rating_number NULLS FIRST, store NULLS FIRST, item_title NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY asin) AS reviews
+  FROM s
+)
+SELECT asin, make_timestamp("timestamp" * 1000) AS review_date, user_id, user_rating, sentiment, reviews
+FROM n WHERE rn = 1
+""")
+
+AVG_HELPFUL_PER_ITEM_SQL = """
+SELECT asin, avg(helpful_vote) AS avg_helpful_vote
+FROM (SELECT DISTINCT rating, title, text, asin, parent_asin, user_id, "timestamp",
+                      verified_purchase, helpful_vote FROM review_feed)
+GROUP BY asin
+"""
+
+DROP_INCOMPLETE_REVIEWS_SQL = _with(f"""
+SELECT * FROM j WHERE {RATED} AND review_text IS NOT NULL
+""")
+
+AUDIT_MISSING_VALUES_SQL = _with(f"""
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE {RATED} AND review_text IS NOT NULL) AS complete_rows,
+       count(*) - count(*) FILTER (WHERE {RATED} AND review_text IS NOT NULL) AS missing_rows
+FROM j
+""")
+
+_REVIEW_NINE = 'rating, title, text, asin, parent_asin, user_id, "timestamp", verified_purchase, helpful_vote'
+_PRODUCT_NINE = "average_rating, description, features, main_category, parent_asin, price, rating_number, store, title"
+
+ROW_COUNTS_SQL = f"""
+WITH r AS (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed),
+jp AS (SELECT r.*, p.average_rating, p.description, p.features, p.main_category, p.price,
+              p.rating_number, p.store, p.title AS item_title
+       FROM r JOIN product_feed p ON r.parent_asin = p.parent_asin)
+SELECT 'reviews' AS dataset, (SELECT count(*) FROM review_feed) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed)) AS distinct_rows
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM product_feed),
+       (SELECT count(*) FROM (SELECT DISTINCT {_PRODUCT_NINE} FROM product_feed))
+UNION ALL
+SELECT 'review_product', (SELECT count(*) FROM jp), (SELECT count(*) FROM (SELECT DISTINCT * FROM jp))
+"""
+
+AUDIT_DUPLICATES_SQL = f"""
+SELECT count(*) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {_PRODUCT_NINE} FROM product_feed)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_PRODUCT_NINE} FROM product_feed)) AS duplicate_rows
+FROM product_feed
+"""
+
+CHECK_UNIQUE_PRODUCT_KEYS_SQL = """
+SELECT parent_asin, count(*) AS n_records FROM product_feed
+WHERE parent_asin IS NOT NULL GROUP BY parent_asin HAVING count(*) > 1
+"""
+
+
+def _null_count_rows(table: str, dataset: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{dataset}' AS dataset, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS failures FROM {table}"
+        for c in columns
+    )
+
+
+NULL_COUNTS_PER_FIELD_SQL = (
+    _null_count_rows(
+        "review_feed",
+        "reviews",
+        ["rating", "title", "text", "asin", "parent_asin", "user_id", "timestamp",
+         "verified_purchase", "helpful_vote"],
+    )
+    + "\nUNION ALL\n"
+    + _null_count_rows(
+        "product_feed",
+        "products",
+        ["average_rating", "description", "features", "main_category", "parent_asin", "price",
+         "rating_number", "store", "title"],
+    )
+)
+
+PRODUCT_KEY_CONFLICTS_SQL = f"""
+WITH k AS (SELECT {_PRODUCT_NINE} FROM product_feed WHERE parent_asin IS NOT NULL)
+SELECT parent_asin, count(*) AS n_lines,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM k AS k2 WHERE k2.parent_asin = k.parent_asin)) AS n_versions,
+       count(DISTINCT price) AS n_prices, count(DISTINCT store) AS n_stores
+FROM k GROUP BY parent_asin
+HAVING (SELECT count(*) FROM (SELECT DISTINCT * FROM k AS k2 WHERE k2.parent_asin = k.parent_asin)) >= 2
+"""
+
+ORPHAN_REVIEWS_SQL = f"""
+WITH r AS (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed),
+keys AS (SELECT DISTINCT parent_asin FROM product_feed WHERE parent_asin IS NOT NULL),
+o AS (SELECT * FROM r WHERE parent_asin IS NULL OR parent_asin NOT IN (SELECT parent_asin FROM keys))
+SELECT parent_asin, count(*) AS reviews,
+       CASE WHEN parent_asin IS NULL THEN NULL
+            ELSE upper(trim(parent_asin)) IN (SELECT upper(trim(parent_asin)) FROM keys) END
+         AS normalized_match
+FROM o GROUP BY parent_asin
+"""
+
+UNREVIEWED_PRODUCTS_SQL = """
+SELECT parent_asin, count(*) AS product_lines, max(rating_number) AS max_rating_number
+FROM product_feed
+WHERE parent_asin IS NOT NULL
+  AND parent_asin NOT IN (SELECT parent_asin FROM review_feed WHERE parent_asin IS NOT NULL)
+GROUP BY parent_asin
+"""
+
+PREVIEW_ROWS_SQL = PRODUCT_SUMMARY_SQL + "\nORDER BY parent_asin LIMIT 20"
+
+TOP_HELPFUL_REVIEWS_SQL = f"""
+WITH r AS (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed
+           WHERE parent_asin IS NOT NULL AND helpful_vote IS NOT NULL),
+k AS (SELECT *, rank() OVER (PARTITION BY parent_asin ORDER BY helpful_vote DESC) AS rank FROM r)
+SELECT parent_asin, rank, asin, user_id, "timestamp", helpful_vote, rating FROM k WHERE rank <= 3
+"""
+
+REVIEWER_ACTIVITY_SQL = f"""
+WITH r AS (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed WHERE user_id IS NOT NULL)
+SELECT user_id, count(*) AS reviews, count(DISTINCT parent_asin) AS products,
+       avg(rating) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS avg_rating,
+       make_timestamp(min("timestamp") * 1000) AS first_review,
+       make_timestamp(max("timestamp") * 1000) AS last_review,
+       CASE WHEN count(verified_purchase) > 0
+            THEN (count(*) FILTER (WHERE verified_purchase)) / count(verified_purchase) END
+         AS verified_share
+FROM r GROUP BY user_id
+"""
+
+LATE_REVIEW_REPORT_SQL = """
+WITH l AS (SELECT category, epoch_ms(received_at) - "timestamp" AS lag FROM review_feed),
+b AS (SELECT *, CASE WHEN lag IS NULL THEN 'unknown' WHEN lag < 0 THEN 'early'
+                     WHEN lag < 172800000 THEN 'on_time' WHEN lag < 2592000000 THEN 'late'
+                     ELSE 'very_late' END AS band FROM l)
+SELECT category, band, count(*) AS lines, CAST(floor(max(lag) / 86400000) AS BIGINT) AS max_lag_days
+FROM b GROUP BY ALL
+"""
+
+DUPLICATE_REVIEW_GROUPS_SQL = f"""
+SELECT user_id, asin, parent_asin, "timestamp", count(*) AS lines,
+       count(DISTINCT received_at) AS deliveries,
+       count(DISTINCT images) + CASE WHEN count(*) FILTER (WHERE images IS NULL) > 0 THEN 1 ELSE 0 END
+         AS image_variants
+FROM review_feed GROUP BY {_REVIEW_NINE} HAVING count(*) >= 2
+"""
+
+WHITESPACE_RUN_RE2 = (
+    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+)
+
+REVIEW_LENGTH_STATS_SQL = f"""
+WITH r AS (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed WHERE parent_asin IS NOT NULL)
+SELECT parent_asin, count(*) AS reviews, count(text) AS with_text,
+       count(*) FILTER (WHERE regexp_replace(text, '{WHITESPACE_RUN_RE2}', '', 'g') = '') AS empty_texts,
+       avg(length(text)) AS avg_length, max(length(text)) AS max_length
+FROM r GROUP BY parent_asin
+"""
+
+YEARLY_CATEGORY_VOLUME_SQL = f"""
+WITH r AS (SELECT DISTINCT category, {_REVIEW_NINE} FROM review_feed)
+SELECT category, year(CAST(to_timestamp("timestamp" / 1000.0) AT TIME ZONE 'UTC' AS DATE)) AS year,
+       count(*) AS reviews, count(*) FILTER (WHERE verified_purchase) AS verified
+FROM r GROUP BY ALL
+"""
+
+LATEST_REVIEW_VOTES_SQL = """
+WITH k AS (SELECT * FROM review_feed
+           WHERE user_id IS NOT NULL AND asin IS NOT NULL AND "timestamp" IS NOT NULL),
+m AS (SELECT user_id, asin, "timestamp", max(received_at) AS last_received, count(*) AS lines,
+             count(DISTINCT received_at) AS deliveries FROM k GROUP BY ALL)
+SELECT m.user_id, m.asin, m."timestamp",
+       (SELECT max(helpful_vote) FROM k WHERE k.user_id = m.user_id AND k.asin = m.asin
+          AND k."timestamp" = m."timestamp" AND k.received_at = m.last_received) AS helpful_vote,
+       lines, deliveries, last_received
+FROM m
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(value, '{WHITESPACE_RUN_RE2}')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""
+
+TOKENIZE_WHITESPACE_SQL = f"""
+WITH t AS (SELECT line_id,
+                  list_filter(regexp_split_to_array(value, '{WHITESPACE_RUN_RE2}'), lambda x: x <> '') AS toks
+           FROM text_lines)
+SELECT line_id, CAST(unnest(range(1, len(toks) + 1)) AS BIGINT) AS position, unnest(toks) AS token
+FROM t WHERE len(toks) > 0
+"""
+
+SUM_WORD_COUNTS_SQL = """
+SELECT word, CAST(sum(word_count) AS BIGINT) AS word_count FROM word_tallies GROUP BY word
+"""
+
+REVIEW_TEXT_WORD_COUNT_SQL = f"""
+WITH r AS (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed WHERE text IS NOT NULL)
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(lower(text), '{WHITESPACE_RUN_RE2}')) AS word FROM r)
+WHERE word <> '' GROUP BY word
+"""
+
+WORD_COUNT_BY_SENTIMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed WHERE text IS NOT NULL),
+l AS (SELECT CASE WHEN isnan(rating) THEN 'Neutral' WHEN rating >= 4 THEN 'Positive'
+                  WHEN rating <= 2 THEN 'Negative' ELSE 'Neutral' END AS sentiment,
+             unnest(regexp_split_to_array(lower(text), '{WHITESPACE_RUN_RE2}')) AS word FROM r)
+SELECT sentiment, word, count(*) AS count FROM l WHERE word <> '' GROUP BY ALL
+"""
+
+SCAN_CATEGORY_SQL = f"""
+SELECT {_REVIEW_NINE} FROM review_feed WHERE category = 'Skin_Care'
+"""
+
+PRODUCT_SUMMARY_BY_CATEGORY_SQL = _with_category("""
+SELECT category, parent_asin,
+       count(*) AS total_reviews,
+       avg(user_rating) AS average_rating,
+       CAST(sum(helpful_vote) AS BIGINT) AS total_helpful_votes,
+       count(*) FILTER (WHERE verified_purchase) AS count_verified_purchases,
+       count(*) FILTER (WHERE sentiment = 'Positive') AS positive_reviews,
+       count(*) FILTER (WHERE sentiment = 'Negative') AS negative_reviews
+FROM s GROUP BY category, parent_asin
+""")
+
+REVIEWS_OVER_TIME_BY_CATEGORY_SQL = _with_category("""
+SELECT category, day_utc AS review_date, count(*) AS review_count FROM s GROUP BY ALL
+""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,7 @@ def build_session(
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -47,8 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            # A single-machine session has no other storage to share; give it
+            # a fresh folder of its own.
+            root = tempfile.mkdtemp(prefix="reviewmart-checkpoints-")
         if root:
             sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
