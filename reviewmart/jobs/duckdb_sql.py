@@ -485,3 +485,32 @@ FROM s GROUP BY category, parent_asin
 REVIEWS_OVER_TIME_BY_CATEGORY_SQL = _with_category("""
 SELECT category, day_utc AS review_date, count(*) AS review_count FROM s GROUP BY ALL
 """)
+
+CLEAN_TO_PARQUET_SQL = CLEAN_REVIEWS_SQL
+
+FULL_REFRESH_SQL = _with_category("""
+, ps AS (SELECT category, parent_asin, count(*) AS total_reviews, avg(user_rating) AS average_rating
+         FROM s GROUP BY ALL),
+cats AS (SELECT category FROM review_feed UNION SELECT category FROM product_feed),
+u AS (SELECT category, count(*) FILTER (WHERE n > 1) AS f
+      FROM (SELECT category, parent_asin, count(*) AS n FROM ps
+            WHERE parent_asin IS NOT NULL GROUP BY ALL)
+      GROUP BY category),
+nn AS (SELECT category,
+              count(*) FILTER (WHERE parent_asin IS NULL) AS a,
+              count(*) FILTER (WHERE average_rating IS NULL) AS b,
+              count(*) FILTER (WHERE total_reviews IS NULL) AS c
+       FROM ps GROUP BY category),
+rep AS (
+  SELECT cats.category, 'unique' AS check_name, 'parent_asin' AS column_name, coalesce(u.f, 0) AS failures
+  FROM cats LEFT JOIN u ON cats.category = u.category
+  UNION ALL SELECT cats.category, 'not_null', 'parent_asin', coalesce(nn.a, 0)
+  FROM cats LEFT JOIN nn ON cats.category = nn.category
+  UNION ALL SELECT cats.category, 'not_null', 'average_rating', coalesce(nn.b, 0)
+  FROM cats LEFT JOIN nn ON cats.category = nn.category
+  UNION ALL SELECT cats.category, 'not_null', 'total_reviews', coalesce(nn.c, 0)
+  FROM cats LEFT JOIN nn ON cats.category = nn.category
+)
+SELECT category, check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM rep
+""")

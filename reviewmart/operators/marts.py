@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.columns import epoch_millis_to_day, is_rated
 
-_ONE = F.lit(1)
 
 
 def _rated_avg(c: str) -> F.Column:
@@ -23,7 +22,7 @@ def _rated_avg(c: str) -> F.Column:
 def summary_measures() -> list:
     """The six per-product measures of the product summary."""
     return [
-        F.count(_ONE).alias("total_reviews"),
+        F.count(F.lit(1)).alias("total_reviews"),
         F.avg("user_rating").alias("average_rating"),
         F.sum("helpful_vote").alias("total_helpful_votes"),
         F.count_if(F.col("is_verified_purchase")).alias("count_verified_purchases"),
@@ -46,7 +45,7 @@ def product_summary(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def daily_counts(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows per UTC day of writing; null timestamps form one null day."""
     day = epoch_millis_to_day("timestamp").alias("review_date")
-    return staged.groupBy(*by, day).agg(F.count(_ONE).alias("review_count"))
+    return staged.groupBy(*by, day).agg(F.count(F.lit(1)).alias("review_count"))
 
 
 def reviews_over_time(staged: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def sentiment_by_main_category(staged: DataFrame) -> DataFrame:
     """Sentiment mix and mean rating per shop department."""
     s = F.col("sentiment")
     return staged.groupBy("main_category").agg(
-        F.count(_ONE).alias("reviews"),
+        F.count(F.lit(1)).alias("reviews"),
         F.count_if(s == "Positive").alias("positive"),
         F.count_if(s == "Neutral").alias("neutral"),
         F.count_if(s == "Negative").alias("negative"),
@@ -73,7 +72,7 @@ def sentiment_by_main_category(staged: DataFrame) -> DataFrame:
 def daily_sentiment_counts(staged: DataFrame) -> DataFrame:
     """Rows per UTC day and sentiment label."""
     day = epoch_millis_to_day("timestamp").alias("review_date")
-    return staged.groupBy(day, "sentiment").agg(F.count(_ONE).alias("review_count"))
+    return staged.groupBy(day, "sentiment").agg(F.count(F.lit(1)).alias("review_count"))
 
 
 def monthly_product_ratings(staged: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def monthly_product_ratings(staged: DataFrame) -> DataFrame:
         staged.where(F.col("timestamp").isNotNull())
         .groupBy("parent_asin", month)
         .agg(
-            F.count(_ONE).alias("reviews"),
+            F.count(F.lit(1)).alias("reviews"),
             F.count_if(is_rated("user_rating")).alias("rated"),
             _rated_avg("user_rating").alias("avg_rating"),
         )
@@ -98,7 +97,7 @@ def store_summary(staged: DataFrame) -> DataFrame:
     distinct-aggregate expansion of every row.
     """
     per_product = staged.groupBy("store", "parent_asin").agg(
-        F.count(_ONE).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.sum(F.when(is_rated("user_rating"), F.col("user_rating"))).alias("rating_sum"),
         F.count_if(is_rated("user_rating")).alias("rated"),
         F.count_if(F.col("is_verified_purchase")).alias("verified"),
@@ -182,9 +181,9 @@ def price_band(c: str = "price") -> F.Column:
 def price_band_ratings(staged: DataFrame) -> DataFrame:
     """Reviews, mean rating and positive share per price band."""
     return staged.groupBy(price_band().alias("band")).agg(
-        F.count(_ONE).alias("reviews"),
+        F.count(F.lit(1)).alias("reviews"),
         _rated_avg("user_rating").alias("avg_rating"),
-        (F.count_if(F.col("sentiment") == "Positive") / F.count(_ONE)).alias("positive_share"),
+        (F.count_if(F.col("sentiment") == "Positive") / F.count(F.lit(1))).alias("positive_share"),
     )
 
 
@@ -194,7 +193,7 @@ def top_products_per_category(staged: DataFrame, k: int = 10) -> DataFrame:
     The window runs over per-product counts (one row per product), so a
     department with a dominant product is no hotter than any other.
     """
-    counts = staged.groupBy("main_category", "parent_asin").agg(F.count(_ONE).alias("reviews"))
+    counts = staged.groupBy("main_category", "parent_asin").agg(F.count(F.lit(1)).alias("reviews"))
     w = Window.partitionBy("main_category").orderBy(F.desc("reviews"), F.asc("parent_asin"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.where(F.col("rank") <= k).select("main_category", "rank", "parent_asin", "reviews")
@@ -225,7 +224,7 @@ def cumulative_reviews_per_product(staged: DataFrame) -> DataFrame:
     daily = (
         staged.where(F.col("timestamp").isNotNull())
         .groupBy("parent_asin", day)
-        .agg(F.count(_ONE).alias("daily_reviews"))
+        .agg(F.count(F.lit(1)).alias("daily_reviews"))
     )
     w = Window.partitionBy("parent_asin").orderBy("review_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -251,7 +250,7 @@ def first_review_per_item(staged: DataFrame, order_columns: list[str]) -> DataFr
         F.col("review_date"), F.col("user_id"), F.col("user_rating"), F.col("sentiment")
     )
     agg = staged.groupBy("asin").agg(
-        F.min_by(picked, key).alias("first"), F.count(_ONE).alias("reviews")
+        F.min_by(picked, key).alias("first"), F.count(F.lit(1)).alias("reviews")
     )
     return agg.select(
         "asin",

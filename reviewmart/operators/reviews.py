@@ -14,7 +14,6 @@ from reviewmart.functions.columns import (
 )
 from reviewmart.schemas import REVIEW_FIELDS
 
-_ONE = F.lit(1)
 
 
 def top_helpful_reviews(reviews: DataFrame, k: int = 3) -> DataFrame:
@@ -28,7 +27,7 @@ def top_helpful_reviews(reviews: DataFrame, k: int = 3) -> DataFrame:
     within the top ``k`` ranks only.
     """
     rows = reviews.where(F.col("parent_asin").isNotNull() & F.col("helpful_vote").isNotNull())
-    levels = rows.groupBy("parent_asin", "helpful_vote").agg(F.count(_ONE).alias("n"))
+    levels = rows.groupBy("parent_asin", "helpful_vote").agg(F.count(F.lit(1)).alias("n"))
     above = Window.partitionBy("parent_asin").orderBy(F.desc("helpful_vote")).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -51,7 +50,7 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
     """
     rows = reviews.where(F.col("user_id").isNotNull())
     per_product = rows.groupBy("user_id", "parent_asin").agg(
-        F.count(_ONE).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.sum(F.when(is_rated("rating"), F.col("rating"))).alias("rating_sum"),
         F.count_if(is_rated("rating")).alias("rated"),
         F.min("timestamp").alias("first_ms"),
@@ -88,7 +87,7 @@ def late_review_report(lines: DataFrame) -> DataFrame:
     lag = arrived - F.col("timestamp")
     banded = lines.select("category", lag.alias("lag"), lateness_band(lag).alias("band"))
     return banded.groupBy("category", "band").agg(
-        F.count(_ONE).alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.floor(F.max("lag") / F.lit(MILLIS_PER_DAY)).cast("long").alias("max_lag_days"),
     )
 
@@ -97,7 +96,7 @@ def duplicate_review_groups(lines: DataFrame) -> DataFrame:
     """Groups of review lines repeating the same nine values (two or more),
     with line count, distinct arrival times and distinct image lists."""
     groups = lines.groupBy(*REVIEW_FIELDS).agg(
-        F.count(_ONE).alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_distinct("received_at").alias("deliveries"),
         # Distinct image lists, a missing list counted as one value of its own.
         F.count_distinct(F.struct(F.col("images").isNull().alias("none"), F.col("images").alias("v"))).alias(
@@ -121,7 +120,7 @@ def review_length_stats(reviews: DataFrame) -> DataFrame:
         reviews.where(F.col("parent_asin").isNotNull())
         .groupBy("parent_asin")
         .agg(
-            F.count(_ONE).alias("reviews"),
+            F.count(F.lit(1)).alias("reviews"),
             F.count(text).alias("with_text"),
             F.count_if(blank).alias("empty_texts"),
             F.avg(length).alias("avg_length"),
@@ -136,7 +135,7 @@ def yearly_category_volume(lines: DataFrame) -> DataFrame:
     distinct = lines.select("category", *REVIEW_FIELDS).distinct()
     year = F.year(epoch_millis_to_day("timestamp")).alias("year")
     return distinct.groupBy("category", year).agg(
-        F.count(_ONE).alias("reviews"), F.count_if(F.col("verified_purchase")).alias("verified")
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("verified_purchase")).alias("verified")
     )
 
 
@@ -154,7 +153,7 @@ def latest_review_votes(lines: DataFrame) -> DataFrame:
         F.max_by("helpful_vote", F.struct(F.col("received_at"), F.col("helpful_vote").isNotNull(), F.col("helpful_vote"))).alias(
             "helpful_vote"
         ),
-        F.count(_ONE).alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.count_distinct("received_at").alias("deliveries"),
         F.max("received_at").alias("last_received"),
     )
