@@ -47,10 +47,18 @@ def timestamp_to_day(c: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
-def hour_start(c: str | Column) -> Column:
-    """An instant truncated to its whole UTC hour."""
-    seconds = F.unix_seconds(_col(c))
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3_600)))
+def hour_start(c: str | Column, data_type=None) -> Column:
+    """A time truncated to its whole UTC hour, keeping its type (zone-less
+    ``TIMESTAMP_NTZ`` wall-clock UTC, or a zoned ``TIMESTAMP``)."""
+    from pyspark.sql import types as T
+
+    col = _col(c)
+    if isinstance(data_type, T.TimestampType):
+        seconds = F.unix_seconds(col)
+        return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3_600)))
+    ms = instant_millis(col, data_type)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", ms - F.pmod(ms, F.lit(3_600_000)), epoch)
 
 
 def instant_millis(c: str | Column, data_type=None) -> Column:

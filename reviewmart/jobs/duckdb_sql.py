@@ -514,3 +514,52 @@ rep AS (
 SELECT category, check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
 FROM rep
 """)
+
+INCREMENTAL_DEDUP_APPEND_SQL = f"""
+SELECT rating AS user_rating, title AS review_title, text AS review_text, asin, parent_asin,
+       user_id, "timestamp", verified_purchase, helpful_vote,
+       CAST(min(received_at) AS DATE) AS first_landed
+FROM review_feed GROUP BY {_REVIEW_NINE}
+"""
+
+INCREMENTAL_PRODUCT_SUMMARY_SQL = PRODUCT_SUMMARY_SQL
+
+INCREMENTAL_REVIEWS_OVER_TIME_SQL = _with("""
+SELECT day_utc AS review_date, count(*) AS review_count FROM s GROUP BY day_utc
+""")
+
+LATEST_PRODUCT_SNAPSHOT_SQL = """
+SELECT parent_asin, max(received_at) AS received_at, count(*) AS lines
+FROM product_feed WHERE parent_asin IS NOT NULL GROUP BY parent_asin
+"""
+
+PRODUCT_HISTORY_VERSIONS_SQL = f"""
+WITH v AS (SELECT {_PRODUCT_NINE}, min(received_at) AS valid_from
+           FROM product_feed WHERE parent_asin IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, row_number() OVER w AS version_no, lead(valid_from) OVER w AS valid_to
+      FROM v WINDOW w AS (PARTITION BY parent_asin
+                          ORDER BY valid_from, price NULLS FIRST, title NULLS FIRST, store NULLS FIRST))
+SELECT parent_asin, version_no, average_rating, description, features, main_category, price,
+       rating_number, store, title, valid_from, valid_to, valid_to IS NULL AS is_current
+FROM n
+"""
+
+STREAMING_DAILY_REVIEW_COUNTS_SQL = f"""
+SELECT CAST(to_timestamp("timestamp" / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS review_date,
+       count(*) AS review_count
+FROM (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed) GROUP BY 1
+"""
+
+STREAMING_PRODUCT_SUMMARY_SQL = PRODUCT_SUMMARY_SQL
+
+STREAMING_DEDUP_REVIEWS_SQL = f"""
+SELECT {_REVIEW_NINE}, min(received_at) AS first_received FROM review_feed GROUP BY ALL
+"""
+
+STREAMING_HOURLY_ARRIVALS_SQL = f"""
+WITH g AS (SELECT category, date_trunc('hour', received_at) AS window_start, {_REVIEW_NINE},
+                  count(*) AS n
+           FROM review_feed GROUP BY ALL)
+SELECT category, window_start, CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_reviews
+FROM g GROUP BY category, window_start
+"""
