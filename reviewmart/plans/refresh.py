@@ -164,3 +164,23 @@ def full_refresh(
         schema = "category string, check_name string, column_name string, failures bigint, passed boolean"
         return spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, reports)
+
+
+def save_word_counts(lines: DataFrame, path: str, text_col: str = "value") -> None:
+    """Count the white-space separated words of text lines and write one
+    ``word<TAB>count`` line per word into the new folder ``path`` (fails if
+    it exists)."""
+    from reviewmart.operators.text import word_count
+    from reviewmart.sources.sinks import write_word_counts_text
+
+    write_word_counts_text(word_count(lines, text_col), path)
+
+
+def save_word_totals(tallies: DataFrame, table: str) -> DataFrame:
+    """Roll partial word tallies up per word and save them as a new table
+    (fails if it exists)."""
+    from reviewmart.operators.text import sum_word_counts
+    from reviewmart.sources.sinks import save_table_create
+
+    save_table_create(sum_word_counts(tallies), table)
+    return tallies.sparkSession.table(table)

@@ -122,3 +122,17 @@ def test_clean_to_parquet_replaces_output(spark, golden_root, scratch):
     refresh.clean_to_parquet(raw_r.limit(0), raw_p.where(F.col("title") == "Comb"), out_r, out_m, partitions=2)
     assert spark.read.parquet(out_r).count() == 0
     assert spark.read.parquet(out_m).count() == 2
+
+
+def test_word_outputs_are_new(spark, scratch):
+    lines = spark.createDataFrame([("a b a",), ("B\tb",)], "value string")
+    refresh.save_word_counts(lines, f"{scratch}/wc")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/wc").collect()) == ["B\t1", "a\t2", "b\t2"]
+    with pytest.raises(Exception):
+        refresh.save_word_counts(lines, f"{scratch}/wc")
+    tallies = spark.createDataFrame([("w", 2), ("w", 3), ("W", 1)], "word string, word_count long")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS words_db LOCATION '{scratch}/words'")
+    out = refresh.save_word_totals(tallies, "words_db.totals")
+    assert sorted(map(tuple, out.collect())) == [("W", 1), ("w", 5)]
+    with pytest.raises(Exception):
+        refresh.save_word_totals(tallies, "words_db.totals")
