@@ -563,3 +563,125 @@ WITH g AS (SELECT category, date_trunc('hour', received_at) AS window_start, {_R
 SELECT category, window_start, CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_reviews
 FROM g GROUP BY category, window_start
 """
+
+# Raw feed lines read with DuckDB's JSON functions: a line is read when it is
+# one JSON object (after a trailing carriage return and blanks), and a member
+# is taken only when its JSON type fits the declared field.
+_LINE = "trim(regexp_replace(value, '\\r$', ''))"
+_OBJECT = f"(json_valid({_LINE}) AND starts_with({_LINE}, '{{'))"
+# Lines that are not objects are read as an empty object, so that no JSON
+# function is applied to broken text.
+_SAFE = f"CASE WHEN {_OBJECT} THEN {_LINE} ELSE '{{}}' END"
+_BLANK = "(regexp_replace(value, '[ \\t\\r]', '', 'g') = '')"
+
+_REVIEW_KINDS = [
+    ("rating", "double"), ("title", "string"), ("text", "string"), ("asin", "string"),
+    ("parent_asin", "string"), ("user_id", "string"), ("timestamp", "bigint"),
+    ("verified_purchase", "boolean"), ("helpful_vote", "bigint"),
+]
+_PRODUCT_KINDS = [
+    ("average_rating", "double"), ("description", "array"), ("features", "array"),
+    ("main_category", "string"), ("parent_asin", "string"), ("price", "double"),
+    ("rating_number", "bigint"), ("store", "string"), ("title", "string"),
+]
+_OK_TYPES = {
+    "double": "('BIGINT', 'UBIGINT', 'DOUBLE')",
+    "bigint": "('BIGINT', 'UBIGINT')",
+    "boolean": "('BOOLEAN')",
+    "array": "('ARRAY')",
+}
+
+
+def _member(name: str, kind: str) -> str:
+    path = f"'$.\"{name}\"'"
+    jtype = f"json_type(l, {path})"
+    if kind == "string":
+        value = f"json_extract_string(l, {path})"
+    elif kind == "double":
+        value = f"CAST(json_extract_string(l, {path}) AS DOUBLE)"
+    elif kind == "bigint":
+        value = f"CAST(json_extract_string(l, {path}) AS BIGINT)"
+    elif kind == "boolean":
+        value = f"json_extract_string(l, {path}) = 'true'"
+    else:
+        value = f"json_extract_string(l, '$.\"{name}\"[*]')"
+    if kind == "string":
+        return f"CASE WHEN is_object AND {jtype} <> 'NULL' THEN {value} END AS \"{name}\""
+    return f"CASE WHEN is_object AND {jtype} IN {_OK_TYPES[kind]} THEN {value} END AS \"{name}\""
+
+
+def _mismatch(kinds) -> str:
+    parts = [
+        f"(json_type(l, '$.\"{n}\"') IS NOT NULL AND json_type(l, '$.\"{n}\"') <> 'NULL' "
+        f"AND json_type(l, '$.\"{n}\"') NOT IN {_OK_TYPES[k]})"
+        for n, k in kinds
+        if k != "string"
+    ]
+    return " OR ".join(parts)
+
+
+def _parsed_lines(feed: str, kinds) -> str:
+    members = ",\n       ".join(_member(n, k) for n, k in kinds)
+    return f"""
+WITH f AS (SELECT line_id, category, value, {_SAFE} AS l, {_OBJECT} AS is_object
+           FROM feed_lines WHERE feed = '{feed}' AND NOT {_BLANK})
+SELECT line_id, category,
+       {members}
+FROM f
+"""
+
+
+SCAN_REVIEWS_JSONL_SQL = _parsed_lines("review", _REVIEW_KINDS)
+SCAN_PRODUCTS_JSONL_SQL = _parsed_lines("meta", _PRODUCT_KINDS)
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH f AS (SELECT line_id, feed, category, value, {_SAFE} AS l, {_OBJECT} AS is_object
+           FROM feed_lines WHERE NOT {_BLANK}),
+r AS (
+  SELECT line_id, feed, category,
+         CASE WHEN NOT is_object THEN 'malformed'
+              WHEN feed = 'review' AND ({_mismatch(_REVIEW_KINDS)}) THEN 'mismatch'
+              WHEN feed = 'meta' AND ({_mismatch(_PRODUCT_KINDS)}) THEN 'mismatch' END AS reason,
+         value
+  FROM f
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+FEED_LINE_COUNTS_SQL = f"""
+WITH f AS (SELECT feed, category, value, {_BLANK} AS blank, {_OBJECT} AS is_object FROM feed_lines)
+SELECT feed, category, count(*) AS lines,
+       count(*) FILTER (WHERE blank) AS empty_lines,
+       count(*) FILTER (WHERE NOT blank AND NOT is_object) AS malformed_lines,
+       count(*) FILTER (WHERE NOT blank AND is_object) AS parsed_lines,
+       count(*) - count(DISTINCT value) AS repeated_lines
+FROM f GROUP BY feed, category
+"""
+
+UNKNOWN_FIELDS_REPORT_SQL = f"""
+WITH f AS (SELECT line_id, feed, {_SAFE} AS l FROM feed_lines WHERE {_OBJECT}),
+m AS (SELECT DISTINCT line_id, feed, unnest(json_keys(l)) AS member FROM f)
+SELECT feed, member, count(*) AS lines FROM m
+WHERE NOT ((feed = 'review' AND member IN ({", ".join(f"'{n}'" for n, _ in _REVIEW_KINDS)}))
+        OR (feed = 'meta' AND member IN ({", ".join(f"'{n}'" for n, _ in _PRODUCT_KINDS)})))
+GROUP BY feed, member
+"""
+
+_PARSED_REVIEWS = _parsed_lines("review", _REVIEW_KINDS).strip()
+_PARSED_PRODUCTS = _parsed_lines("meta", _PRODUCT_KINDS).strip()
+
+FEED_LINES_PRODUCT_SUMMARY_SQL = f"""
+WITH pr AS ({_PARSED_REVIEWS}),
+pp AS ({_PARSED_PRODUCTS}),
+r AS (SELECT DISTINCT category, rating, title, text, asin, parent_asin, user_id, "timestamp",
+                      verified_purchase, helpful_vote FROM pr),
+j AS (SELECT DISTINCT r.*, pp.average_rating, pp.description, pp.features, pp.main_category,
+                      pp.price, pp.rating_number, pp.store, pp.title AS item_title
+      FROM r JOIN pp ON r.parent_asin = pp.parent_asin AND r.category = pp.category)
+SELECT category, parent_asin, count(*) AS total_reviews, avg(rating) AS average_rating,
+       CAST(sum(helpful_vote) AS BIGINT) AS total_helpful_votes,
+       count(*) FILTER (WHERE verified_purchase) AS count_verified_purchases,
+       count(*) FILTER (WHERE rating >= 4 AND NOT isnan(rating)) AS positive_reviews,
+       count(*) FILTER (WHERE rating <= 2) AS negative_reviews
+FROM j GROUP BY category, parent_asin
+"""
