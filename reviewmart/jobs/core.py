@@ -72,7 +72,7 @@ def audit_missing_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the product summary in product-key order
     (a top-n: Spark keeps ``n`` rows per task and merges them)."""
-    return product_summary_job(spark, tables_dir).orderBy(F.asc("parent_asin")).limit(n)
+    return marts.preview_rows(product_summary_job(spark, tables_dir), n, ["parent_asin"])
 
 
 def avg_helpful_per_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:

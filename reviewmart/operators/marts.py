@@ -260,3 +260,9 @@ def first_review_per_item(staged: DataFrame, order_columns: list[str]) -> DataFr
         "first.sentiment",
         "reviews",
     )
+
+
+def preview_rows(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given (a top-n:
+    every task keeps its own ``n`` best rows and only those are merged)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

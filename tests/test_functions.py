@@ -91,3 +91,25 @@ def test_text_and_table_sinks_refuse_existing_targets(spark, scratch):
         sinks.save_table_create(counts, "sink_db.tallies")
     sinks.save_table_overwrite(counts.limit(1).where(F.col("word") == "a"), "sink_db.tallies")
     assert [tuple(r) for r in spark.table("sink_db.tallies").collect()] == [("a", 2)]
+
+
+def test_text_files_and_sql_over_a_view(spark, scratch):
+    from reviewmart.plans.refresh import save_word_counts
+    from reviewmart.sources.text import read_text_lines
+
+    path = os.path.join(scratch, "lines.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("to be or\nnot to be\n\n")
+    lines = read_text_lines(spark, path)
+    assert lines.count() == 3
+    save_word_counts(lines, os.path.join(scratch, "out"))
+    got = sorted(r.value for r in spark.read.text(os.path.join(scratch, "out")).collect())
+    assert got == ["be\t2", "not\t1", "or\t1", "to\t2"]
+    totals = sinks.sql_over_view(
+        spark,
+        spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "word string, word_count long"),
+        "words",
+        "SELECT word, SUM(word_count) AS word_count FROM words GROUP BY word",
+    )
+    assert sorted(map(tuple, totals.collect())) == [("a", 3), ("b", 5)]
+    assert sinks.scan_table(spark, "words").count() == 3
