@@ -11,14 +11,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.functions.columns import epoch_millis_to_timestamp, rating_sentiment
+from reviewmart.functions.columns import (
+    epoch_millis_to_timestamp,
+    rating_sentiment,
+    timestamp_to_day,
+)
 from reviewmart.operators.sequence import number_within
 from reviewmart.schemas import REVIEW_ORDER_COLUMNS, STAGING_COLUMNS
 
 
 def _load_date(load_date: dt.date | str | None):
+    """The given load date, or today's UTC date whatever the session zone."""
     if load_date is None:
-        return F.current_date()
+        return timestamp_to_day(F.current_timestamp())
     return F.lit(str(load_date)).cast("date")
 
 
@@ -66,7 +71,7 @@ def stg_reviews(
     ``review_id`` numbers each asin's rows from 1 by review time, ties
     broken by the remaining columns (nulls first, NaN after numbers), with a
     numbering that stays balanced when one item has most of the reviews.
-    ``load_date`` defaults to today (UTC session date).
+    ``load_date`` defaults to today's UTC date.
     """
     order = [F.col(c).asc_nulls_first() for c in REVIEW_ORDER_COLUMNS]
     numbered = number_within(review_product_rows, "asin", order, "review_id", partitions)
