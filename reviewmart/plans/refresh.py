@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,7 @@ def full_refresh(
     root: str,
     database: str,
     load_date: dt.date | str | None = None,
+    parallel_categories: int = 4,
 ) -> DataFrame:
     """Rebuild every category from its raw feeds to checked marts.
 
@@ -141,8 +143,8 @@ def full_refresh(
     tags = table_tags(categories)
     reviews_all = spark.read.parquet(review_dir)
     products_all = spark.read.parquet(product_dir)
-    reports = []
-    for category in categories:
+
+    def build(category: str) -> DataFrame:
         tag = f"`{database}`.`{tags[category]}"
         in_category = F.col("category") == F.lit(category)
         reviews = reviews_all.where(in_category).drop("category")
@@ -155,11 +157,15 @@ def full_refresh(
         summary_name = f"{tag}_product_summary`"
         save_table_overwrite(marts.product_summary(rows), summary_name)
         save_table_overwrite(marts.daily_counts(rows), f"{tag}_reviews_over_time`")
-        reports.append(
-            quality.product_summary_checks(spark.table(summary_name)).select(
-                F.lit(category).alias("category"), "*"
-            )
+        return quality.product_summary_checks(spark.table(summary_name)).select(
+            F.lit(category).alias("category"), "*"
         )
+
+    # Categories are independent chains of jobs; submitting them from a few
+    # threads lets small categories use the slots a large one leaves idle.
+    # Any failure is raised here, after the other chains finish.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_categories, len(categories)))) as pool:
+        reports = list(pool.map(build, categories))
     if not reports:
         schema = "category string, check_name string, column_name string, failures bigint, passed boolean"
         return spark.createDataFrame([], schema)

@@ -83,6 +83,8 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
 
 
 def test_watermark_drops_only_late_lines(spark, scratch):
+    # Made-up review lines: a repeat within the delay, then a line that
+    # arrives after the watermark has passed it.
     rows = [
         (5.0, "t", "x", "A1", "P1", "u1", 1704067200000, True, 1, "C", dt.datetime(2024, 1, 1, 10)),
         (5.0, "t", "x", "A1", "P1", "u1", 1704067200000, True, 1, "C", dt.datetime(2024, 1, 1, 11)),

@@ -129,6 +129,7 @@ def test_approx_distinct_reviewers(spark, sf001):
 
 
 def test_approx_distinct_on_a_large_group(spark):
+    # Made-up reviewers: one product with many, two tiny ones.
     rows = [("big", f"u{i}") for i in range(30000)] + [("small", "a"), ("small", "a"), ("small", None), ("none", None)]
     df = spark.createDataFrame(rows, "parent_asin string, user_id string")
     got = {r.parent_asin: r.reviewers for r in approx.approx_distinct_reviewers(df).collect()}
@@ -136,6 +137,7 @@ def test_approx_distinct_on_a_large_group(spark):
 
 
 def test_quantile_ranks(spark):
+    # Made-up vote counts for two departments and a missing one.
     rng = random.Random(5)
     values = [("a", rng.randrange(0, 1000)) for _ in range(5000)] + [("b", 7)] + [(None, 1), (None, 2)]
     df = spark.createDataFrame(values, "main_category string, helpful_vote long")
