@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.functions.columns import rating_sentiment
 from reviewmart.operators.text import words
+from reviewmart.session import checkpoint_root
 
 
 def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -66,7 +67,9 @@ def top_words(lines: DataFrame, share: float = 0.005, text_col: str = "value") -
     is within any stated error.
     """
     counts = words(lines, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("approx_count"))
-    counts = counts.persist()
+    # The per-word table is stored once (reliable checkpoint) and read twice.
+    checkpoint_root(lines.sparkSession)
+    counts = counts.checkpoint()
     total = counts.agg(F.sum("approx_count")).collect()[0][0] or 0
     return counts.where(F.col("approx_count") >= F.lit(share * total)).select("word", "approx_count")
 

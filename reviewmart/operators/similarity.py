@@ -8,31 +8,44 @@ some band is equal, which for Jaccard similarity J happens with probability
 verified with the exact Jaccard index of their shingle sets, so every output
 pair is a true pair with its exact similarity.
 
-Signatures are a grouped aggregation over the exploded shingles (one row
-per text and shingle), which keeps every hash evaluated once per shingle;
-bucketing is one equi-join on (band, bucket).
+Shingles are rows (one per text and word position), so every hash is
+evaluated once per shingle inside a grouped aggregation; bucketing is one
+equi-join on (band, bucket).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.columns import split_words
 
 
-def word_triples(words: Column) -> Column:
-    """Consecutive word triples of a word array, joined by single spaces.
+def text_key(c: str = "text") -> F.Column:
+    """A compact key for a text: its SHA-256 digest (32 bytes)."""
+    return F.unhex(F.sha2(F.col(c), 256))
 
-    Built from shifted slices combined with ``zip_with``, so no lambda
-    refers back to the word array itself.
+
+def word_triples(texts: DataFrame, min_words: int) -> DataFrame:
+    """One row per (tid, shingle): each lower-cased word with the next two,
+    joined by single spaces, for texts of at least ``min_words`` words.
+
+    ``texts`` has columns ``tid`` (a compact text key) and ``text``; the
+    word rows carry only the key, so a very long text does not repeat itself
+    on each of its words. Positions come from ``posexplode`` and the
+    following words from ``lead`` over a window per text.
     """
-    n = F.greatest(F.size(words) - 2, F.lit(0))
-    first = F.slice(words, 1, n)
-    second = F.slice(words, 2, n)
-    third = F.slice(words, 3, n)
-    pairs = F.zip_with(first, second, lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.zip_with(pairs, third, lambda ab, c: F.concat(ab, F.lit(" "), c))
+    words = texts.select("tid", F.posexplode(split_words(F.lower(F.col("text")))).alias("pos", "word"))
+    by_pos = Window.partitionBy("tid").orderBy("pos")
+    second = F.lead("word", 1).over(by_pos)
+    third = F.lead("word", 2).over(by_pos)
+    size = F.count(F.lit(1)).over(Window.partitionBy("tid"))
+    return (
+        words.select("tid", F.concat_ws(" ", "word", second, third).alias("g"), third.alias("last"),
+                     size.alias("n"))
+        .where(F.col("last").isNotNull() & (F.col("n") >= min_words))
+        .select("tid", "g")
+    )
 
 
 def near_duplicates(
@@ -43,20 +56,15 @@ def near_duplicates(
     min_words: int = 5,
 ) -> DataFrame:
     """Pairs (text_a < text_b) of distinct texts with shingle Jaccard >= threshold."""
-    worded = (
-        texts.where(F.col("text").isNotNull())
-        .select("text")
-        .distinct()
-        .select("text", split_words(F.lower(F.col("text"))).alias("w"))
-        .where(F.size("w") >= min_words)
+    distinct_texts = (
+        texts.where(F.col("text").isNotNull()).select("text").distinct().select(text_key().alias("tid"), "text")
     )
-    sets = worded.select("text", F.array_distinct(word_triples(F.col("w"))).alias("sh")).where(
-        F.size("sh") > 0
-    )
-    exploded = sets.select("text", F.explode("sh").alias("g"))
-    sig = exploded.groupBy("text").agg(
+    shingles = word_triples(distinct_texts, min_words)
+    # MinHash ignores repeated shingles, so the signature needs no set first.
+    sig = shingles.groupBy("tid").agg(
         *[F.min(F.xxhash64(F.lit(k), F.col("g"))).alias(f"h{k}") for k in range(num_hashes)]
     )
+    sets = shingles.groupBy("tid").agg(F.collect_set("g").alias("sh"))
     bands = num_hashes // rows_per_band
     band_keys = F.array(
         *[
@@ -67,18 +75,26 @@ def near_duplicates(
             for b in range(bands)
         ]
     )
-    keyed = sig.select("text", F.explode(band_keys).alias("k")).select("text", "k.band", "k.bucket")
+    keyed = sig.select("tid", F.explode(band_keys).alias("k")).select("tid", "k.band", "k.bucket")
     a = keyed.alias("a")
     b = keyed.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.text") < F.col("b.text"))
-        .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
+        .where(F.col("a.tid") < F.col("b.tid"))
+        .select(F.col("a.tid").alias("tid_a"), F.col("b.tid").alias("tid_b"))
         .distinct()
     )
-    with_a = candidates.join(sets.withColumnRenamed("text", "text_a").withColumnRenamed("sh", "sh_a"), "text_a")
-    with_b = with_a.join(sets.withColumnRenamed("text", "text_b").withColumnRenamed("sh", "sh_b"), "text_b")
+    with_a = candidates.join(sets.withColumnRenamed("tid", "tid_a").withColumnRenamed("sh", "sh_a"), "tid_a")
+    with_b = with_a.join(sets.withColumnRenamed("tid", "tid_b").withColumnRenamed("sh", "sh_b"), "tid_b")
     inter = F.size(F.array_intersect("sh_a", "sh_b"))
     union = F.size(F.array_union("sh_a", "sh_b"))
-    scored = with_b.select("text_a", "text_b", (inter / union).alias("similarity"))
-    return scored.where(F.col("similarity") >= F.lit(threshold))
+    similar = with_b.select("tid_a", "tid_b", (inter / union).alias("similarity")).where(
+        F.col("similarity") >= F.lit(threshold)
+    )
+    names = distinct_texts.select("tid", "text")
+    named = similar.join(names.withColumnRenamed("tid", "tid_a").withColumnRenamed("text", "t1"), "tid_a").join(
+        names.withColumnRenamed("tid", "tid_b").withColumnRenamed("text", "t2"), "tid_b"
+    )
+    return named.select(
+        F.least("t1", "t2").alias("text_a"), F.greatest("t1", "t2").alias("text_b"), "similarity"
+    )
