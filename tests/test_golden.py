@@ -136,3 +136,14 @@ def test_word_outputs_are_new(spark, scratch):
     assert sorted(map(tuple, out.collect())) == [("W", 1), ("w", 5)]
     with pytest.raises(Exception):
         refresh.save_word_totals(tallies, "words_db.totals")
+
+
+def test_command_line_refresh(spark, golden_root, capsys):
+    from reviewmart.cli import main
+
+    assert main(["refresh", "--root", golden_root, "--category", "Demo", "--database", "cli_db"]) == 0
+    out = capsys.readouterr().out
+    assert "Demo\tnot_null\taverage_rating\t1\tFalse" in out
+    assert main(["refresh", "--root", golden_root, "--category", "Demo", "--database", "cli_db",
+                 "--fail-on-check"]) == 1
+    assert main(["job", "no_such_job", "--tables", golden_root, "--output", f"{golden_root}/x"]) == 2
