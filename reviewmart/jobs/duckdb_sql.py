@@ -685,3 +685,23 @@ SELECT category, parent_asin, count(*) AS total_reviews, avg(rating) AS average_
        count(*) FILTER (WHERE rating <= 2) AS negative_reviews
 FROM j GROUP BY category, parent_asin
 """
+
+LANDING_DAY_REPORT_SQL = f"""
+WITH l AS (SELECT category, CAST(received_at AS DATE) AS landing_day, {_REVIEW_NINE},
+                  epoch_ms(received_at) - "timestamp" AS lag FROM review_feed),
+d AS (SELECT category, landing_day, {_REVIEW_NINE}, count(*) AS n,
+             count(*) FILTER (WHERE lag >= 2592000000) AS late
+      FROM l GROUP BY ALL),
+f AS (SELECT category, {_REVIEW_NINE}, min(landing_day) AS first_day FROM d GROUP BY ALL)
+SELECT d.category, d.landing_day, CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_reviews,
+       count(*) FILTER (WHERE f.first_day = d.landing_day) AS new_reviews,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_lines, CAST(sum(late) AS BIGINT) AS late_lines
+FROM d JOIN f ON d.category = f.category
+  AND d.rating IS NOT DISTINCT FROM f.rating AND d.title IS NOT DISTINCT FROM f.title
+  AND d.text IS NOT DISTINCT FROM f.text AND d.asin IS NOT DISTINCT FROM f.asin
+  AND d.parent_asin IS NOT DISTINCT FROM f.parent_asin AND d.user_id IS NOT DISTINCT FROM f.user_id
+  AND d."timestamp" IS NOT DISTINCT FROM f."timestamp"
+  AND d.verified_purchase IS NOT DISTINCT FROM f.verified_purchase
+  AND d.helpful_vote IS NOT DISTINCT FROM f.helpful_vote
+GROUP BY d.category, d.landing_day
+"""

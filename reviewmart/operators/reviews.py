@@ -157,3 +157,33 @@ def latest_review_votes(lines: DataFrame) -> DataFrame:
         F.count_distinct("received_at").alias("deliveries"),
         F.max("received_at").alias("last_received"),
     )
+
+
+def landing_day_report(lines: DataFrame) -> DataFrame:
+    """A daily load monitor: per feed category and UTC landing date, the
+    lines landed, the distinct reviews among them, how many of those were
+    never landed before (in any earlier day of that category), the repeated
+    lines and the lines landing 30 days or more after they were written.
+
+    Lines are first combined per (category, day, review); the earliest
+    landing day of each review is a window over those rows, so no day is
+    compared with all earlier days.
+    """
+    arrived = instant_millis("received_at", lines.schema["received_at"].dataType)
+    day = F.to_date(F.col("received_at")).alias("landing_day")
+    keyed = lines.select("category", day, *REVIEW_FIELDS, arrived.alias("arrived_ms"))
+    per_review_day = keyed.groupBy("category", "landing_day", *REVIEW_FIELDS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("arrived_ms") - F.col("timestamp") >= F.lit(30 * MILLIS_PER_DAY)).alias("late"),
+    )
+    # The window's groups are one review's landing days, at most one row per
+    # day however many copies of the review were delivered.
+    same_review = Window.partitionBy("category", *REVIEW_FIELDS)
+    flagged = per_review_day.withColumn("first_day", F.min("landing_day").over(same_review))
+    return flagged.groupBy("category", "landing_day").agg(
+        F.sum("n").cast("long").alias("lines"),
+        F.count(F.lit(1)).alias("distinct_reviews"),
+        F.count_if(F.col("first_day") == F.col("landing_day")).alias("new_reviews"),
+        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_lines"),
+        F.sum("late").cast("long").alias("late_lines"),
+    )
