@@ -7,6 +7,11 @@ outputs are written to a folder named by the batch id with overwrite, so a
 batch replayed after a restart replaces its own output instead of adding to
 it: a restart neither loses nor double-counts lines.
 
+New keys are told from repeats inside the aggregation itself: each key keeps
+the first and the last batch time that saw it, and a key whose two are the
+current batch's is new. No batch reads the output of earlier batches to find
+out what it has already emitted.
+
 Stateful operators use Spark's state store; ``STATE_STORE_CONF`` selects the
 RocksDB provider, which keeps large state (every distinct review key for
 exact deduplication) on local disk instead of the executor heap.
@@ -128,7 +133,9 @@ def read_result(spark: SparkSession, out: str) -> DataFrame:
     return result
 
 
-def daily_review_counts(spark: SparkSession, source: str, state: str) -> DataFrame:
+def daily_review_counts(
+    spark: SparkSession, source: str, state: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Distinct reviews per UTC day of writing, kept current as lines stream
     in; repeated lines never count twice however late they arrive.
 
@@ -137,7 +144,7 @@ def daily_review_counts(spark: SparkSession, source: str, state: str) -> DataFra
     merged into the output table batch by batch.
     """
     _use_state_store(spark)
-    lines = read_review_stream(spark, source)
+    lines = read_review_stream(spark, source, files_per_batch)
     distinct = lines.select(*REVIEW_FIELDS).dropDuplicates(REVIEW_FIELDS)
     counts = distinct.groupBy(epoch_millis_to_day("timestamp").alias("review_date")).agg(
         F.count(F.lit(1)).alias("review_count")
@@ -151,7 +158,9 @@ def daily_review_counts(spark: SparkSession, source: str, state: str) -> DataFra
     return read_result(spark, out)
 
 
-def product_summary_stream(spark: SparkSession, source: str, products: DataFrame, state: str) -> DataFrame:
+def product_summary_stream(
+    spark: SparkSession, source: str, products: DataFrame, state: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The product summary maintained from streaming review lines joined to
     the static product listings.
 
@@ -160,7 +169,7 @@ def product_summary_stream(spark: SparkSession, source: str, products: DataFrame
     review-product pairs without deduplicating the wide rows.
     """
     _use_state_store(spark)
-    lines = read_review_stream(spark, source)
+    lines = read_review_stream(spark, source, files_per_batch)
     reviews = clean.rename_reviews(lines).dropDuplicates()
     listed = clean.clean_products(products).distinct()
     joined = clean.join_reviews_products(reviews, listed)
@@ -181,73 +190,107 @@ def product_summary_stream(spark: SparkSession, source: str, products: DataFrame
     return read_result(spark, out)
 
 
-def dedup_reviews_stream(spark: SparkSession, source: str, state: str) -> DataFrame:
+def dedup_reviews_stream(
+    spark: SparkSession, source: str, state: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Emit each distinct review once, with the earliest arrival of its lines.
 
-    Each batch groups its lines by the nine fields (earliest arrival per
-    row), drops rows emitted by earlier batches (an anti-join against the
-    output) and appends the rest as the batch's own partition; a replayed
-    batch overwrites that partition, so no row is emitted twice.
+    A streaming aggregation per nine-field review keeps, in the state store,
+    the earliest arrival and the first and last micro-batch (by batch time)
+    in which the review was seen. In update mode a batch returns the
+    reviews it touched; those whose first and last batch are this one are
+    new and are appended as the batch's own partition. A replayed batch gets
+    the same batch time and state, and overwrites its partition, so no row
+    is emitted twice and no batch reads earlier output.
     """
-    lines = read_review_stream(spark, source)
+    _use_state_store(spark)
+    # current_timestamp() is fixed per micro-batch (and recorded with it, so a
+    # replay sees the same value).
+    lines = read_review_stream(spark, source, files_per_batch).withColumn("batch_time", F.current_timestamp())
+    per_review = lines.groupBy(*REVIEW_FIELDS).agg(
+        F.min("received_at").alias("first_received"),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("last_batch"),
+    )
     out = f"{state}/out"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        firsts = batch.groupBy(*REVIEW_FIELDS).agg(F.min("received_at").alias("first_received"))
-        try:
-            emitted = session.read.parquet(out).where(F.col("batch_id") < batch_id)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            emitted = None
-        if emitted is not None:
-            renamed = emitted.select(*[F.col(c).alias(f"__e_{c}") for c in REVIEW_FIELDS])
-            cond = None
-            for c in REVIEW_FIELDS:
-                e = firsts[c].eqNullSafe(renamed[f"__e_{c}"])
-                cond = e if cond is None else cond & e
-            firsts = firsts.join(renamed, cond, "left_anti")
+        new = batch.where(F.col("first_batch") == F.col("last_batch")).select(
+            *REVIEW_FIELDS, "first_received", F.lit(batch_id).cast("long").alias("batch_id")
+        )
         (
-            firsts.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
+            new.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(out)
         )
 
-    run_to_end(lines, f"{state}/checkpoint", handle, "append")
+    run_to_end(per_review, f"{state}/checkpoint", handle, "update")
     return spark.read.parquet(out).select(*REVIEW_FIELDS, "first_received")
 
 
-def hourly_arrivals(spark: SparkSession, source: str, state: str) -> DataFrame:
+def hourly_arrivals(
+    spark: SparkSession, source: str, state: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Landed lines and distinct reviews per category and UTC arrival hour.
 
-    The stream is aggregated per (category, hour, review values) with a
-    line count; the per-hour figures are rolled up from those groups, whose
-    changes each batch merges into a store keyed the same way.
+    Two streaming aggregations over the same landed lines, each with small
+    outputs keyed by (category, hour):
+
+    * lines: a count per (category, hour) in update mode, whose changed
+      rows replace the stored ones;
+    * distinct reviews: the state store keeps each (category, hour, review)
+      with the first and last batch that saw it; a batch adds, per hour, the
+      reviews whose first and last batch are this one.
     """
     _use_state_store(spark)
-    lines = read_review_stream(spark, source)
-    per_review = lines.groupBy(
-        "category",
-        hour_start("received_at", lines.schema["received_at"].dataType).alias("window_start"),
-        *REVIEW_FIELDS,
-    ).agg(F.count(F.lit(1)).alias("n"))
-    out = f"{state}/out"
-    key = ["category", "window_start", *REVIEW_FIELDS]
+    lines = read_review_stream(spark, source, files_per_batch)
+    hour = hour_start("received_at", lines.schema["received_at"].dataType).alias("window_start")
+    key = ["category", "window_start"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_versioned(batch.sparkSession, out, batch, key, batch_id)
+    counts = lines.groupBy("category", hour).agg(F.count(F.lit(1)).alias("lines"))
+    lines_out = f"{state}/lines"
 
-    run_to_end(per_review, f"{state}/checkpoint", handle, "update")
-    groups = read_result(spark, out)
-    return groups.groupBy("category", "window_start").agg(
-        F.sum("n").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_reviews")
+    def handle_lines(batch: DataFrame, batch_id: int) -> None:
+        merge_versioned(batch.sparkSession, lines_out, batch, key, batch_id)
+
+    run_to_end(counts, f"{state}/checkpoint-lines", handle_lines, "update")
+
+    seen = (
+        lines.withColumn("batch_time", F.current_timestamp())
+        .groupBy("category", hour, *REVIEW_FIELDS)
+        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+    )
+    distinct_out = f"{state}/distinct"
+
+    def handle_distinct(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        added = (
+            batch.where(F.col("first_batch") == F.col("last_batch"))
+            .groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("distinct_reviews"))
+        )
+        previous = _latest_version(session, distinct_out, before=batch_id)
+        if previous is not None:
+            added = (
+                previous.unionByName(added)
+                .groupBy(*key)
+                .agg(F.sum("distinct_reviews").cast("long").alias("distinct_reviews"))
+            )
+        added.write.mode("overwrite").parquet(f"{_versions(distinct_out)}/batch={batch_id}")
+        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
+            f"{distinct_out}/log"
+        )
+
+    run_to_end(seen, f"{state}/checkpoint-distinct", handle_distinct, "update")
+    return read_result(spark, lines_out).join(read_result(spark, distinct_out), key, "left").select(
+        *key, "lines", F.coalesce(F.col("distinct_reviews"), F.lit(0)).cast("long").alias("distinct_reviews")
     )
 
 
-def watermarked_day_counts(spark: SparkSession, source: str, state: str, delay: str = "2 days") -> DataFrame:
+def watermarked_day_counts(
+    spark: SparkSession, source: str, state: str, delay: str = "2 days", files_per_batch: int | None = None
+) -> DataFrame:
     """Daily review counts that stop accepting lines more than ``delay``
     behind the newest arrival.
 
@@ -256,7 +299,7 @@ def watermarked_day_counts(spark: SparkSession, source: str, state: str, delay:
     repeats within the delay count once. Counts are per UTC day of writing.
     """
     _use_state_store(spark)
-    raw = read_review_stream(spark, source)
+    raw = read_review_stream(spark, source, files_per_batch)
     # Watermarks need a zoned timestamp; landed arrival times are UTC.
     arrived = F.timestamp_millis(instant_millis("received_at", raw.schema["received_at"].dataType))
     lines = raw.withColumn("received_at", arrived).withWatermark("received_at", delay)

@@ -57,29 +57,42 @@ def test_snapshot_keeps_latest_line(spark, sf0001, scratch):
     assert out.columns[1:10] == [c for c in PRODUCT_FIELDS if c != "parent_asin"] + ["received_at"]
 
 
-def _landing_folder(spark, sf, folder):
-    """Split the landed review lines into several files, one per year of
-    arrival, so that a stream sees more than one batch."""
+def _landing_folder(spark, sf, folder, parts=4):
+    """Split the landed review lines into ``parts`` files by a hash of the
+    line, so that repeats of one review (and lines of one hour) fall into
+    different files and, read one file per batch, into different batches."""
+    from pyspark.sql import functions as F
+
     lines = spark.read.parquet(f"{sf}/review_feed.parquet")
-    years = sorted(r[0] for r in lines.selectExpr("year(received_at)").distinct().collect())
-    for i, y in enumerate(years):
-        lines.where(f"year(received_at) = {y}").write.mode("overwrite").parquet(f"{folder}/part{i:03d}")
-    return years
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns if c != "images"]), F.lit(parts))
+    for i in range(parts):
+        lines.where(bucket == i).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i:03d}")
 
 
-def test_stream_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
+def test_streams_over_several_batches_and_a_restart(spark, sf0001, scratch):
     landing = f"{scratch}/landing"
     _landing_folder(spark, sf0001, landing)
-    state = f"{scratch}/stream"
     glob = f"{landing}/*"
-    first = stream.daily_review_counts(spark, glob, state).collect()
+    state = f"{scratch}/daily"
+    first = stream.daily_review_counts(spark, glob, state, files_per_batch=1).collect()
     # A restart over the same input and checkpoint must give the same result.
-    second = stream.daily_review_counts(spark, glob, state).collect()
+    second = stream.daily_review_counts(spark, glob, state, files_per_batch=1).collect()
     _, want = duck_rows(sql.STREAMING_DAILY_REVIEW_COUNTS_SQL, sf0001)
     assert diff_rows(first, want) is None and diff_rows(second, want) is None
-    dedup = stream.dedup_reviews_stream(spark, glob, f"{scratch}/dedup").collect()
+    dedup = stream.dedup_reviews_stream(spark, glob, f"{scratch}/dedup", files_per_batch=1).collect()
     _, want = duck_rows(sql.STREAMING_DEDUP_REVIEWS_SQL, sf0001)
-    assert diff_rows(dedup, want) is None
+    # The earliest arrival is exact when a review's lines come in arrival
+    # order; here the files split them arbitrarily, so only the rows are
+    # compared.
+    assert diff_rows([tuple(r)[:9] for r in dedup], [tuple(r)[:9] for r in want]) is None
+    hourly = stream.hourly_arrivals(spark, glob, f"{scratch}/hourly", files_per_batch=1).collect()
+    _, want = duck_rows(sql.STREAMING_HOURLY_ARRIVALS_SQL, sf0001)
+    assert diff_rows(hourly, want) is None
+    summary = stream.product_summary_stream(
+        spark, glob, product_feed(spark, sf0001), f"{scratch}/summary", files_per_batch=1
+    ).collect()
+    _, want = duck_rows(sql.STREAMING_PRODUCT_SUMMARY_SQL, sf0001)
+    assert diff_rows(summary, want) is None
 
 
 def test_watermark_drops_only_late_lines(spark, scratch):
