@@ -147,3 +147,23 @@ def test_command_line_refresh(spark, golden_root, capsys):
     assert main(["refresh", "--root", golden_root, "--category", "Demo", "--database", "cli_db",
                  "--fail-on-check"]) == 1
     assert main(["job", "no_such_job", "--tables", golden_root, "--output", f"{golden_root}/x"]) == 2
+
+
+def test_command_line_clean_publish_and_word_count(spark, golden_root):
+    from reviewmart.cli import main
+
+    out_r, out_m = f"{golden_root}/clean/review", f"{golden_root}/clean/meta"
+    assert main([
+        "clean", "--input-review", f"{golden_root}/raw/review/Demo.jsonl.gz",
+        "--input-meta", f"{golden_root}/raw/meta/meta_Demo.jsonl.gz",
+        "--output-review", out_r, "--output-meta", out_m, "--files", "3",
+    ]) == 0
+    assert spark.read.parquet(out_r).count() == 8 and spark.read.parquet(out_m).count() == 6
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS cli_pub LOCATION '{golden_root}/wh'")
+    assert main(["publish", "--input-review", out_r, "--input-meta", out_m, "--table", "cli_pub.review_product"]) == 0
+    assert spark.table("cli_pub.review_product").count() == 7
+    text_path = f"{golden_root}/words.txt"
+    with open(text_path, "w", encoding="utf-8") as f:
+        f.write("a b\nb\n")
+    assert main(["word-count", text_path, f"{golden_root}/wc"]) == 0
+    assert sorted(r.value for r in spark.read.text(f"{golden_root}/wc").collect()) == ["a\t1", "b\t2"]
