@@ -73,7 +73,7 @@ def co_review_rank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_iterations: int = 300,
-    steps_per_checkpoint: int = 5,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank of products in the graph where w(a, b) counts the users who
     reviewed both a and b (a != b).
@@ -95,18 +95,18 @@ def co_review_rank(
     if n == 0:
         return out_w.select("parent_asin", F.lit(0.0).alias("rank"))
     ranks = out_w.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(0, max_iterations, steps_per_checkpoint):
-        # Several power-iteration steps are planned lazily, then cut with a
-        # checkpoint; the change of the last step decides convergence.
-        for _ in range(steps_per_checkpoint):
-            share = ranks.select(
-                "parent_asin", (F.col("rank") / F.col("w")).alias("share"), "rank", "w", "users"
-            )
-            s_u = weighted.join(share.select("parent_asin", "share"), "parent_asin").groupBy("user_id").agg(
-                F.sum("share").alias("s_u")
-            )
-            inflow = weighted.join(s_u, "user_id").groupBy("parent_asin").agg(F.sum("s_u").alias("s"))
-            new = share.join(inflow, "parent_asin", "left").select(
+    for step in range(1, max_iterations + 1):
+        # Each step reads the previous ranks twice (shares out, own share
+        # back), so it is checkpointed every step to keep the plan flat; the
+        # convergence test (one more job) runs every few steps.
+        share = ranks.select("parent_asin", (F.col("rank") / F.col("w")).alias("share"), "rank", "w", "users")
+        s_u = weighted.join(share.select("parent_asin", "share"), "parent_asin").groupBy("user_id").agg(
+            F.sum("share").alias("s_u")
+        )
+        inflow = weighted.join(s_u, "user_id").groupBy("parent_asin").agg(F.sum("s_u").alias("s"))
+        new = (
+            share.join(inflow, "parent_asin", "left")
+            .select(
                 "parent_asin",
                 "w",
                 "users",
@@ -117,10 +117,11 @@ def co_review_rank(
                 ).alias("rank"),
                 F.col("rank").alias("old"),
             )
-            ranks = new.drop("old")
-        new = new.checkpoint()
+            .checkpoint()
+        )
         ranks = new.drop("old")
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
-        if delta < tolerance:
-            break
+        if step % check_every == 0:
+            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
+            if delta < tolerance:
+                break
     return ranks.select("parent_asin", "rank")
