@@ -167,3 +167,10 @@ def cumulative_reviews_per_product_job(spark: SparkSession, tables_dir: str) ->
 def first_review_per_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = staged(spark, tables_dir).withColumnRenamed("is_verified_purchase", "verified_purchase")
     return marts.first_review_per_item(rows, REVIEW_ORDER_COLUMNS)
+
+
+def category_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One health row per feed category over both feeds."""
+    return quality.category_overview(
+        review_feed(spark, tables_dir, ("category",)), product_feed(spark, tables_dir, ("category",))
+    )

@@ -705,3 +705,31 @@ FROM d JOIN f ON d.category = f.category
   AND d.helpful_vote IS NOT DISTINCT FROM f.helpful_vote
 GROUP BY d.category, d.landing_day
 """
+
+CATEGORY_OVERVIEW_SQL = f"""
+WITH r AS (SELECT DISTINCT category, {_REVIEW_NINE} FROM review_feed),
+k AS (SELECT DISTINCT category, parent_asin FROM product_feed WHERE parent_asin IS NOT NULL),
+rs AS (SELECT r.category, count(*) AS distinct_reviews,
+              count(k.parent_asin) AS matched_reviews,
+              avg(rating) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) AS avg_rating,
+              CASE WHEN count(verified_purchase) > 0
+                   THEN (count(*) FILTER (WHERE verified_purchase)) / count(verified_purchase) END
+                AS verified_share
+       FROM r LEFT JOIN k ON r.category = k.category AND r.parent_asin = k.parent_asin
+       GROUP BY r.category),
+rl AS (SELECT category, count(*) AS review_lines FROM review_feed GROUP BY category),
+ps AS (SELECT category, count(*) AS product_lines, count(DISTINCT parent_asin) AS products
+       FROM product_feed GROUP BY category),
+cats AS (SELECT category FROM review_feed UNION SELECT category FROM product_feed)
+SELECT cats.category,
+       coalesce(rl.review_lines, 0) AS review_lines,
+       coalesce(rs.distinct_reviews, 0) AS distinct_reviews,
+       coalesce(ps.product_lines, 0) AS product_lines,
+       coalesce(ps.products, 0) AS products,
+       coalesce(rs.matched_reviews, 0) AS matched_reviews,
+       coalesce(rs.distinct_reviews, 0) - coalesce(rs.matched_reviews, 0) AS orphan_reviews,
+       rs.avg_rating, rs.verified_share
+FROM cats LEFT JOIN rl ON cats.category = rl.category
+LEFT JOIN rs ON cats.category = rs.category
+LEFT JOIN ps ON cats.category = ps.category
+"""
