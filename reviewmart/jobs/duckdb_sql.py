@@ -538,7 +538,10 @@ WITH v AS (SELECT {_PRODUCT_NINE}, min(received_at) AS valid_from
            FROM product_feed WHERE parent_asin IS NOT NULL GROUP BY ALL),
 n AS (SELECT *, row_number() OVER w AS version_no, lead(valid_from) OVER w AS valid_to
       FROM v WINDOW w AS (PARTITION BY parent_asin
-                          ORDER BY valid_from, price NULLS FIRST, title NULLS FIRST, store NULLS FIRST))
+                          ORDER BY valid_from, price NULLS FIRST, title NULLS FIRST, store NULLS FIRST,
+                                   average_rating NULLS FIRST, rating_number NULLS FIRST,
+                                   main_category NULLS FIRST, description NULLS FIRST,
+                                   features NULLS FIRST))
 SELECT parent_asin, version_no, average_rating, description, features, main_category, price,
        rating_number, store, title, valid_from, valid_to, valid_to IS NULL AS is_current
 FROM n

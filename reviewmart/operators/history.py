@@ -34,11 +34,15 @@ def product_versions(lines: DataFrame) -> DataFrame:
     """
     keyed = lines.where(F.col("parent_asin").isNotNull())
     versions = keyed.groupBy(*PRODUCT_FIELDS).agg(F.min("received_at").alias("valid_from"))
+    # Equal arrival times are ordered by price, title and store, then by the
+    # remaining values so that the numbering is repeatable.
     w = Window.partitionBy("parent_asin").orderBy(
         F.col("valid_from").asc(),
-        F.col("price").asc_nulls_first(),
-        F.col("title").asc_nulls_first(),
-        F.col("store").asc_nulls_first(),
+        *[
+            F.col(c).asc_nulls_first()
+            for c in ("price", "title", "store", "average_rating", "rating_number", "main_category",
+                      "description", "features")
+        ],
     )
     numbered = versions.select(
         "*",
