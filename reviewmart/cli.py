@@ -54,10 +54,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _jobs():
-    from reviewmart.jobs import approx, core, feeds, reviews, text
+    from reviewmart.jobs import approx, core, feeds, incremental, models, refresh, reviews, streaming, text
 
     named = {}
-    for module in (core, feeds, reviews, text, approx):
+    for module in (core, feeds, reviews, text, approx, models, refresh, incremental, streaming):
         for attr in dir(module):
             if attr.endswith("_job"):
                 named[attr[: -len("_job")]] = getattr(module, attr)
