@@ -102,7 +102,7 @@ def _summary(review_rows, product_rows):
     return rows, list(days.items())
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(reviews, products)
 def test_generated_feeds(spark, review_rows, product_rows):
     r = spark.createDataFrame(review_rows, REVIEW_SCHEMA)
