@@ -93,3 +93,14 @@ def test_staging_columns(spark, sf001):
     ]
     assert staged_rows(core.review_product_table(spark, sf001)).where(F.col("review_date").isNull()).count() > 0
     assert product_feed(spark, sf001).columns[0] == "average_rating"
+
+
+def test_join_key_filter_reaches_both_scans(spark, sf001):
+    df = core.product_summary_job(spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    formatted = df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(formatted)
+    assert text.count("PushedFilters: [IsNotNull(parent_asin)]") == 2
+    assert "images" not in text and "received_at" not in text and "details" not in text
+    assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
