@@ -63,6 +63,19 @@ def read_review_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
+def _same_floats(df: DataFrame) -> DataFrame:
+    """Rewrite -0.0 as 0.0 and every NaN as one NaN in double columns, so that
+    the state store's binary key comparison treats them as equal, as a batch
+    ``distinct`` does."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.DoubleType):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def _use_state_store(spark: SparkSession) -> None:
     for k, v in STATE_STORE_CONF.items():
         spark.conf.set(k, v)
@@ -145,7 +158,7 @@ def daily_review_counts(
     """
     _use_state_store(spark)
     lines = read_review_stream(spark, source, files_per_batch)
-    distinct = lines.select(*REVIEW_FIELDS).dropDuplicates(REVIEW_FIELDS)
+    distinct = _same_floats(lines.select(*REVIEW_FIELDS)).dropDuplicates(REVIEW_FIELDS)
     counts = distinct.groupBy(epoch_millis_to_day("timestamp").alias("review_date")).agg(
         F.count(F.lit(1)).alias("review_count")
     )
@@ -170,7 +183,7 @@ def product_summary_stream(
     """
     _use_state_store(spark)
     lines = read_review_stream(spark, source, files_per_batch)
-    reviews = clean.rename_reviews(lines).dropDuplicates()
+    reviews = _same_floats(clean.rename_reviews(lines)).dropDuplicates()
     listed = clean.clean_products(products).distinct()
     joined = clean.join_reviews_products(reviews, listed)
     staged = joined.select(
@@ -206,7 +219,9 @@ def dedup_reviews_stream(
     _use_state_store(spark)
     # current_timestamp() is fixed per micro-batch (and recorded with it, so a
     # replay sees the same value).
-    lines = read_review_stream(spark, source, files_per_batch).withColumn("batch_time", F.current_timestamp())
+    lines = _same_floats(read_review_stream(spark, source, files_per_batch)).withColumn(
+        "batch_time", F.current_timestamp()
+    )
     per_review = lines.groupBy(*REVIEW_FIELDS).agg(
         F.min("received_at").alias("first_received"),
         F.min("batch_time").alias("first_batch"),

@@ -111,3 +111,20 @@ def test_watermark_drops_only_late_lines(spark, scratch):
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{scratch}/in/b")
     got = {r.review_date: r.review_count for r in stream.watermarked_day_counts(spark, f"{scratch}/in/*", state, "1 day").collect()}
     assert got == {dt.date(2024, 1, 1): 1, dt.date(2024, 1, 2): 1}
+
+
+def test_stream_dedup_treats_zero_signs_and_nan_as_equal(spark, scratch):
+    # Made-up review lines that differ only in the sign of a zero rating or
+    # repeat a NaN rating.
+    base = ("t", "x", "A1", "P1", "u1", 1704067200000, True, 1, "C")
+    rows = [
+        (0.0,) + base + (dt.datetime(2024, 1, 1, 10),),
+        (-0.0,) + base + (dt.datetime(2024, 1, 1, 11),),
+        (float("nan"),) + base + (dt.datetime(2024, 1, 1, 12),),
+        (float("nan"),) + base + (dt.datetime(2024, 1, 1, 13),),
+    ]
+    spark.createDataFrame(rows, stream.LANDED_REVIEW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/a")
+    got = stream.daily_review_counts(spark, f"{scratch}/in/*", f"{scratch}/s1").collect()
+    assert [tuple(r) for r in got] == [(dt.date(2024, 1, 1), 2)]
+    dedup = stream.dedup_reviews_stream(spark, f"{scratch}/in/*", f"{scratch}/s2").collect()
+    assert len(dedup) == 2
