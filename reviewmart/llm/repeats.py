@@ -25,7 +25,7 @@ from reviewmart.llm.text import raw, word_hashes
 
 WINDOW = 13
 _LAST = np.iinfo(np.int64).max
-_STEP = np.uint64(0xD6E8FEB86659FD93)
+_STEP = 0xD6E8FEB86659FD93
 
 
 class _Block:
@@ -42,11 +42,11 @@ class _Block:
         hashes = word_hashes([*chain.from_iterable(self.words)])
         keys, length, step = hashes, 1, _STEP
         for bit in bin(window)[3:]:  # a window's key from those of its halves
-            keys = keys[: max(0, len(keys) - length)] + step * keys[length:]
-            length, step = 2 * length, step * step
+            keys = keys[: max(0, len(keys) - length)] + np.uint64(step) * keys[length:]
+            length, step = 2 * length, step * step % 2**64
             if bit == "1":
-                keys = keys[: max(0, len(keys) - 1)] + step * hashes[length:]
-                length, step = length + 1, step * _STEP
+                keys = keys[: max(0, len(keys) - 1)] + np.uint64(step) * hashes[length:]
+                length, step = length + 1, step * _STEP % 2**64
         keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
         ends = np.cumsum(self.sizes)
         owner = np.repeat(np.arange(len(ends)), self.sizes)[: len(keys)]
