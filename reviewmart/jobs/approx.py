@@ -11,7 +11,7 @@ from reviewmart.sources.tables import text_lines
 
 
 def approx_distinct_reviewers_per_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_reviewers(distinct_reviews(spark, tables_dir))
+    return approx.distinct_reviewers(distinct_reviews(spark, tables_dir))
 
 
 def approx_helpful_vote_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def stg_reviews_job(spark: SparkSession, tables_dir: str, load_date=None) -> Dat
 
 def product_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six review measures per product (the flagship mart)."""
-    return marts.product_summary(staged(spark, tables_dir))
+    return marts.product_summary_of_feeds(cleaned_reviews(spark, tables_dir), cleaned_products(spark, tables_dir))
 
 
 def reviews_over_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,34 +10,14 @@ from reviewmart.operators.text import words
 from reviewmart.session import checkpoint_root
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct reviewers per product: a HyperLogLog++ estimate (relative
-    standard deviation ``rsd``), replaced by the exact count for products
-    whose estimate is below ``exact_below``.
+def distinct_reviewers(reviews: DataFrame) -> DataFrame:
+    """Reviews and distinct reviewers per product.
 
-    The sketch is a map-side-combined aggregate, cheap for the busiest
-    products; the exact pass only touches the rows of small products, so
-    small counts (where a sketch's error matters most) are exact.
+    Counted exactly at every size: rows are summed up per product and reviewer
+    first, so a busy product is spread over its reviewers.
     """
-    rows = reviews.where(F.col("parent_asin").isNotNull())
-    est = rows.groupBy("parent_asin").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.approx_count_distinct("user_id", rsd).alias("estimate"),
-    )
-    small = est.where(F.col("estimate") < exact_below).select("parent_asin")
-    exact = (
-        rows.where(F.col("user_id").isNotNull())
-        .join(small, "parent_asin", "left_semi")
-        .select("parent_asin", "user_id")
-        .distinct()
-        .groupBy("parent_asin")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    out = est.join(exact, "parent_asin", "left")
-    reviewers = F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0))).otherwise(
-        F.col("estimate")
-    )
-    return out.select("parent_asin", "reviews", reviewers.cast("long").alias("reviewers"))
+    pairs = reviews.where(F.col("parent_asin").isNotNull()).groupBy("parent_asin", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("parent_asin").agg(F.sum("n").alias("reviews"), F.count("user_id").alias("reviewers"))
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, accuracy: int = 10_000) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.components import connected_components
 from reviewmart.session import checkpoint_root
 
 
@@ -24,48 +25,24 @@ def review_edges(lines: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Components of the bipartite graph, labelled by their smallest product.
+def reviewer_product_components(lines: DataFrame) -> DataFrame:
+    """Components of the graph of reviewers and the products they reviewed.
 
-    Min-label propagation: every product starts with its own key; a user
-    takes the smallest label of its products, a product the smallest label
-    of its users, until no label changes. Output per product: component,
-    component_products and component_users.
+    One row per non-null product: component (its smallest product),
+    component_products and component_users. A product whose reviews name no
+    user is a component of its own.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    products = edges.select("parent_asin").distinct().withColumn("label", F.col("parent_asin")).checkpoint()
-    users = None
-    for _ in range(max_iterations):
-        users = edges.join(products, "parent_asin").groupBy("user_id").agg(F.min("label").alias("label"))
-        updated = (
-            edges.join(users, "user_id").groupBy("parent_asin").agg(F.min("label").alias("label"))
-        ).checkpoint()
-        changed = (
-            updated.alias("n")
-            .join(products.alias("o"), "parent_asin")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        products = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    users = edges.join(products, "parent_asin").groupBy("user_id").agg(F.min("label").alias("label"))
-    sizes_p = products.groupBy("label").agg(F.count(F.lit(1)).alias("component_products"))
-    sizes_u = users.groupBy("label").agg(F.count(F.lit(1)).alias("component_users"))
-    return (
-        products.join(sizes_p, "label")
-        .join(sizes_u, "label", "left")
-        .select(
-            "parent_asin",
-            F.col("label").alias("component"),
-            "component_products",
-            F.coalesce(F.col("component_users"), F.lit(0)).alias("component_users"),
-        )
-    )
+    edges = review_edges(lines).select(F.concat(F.lit("p"), "parent_asin").alias("a"), F.concat(F.lit("u"), "user_id").alias("b"))
+    nodes = connected_components(edges)  # "p" sorts before "u", so a component is named by a product
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(F.col("node").startswith("p")).alias("component_products"), F.count_if(F.col("node").startswith("u")).alias("component_users"))
+    linked = nodes.where(F.col("node").startswith("p")).join(sizes, "component").select(
+        F.substring("node", 2, 2**31 - 1).alias("parent_asin"), F.substring("component", 2, 2**31 - 1).alias("component"), "component_products", "component_users")
+    products = lines.where(F.col("parent_asin").isNotNull()).select("parent_asin").distinct()
+    return products.join(linked, "parent_asin", "left").select(
+        "parent_asin", F.coalesce("component", "parent_asin").alias("component"),
+        F.coalesce("component_products", F.lit(1)).cast("long").alias("component_products"),
+        F.coalesce("component_users", F.lit(0)).cast("long").alias("component_users"))
 
 
 def co_review_rank(
@@ -124,4 +101,6 @@ def co_review_rank(
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
             if delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iterations} steps")
     return ranks.select("parent_asin", "rank")

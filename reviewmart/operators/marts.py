@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewmart.functions.columns import epoch_millis_to_day, is_rated
+from reviewmart.functions.columns import epoch_millis_to_day, is_rated, rating_sentiment
 
 
 
@@ -42,6 +42,23 @@ def product_summary(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return staged.groupBy(*by, "parent_asin").agg(*summary_measures())
 
 
+def product_summary_of_feeds(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_summary`` of distinct reviews joined to the distinct listing lines.
+
+    A review counts once for each listing line of its product. So reviews are
+    summed up per product first, listing lines are counted, and only these two
+    small tables are joined: a product with most of the reviews is one row.
+    """
+    rows = reviews.where(F.col("parent_asin").isNotNull()).select(
+        "parent_asin", "user_rating", "helpful_vote", F.col("verified_purchase").cast("boolean").alias("is_verified_purchase"),
+        rating_sentiment("user_rating").alias("sentiment"))
+    lines = products.where(F.col("parent_asin").isNotNull()).distinct().groupBy("parent_asin").agg(F.count(F.lit(1)).alias("lines"))
+    joined = product_summary(rows).join(lines, "parent_asin")
+    return joined.select("parent_asin", *[
+        F.col(c) if c == "average_rating" else (F.col(c) * F.col("lines")).alias(c)
+        for c in joined.columns if c not in ("parent_asin", "lines")])
+
+
 def daily_counts(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows per UTC day of writing; null timestamps form one null day."""
     day = epoch_millis_to_day("timestamp").alias("review_date")

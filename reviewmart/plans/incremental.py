@@ -4,12 +4,13 @@ Lines land by UTC date of ``received_at``. A state folder holds
 
 * ``progress``: an append-only log of finished landing days, each with the
   folder of the table version it produced; and
-* ``versions/day=<date>``: the stored table after that day.
+* ``versions/run=<number>``: the stored table after that run.
 
-A run for day d reads the version of the previous finished day, recomputes
-only the keys the day's lines touch from everything landed up to d, writes
-the version of day d (overwrite: the same inputs give the same folder) and
-then logs d as finished. Rerunning a finished day therefore changes
+A run reads the version of the last finished run, recomputes only the keys its
+days' lines touch from everything landed on finished days and its own, writes
+the next version (overwrite: the same inputs give the same folder) and then
+logs each of its days as finished. A day that lands late is a run like any
+other. Rerunning a finished day therefore changes
 nothing, and after a stop the next run resumes at the first day that is not
 logged. Days before ``daily_from`` can be caught up in one backfill run,
 which gives the same table as running them one by one.
@@ -22,6 +23,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +64,25 @@ def finished_days(spark: SparkSession, state: str) -> dict[dt.date, str]:
     return {r["day"]: r["version"] for r in rows}
 
 
-def _log_finished(spark: SparkSession, state: str, day: dt.date, version: str) -> None:
-    spark.createDataFrame([(day, version)], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
+def _log_finished(spark: SparkSession, state: str, days: list[dt.date], version: str) -> None:
+    spark.createDataFrame([(day, version) for day in days], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{state}/progress"
     )
 
 
+def _new_lines(lines: DataFrame, run: list[dt.date], done: dict[dt.date, str]) -> DataFrame:
+    """Lines that landed on the days of a run."""
+    finished = [d for d in done if run[0] < d < run[-1]]
+    day = landing_day()
+    return lines.where(day.between(F.lit(run[0]), F.lit(run[-1])) & ~day.isin(finished))
+
+
+def _landed_lines(lines: DataFrame, run: list[dt.date], done: dict[dt.date, str]) -> DataFrame:
+    """Lines that landed on finished days or on those of a run."""
+    later = [d for d in done if d > run[-1]]
+    return lines.where((landing_day() <= F.lit(run[-1])) | landing_day().isin(later))
+
+
 def _runs(days: list[dt.date], daily_from: dt.date | None) -> list[list[dt.date]]:
     """Group days into runs: one backfill run before ``daily_from``, then one
     run per day."""
@@ -96,31 +112,25 @@ def merge_by_day(
     """
     days = landing_days(review_lines, product_lines)
     done = finished_days(spark, state)
-    current = max(done) if done else None
-    for run in _runs(days, daily_from):
-        last = run[-1]
-        if last in done:
-            continue
-        lo, hi = run[0], last
-        landed_r = review_lines.where(landing_day() <= F.lit(hi))
-        landed_p = product_lines.where(landing_day() <= F.lit(hi))
-        version = f"{state}/versions/day={hi.isoformat()}"
+    current = max(done.values(), default=None)
+    for run in _runs([d for d in days if d not in done], daily_from):
+        landed_r, landed_p = (_landed_lines(lines, run, done) for lines in (review_lines, product_lines))
+        version = f"{state}/versions/run={len(set(done.values())) + 1:08d}"
         if current is None:
             rows = compute(landed_r, landed_p, None)
         else:
-            new_r = review_lines.where(landing_day().between(F.lit(lo), F.lit(hi)))
-            new_p = product_lines.where(landing_day().between(F.lit(lo), F.lit(hi)))
+            new_r, new_p = (_new_lines(lines, run, done) for lines in (review_lines, product_lines))
             keys = touched(new_r, new_p, landed_r, landed_p)
-            previous = spark.read.parquet(done[current])
+            previous = spark.read.parquet(current)
             kept = match_keys(previous, keys, key, "left_anti")
             rows = kept.unionByName(compute(landed_r, landed_p, keys))
         rows.write.mode("overwrite").parquet(version)
-        _log_finished(spark, state, hi, version)
-        done[hi] = version
-        current = hi
+        _log_finished(spark, state, run, version)
+        done |= dict.fromkeys(run, version)
+        current = version
     if current is None:
         raise ValueError("no landed lines to process")
-    return spark.read.parquet(done[current])
+    return spark.read.parquet(current)
 
 
 def match_keys(df: DataFrame, keys: DataFrame, key: list[str], how: str) -> DataFrame:
@@ -239,10 +249,11 @@ def dedup_append(
     The store is partitioned by ``run`` (the last landing day a run
     covers); each row carries ``first_landed``, the landing date of its
     earliest line. A run writes its partition with the distinct rows of its
-    days that no earlier partition holds (null-safe comparison over the nine
-    fields). The write replaces only that partition, so a rerun adds
-    nothing, and the progress log lets a stopped catch-up resume at its
-    first unfinished day.
+    days, less those that another partition holds with the same or an earlier
+    date (null-safe comparison over the nine fields). The write replaces only
+    that partition, so a rerun adds nothing, and the progress log lets a
+    stopped catch-up resume at its first unfinished day. A day that lands late
+    may store a row again with its earlier date; the result has each row once.
     """
     state = f"{store}/_state"
     data = f"{store}/data"
@@ -252,16 +263,17 @@ def dedup_append(
         landing_day().alias("first_landed"),
         *[F.col(c).alias(n) for c, n in zip(REVIEW_FIELDS, CLEAN_REVIEW_COLUMNS)],
     )
-    for run in _runs(days, daily_from):
-        last = run[-1]
-        if last in done:
-            continue
-        lo, hi = run[0], last
-        batch = renamed.where(F.col("first_landed").between(F.lit(lo), F.lit(hi)))
+    for run in _runs([d for d in days if d not in done], daily_from):
+        hi = run[-1]
+        batch = _new_lines(renamed.withColumn("received_at", F.col("first_landed")), run, done)
         firsts = batch.groupBy(*CLEAN_REVIEW_COLUMNS).agg(F.min("first_landed").alias("first_landed"))
         if done:
-            stored = spark.read.parquet(data).where(F.col("run") < F.lit(lo))
-            firsts = match_keys(firsts, stored, CLEAN_REVIEW_COLUMNS, "left_anti")
+            stored = spark.read.parquet(data).where(F.col("run") != F.lit(hi)).withColumnRenamed("first_landed", "stored_date")
+            earlier = match_keys(stored, firsts, CLEAN_REVIEW_COLUMNS, "left_semi").groupBy(*CLEAN_REVIEW_COLUMNS).agg(
+                F.min("stored_date").alias("stored_date"))
+            dated = earlier.select(F.col("stored_date"), *[F.col(c).alias(f"stored_{c}") for c in CLEAN_REVIEW_COLUMNS])
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in CLEAN_REVIEW_COLUMNS])
+            firsts = firsts.join(dated, same & (F.col("stored_date") <= F.col("first_landed")), "left_anti")
         (
             firsts.withColumn("run", F.lit(hi))
             .write.mode("overwrite")
@@ -269,6 +281,6 @@ def dedup_append(
             .partitionBy("run")
             .parquet(data)
         )
-        _log_finished(spark, state, hi, data)
-        done[hi] = data
-    return spark.read.parquet(data).select(*CLEAN_REVIEW_COLUMNS, "first_landed")
+        _log_finished(spark, state, run, data)
+        done |= dict.fromkeys(run, data)
+    return spark.read.parquet(data).groupBy(*CLEAN_REVIEW_COLUMNS).agg(F.min("first_landed").alias("first_landed"))

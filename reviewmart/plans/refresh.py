@@ -124,14 +124,10 @@ def full_refresh(
     by = ("category",)
     ensure_database(spark, database, f"{root}/warehouse")
     review_dir, product_dir = f"{root}/clean/reviews", f"{root}/clean/products"
-    write_parquet_overwrite(
-        clean.clean_reviews(raw_reviews.select("category", *REVIEW_FIELDS), by), review_dir,
-        partition_by=["category"],
-    )
-    write_parquet_overwrite(
-        clean.clean_products(raw_products.select("category", *PRODUCT_FIELDS), by), product_dir,
-        partition_by=["category"],
-    )
+    cleaned_reviews = clean.clean_reviews(raw_reviews.select("category", *REVIEW_FIELDS), by)
+    cleaned_products = clean.clean_products(raw_products.select("category", *PRODUCT_FIELDS), by)
+    write_parquet_overwrite(cleaned_reviews, review_dir, partition_by=["category"])
+    write_parquet_overwrite(cleaned_products, product_dir, partition_by=["category"])
     # The category list is metadata (one entry per landed feed pair).
     categories = sorted(
         r[0]
@@ -141,8 +137,9 @@ def full_refresh(
         .collect()
     )
     tags = table_tags(categories)
-    reviews_all = spark.read.parquet(review_dir)
-    products_all = spark.read.parquet(product_dir)
+    # With the schema given, a category such as 01 is not read back as a number.
+    reviews_all = spark.read.schema(cleaned_reviews.schema).parquet(review_dir)
+    products_all = spark.read.schema(cleaned_products.schema).parquet(product_dir)
 
     def build(category: str) -> DataFrame:
         tag = f"`{database}`.`{tags[category]}"
@@ -150,13 +147,14 @@ def full_refresh(
         reviews = reviews_all.where(in_category).drop("category")
         products = products_all.where(in_category).drop("category")
         wide_name = f"{tag}_review_product`"
-        save_table_overwrite(clean.review_product(reviews, products), wide_name)
+        place = f"{root}/warehouse/{tags[category]}"
+        save_table_overwrite(clean.review_product(reviews, products), wide_name, path=f"{place}_review_product")
         wide = spark.table(wide_name)
         publish_view(spark, stg_reviews(wide, load_date), f"{tags[category]}_stg_reviews")
         rows = staged_rows(wide, load_date)
         summary_name = f"{tag}_product_summary`"
-        save_table_overwrite(marts.product_summary(rows), summary_name)
-        save_table_overwrite(marts.daily_counts(rows), f"{tag}_reviews_over_time`")
+        save_table_overwrite(marts.product_summary(rows), summary_name, path=f"{place}_product_summary")
+        save_table_overwrite(marts.daily_counts(rows), f"{tag}_reviews_over_time`", path=f"{place}_reviews_over_time")
         return quality.product_summary_checks(spark.table(summary_name)).select(
             F.lit(category).alias("category"), "*"
         )

@@ -30,9 +30,14 @@ def write_parquet_overwrite(df: DataFrame, path: str, partitions: int | None = N
 
 
 def save_table_overwrite(df: DataFrame, name: str, fmt: str = "parquet",
-                         partitions: int | None = None) -> None:
-    """Replace a catalog table with ``df``."""
-    repartition_output(df, partitions).write.format(fmt).mode("overwrite").saveAsTable(name)
+                         partitions: int | None = None, path: str | None = None) -> None:
+    """Replace a catalog table with ``df``.
+
+    With ``path`` the table lies there, and its files are replaced also where
+    the catalog of a new session doesn't know the table yet.
+    """
+    writer = repartition_output(df, partitions).write.format(fmt).mode("overwrite")
+    (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def save_table_create(df: DataFrame, name: str, fmt: str = "parquet") -> None:

@@ -47,11 +47,21 @@ def test_components_match_union_find(spark, sf001):
         users = [m for m in members if m[0] == "u"]
         for p in prods:
             want[p] = (prods[0], len(prods), len(users))
+    for (p,) in duckdb.execute(f"SELECT DISTINCT parent_asin FROM '{sf001}/review_feed.parquet' WHERE parent_asin IS NOT NULL").fetchall():
+        want.setdefault(p, (p, 1, 0))  # no review names a user
     got = {r.parent_asin: (r.component, r.component_products, r.component_users)
            for r in models.reviewer_product_components_job(spark, sf001).collect()}
     assert got == want
 
 
+def test_components_of_a_long_chain(spark):
+    chain = [(f"u{i}", f"p{i + j:04d}") for i in range(500) for j in (0, 1)] + [(None, "alone"), ("u0", None)]
+    lines = spark.createDataFrame(chain, "user_id string, parent_asin string")
+    got = {r.parent_asin: (r.component, r.component_products, r.component_users)
+           for r in graph.reviewer_product_components(lines).collect()}
+    assert got == {f"p{i:04d}": ("p0000", 501, 500) for i in range(501)} | {"alone": ("alone", 1, 0)}
+
+
 def test_co_review_rank_matches_power_iteration(spark):
     # Made-up reviewers and products, with one very active reviewer.
     rng = random.Random(3)
@@ -132,7 +142,7 @@ def test_approx_distinct_on_a_large_group(spark):
     # Made-up reviewers: one product with many, two tiny ones.
     rows = [("big", f"u{i}") for i in range(30000)] + [("small", "a"), ("small", "a"), ("small", None), ("none", None)]
     df = spark.createDataFrame(rows, "parent_asin string, user_id string")
-    got = {r.parent_asin: r.reviewers for r in approx.approx_distinct_reviewers(df).collect()}
+    got = {r.parent_asin: r.reviewers for r in approx.distinct_reviewers(df).collect()}
     assert got["small"] == 1 and got["none"] == 0 and abs(got["big"] - 30000) <= 1500
 
 
