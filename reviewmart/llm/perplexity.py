@@ -62,26 +62,33 @@ def sample_tables(
     """Mean number of tables of each dish, and of each restaurant, over the Gibbs samples.
 
     ``restaurant`` numbers the restaurants from 0; ``parent`` is the parent's
-    probability of the dish. A dish with one customer has one table. In every
-    sweep one customer of each other dish is seated anew.
+    probability of the dish. A dish with one customer has one table. Customers
+    are seated in turn at first (of a dish with very many, the first ones);
+    then in every sweep one customer of each dish is seated anew.
     """
     tables = (customers > 0).astype(np.int64)
     size = int(restaurant.max()) + 1 if len(restaurant) else 0
-    total = np.bincount(restaurant, tables, size)
+    total = np.bincount(restaurant, tables, size).astype(np.int64)
     busy = np.flatnonzero(customers > 1)
     where, c, p, t = restaurant[busy], customers[busy], parent[busy], tables[busy]
     alone, mean, mean_total = alone_table(discount), np.zeros(len(busy)), np.zeros(size)
+    for seated in range(1, min(_SIZE, int(c.max(initial=1)))):
+        some = np.flatnonzero(c > seated)
+        new = (STRENGTH + discount * total[where[some]]) * p[some]
+        opened = draw.random(len(some)) * (new + seated - discount * t[some]) < new
+        t[some] += opened
+        total += np.bincount(where[some], opened, size).astype(np.int64)
     for sweep in range(BURN_IN + SAMPLES):
         # Beyond the table's size, seatings of equal shape stand in; few tables hold few single customers.
         chance = np.where(c <= _SIZE, alone[np.minimum(c, _SIZE), np.minimum(t, _SIZE)],
                           np.where(t * _SIZE >= 2 * c, alone[_SIZE, np.minimum(t * _SIZE // c, _SIZE)], discount * (t - 1) / c))
         left = draw.random(len(c)) < chance
         t = t - left
-        total -= np.bincount(where, left, size)
+        total -= np.bincount(where, left, size).astype(np.int64)
         new = (STRENGTH + discount * total[where]) * p
         opened = draw.random(len(c)) * (new + c - 1 - discount * t) < new
         t = t + opened
-        total += np.bincount(where, opened, size)
+        total += np.bincount(where, opened, size).astype(np.int64)
         if sweep >= BURN_IN:
             mean += t / SAMPLES
             mean_total += total / SAMPLES
