@@ -29,7 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.uint32(0xFFFFFFFF)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cells of one padded matrix; more rows of a length go to further matrices.
-_CELLS = 2_000_000
+_CELLS = 500_000
+
+#: Characters whose pieces are held at once.
+_CHARS = 1_500_000
 
 
 class Vocabulary:
@@ -175,7 +178,7 @@ def encode_column(spark: SparkSession, text: Column, vocabulary: Vocabulary) ->
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         parts, counts = [], []
-        for part in slices(texts):
+        for part in slices(texts, _CHARS):
             ids, own = shared.value.encode([t or "" for t in part.to_pylist()])
             parts.append(ids)
             counts.append(own)
