@@ -87,7 +87,7 @@ def row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         quality.row_counts(review_feed(spark, tables_dir), "reviews")
         .unionByName(quality.row_counts(product_feed(spark, tables_dir), "products"))
-        .unionByName(quality.row_counts(join_reviews_products_job(spark, tables_dir), "review_product"))
+        .unionByName(quality.joined_row_counts(cleaned_reviews(spark, tables_dir), cleaned_products(spark, tables_dir), "review_product"))
     )
 
 
@@ -117,7 +117,11 @@ def unreviewed_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unreviewed_products(product_feed(spark, tables_dir), review_feed(spark, tables_dir))
 
 
-# Marts over the staged rows.
+# Marts over the staged rows. Those by product sum up the reviews before they meet the listings.
+
+
+def _review_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.review_rows(cleaned_reviews(spark, tables_dir))
 
 
 def sentiment_by_main_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,23 +133,27 @@ def daily_sentiment_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def monthly_product_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.monthly_product_ratings(staged(spark, tables_dir))
+    ratings = marts.monthly_product_ratings(_review_rows(spark, tables_dir))
+    return marts.per_listing(ratings, cleaned_products(spark, tables_dir), ("reviews", "rated"))
 
 
 def store_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.store_summary(staged(spark, tables_dir))
+    return marts.store_summary(_review_rows(spark, tables_dir), cleaned_products(spark, tables_dir))
 
 
 def verified_rating_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.verified_rating_gap(staged(spark, tables_dir))
+    gaps = marts.verified_rating_gap(_review_rows(spark, tables_dir))
+    return marts.per_listing(gaps, cleaned_products(spark, tables_dir), ("verified_n", "unverified_n"))
 
 
 def rating_histogram_per_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.rating_histogram_per_product(staged(spark, tables_dir))
+    histogram = marts.rating_histogram_per_product(_review_rows(spark, tables_dir))
+    return marts.per_listing(histogram, cleaned_products(spark, tables_dir), tuple(histogram.columns[1:]))
 
 
 def catalog_rating_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.catalog_rating_gap(staged(spark, tables_dir), product_feed(spark, tables_dir))
+    gaps = marts.catalog_rating_gap(_review_rows(spark, tables_dir), product_feed(spark, tables_dir))
+    return marts.per_listing(gaps, cleaned_products(spark, tables_dir), ())
 
 
 def price_band_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +161,7 @@ def price_band_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products_per_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.top_products_per_category(staged(spark, tables_dir))
+    return marts.top_products_per_category(_review_rows(spark, tables_dir), cleaned_products(spark, tables_dir))
 
 
 def rolling_7day_review_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +169,8 @@ def rolling_7day_review_volume_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def cumulative_reviews_per_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.cumulative_reviews_per_product(staged(spark, tables_dir))
+    running = marts.cumulative_reviews_per_product(_review_rows(spark, tables_dir))
+    return marts.per_listing(running, cleaned_products(spark, tables_dir), ("daily_reviews", "cumulative_reviews"))
 
 
 def first_review_per_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:

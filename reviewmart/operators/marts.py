@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reviewmart.functions.columns import epoch_millis_to_day, is_rated, rating_sentiment
 
 
-
 def _rated_avg(c: str) -> F.Column:
     """Mean over values that are neither null nor NaN; null when none."""
     return F.avg(F.when(is_rated(c), F.col(c)))
@@ -42,21 +41,33 @@ def product_summary(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return staged.groupBy(*by, "parent_asin").agg(*summary_measures())
 
 
-def product_summary_of_feeds(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """``product_summary`` of distinct reviews joined to the distinct listing lines.
+def review_rows(reviews: DataFrame) -> DataFrame:
+    """Distinct cleaned reviews of a known product, with the staged flag and sentiment."""
+    return reviews.where(F.col("parent_asin").isNotNull()).withColumns({
+        "is_verified_purchase": F.col("verified_purchase").cast("boolean"), "sentiment": rating_sentiment("user_rating")})
+
 
-    A review counts once for each listing line of its product. So reviews are
-    summed up per product first, listing lines are counted, and only these two
-    small tables are joined: a product with most of the reviews is one row.
+def per_listing(
+    measures: DataFrame, products: DataFrame, counts: tuple[str, ...], by: tuple[str, ...] = (), listing: tuple[str, ...] = ()
+) -> DataFrame:
+    """Measures of the joined review-product rows from measures of the reviews alone.
+
+    A review counts once for each distinct listing line of its product, so the
+    columns ``counts`` are multiplied by the number of lines; means stay. Both
+    sides of the join hold summed rows: a product with most of the reviews is
+    as small as any other. ``listing`` names listing columns to split by.
     """
-    rows = reviews.where(F.col("parent_asin").isNotNull()).select(
-        "parent_asin", "user_rating", "helpful_vote", F.col("verified_purchase").cast("boolean").alias("is_verified_purchase"),
-        rating_sentiment("user_rating").alias("sentiment"))
-    lines = products.where(F.col("parent_asin").isNotNull()).distinct().groupBy("parent_asin").agg(F.count(F.lit(1)).alias("lines"))
-    joined = product_summary(rows).join(lines, "parent_asin")
-    return joined.select("parent_asin", *[
-        F.col(c) if c == "average_rating" else (F.col(c) * F.col("lines")).alias(c)
-        for c in joined.columns if c not in ("parent_asin", "lines")])
+    lines = products.where(F.col("parent_asin").isNotNull()).distinct().groupBy(*by, "parent_asin", *listing).agg(F.count(F.lit(1)).alias("_lines"))
+    joined = measures.join(lines, [*by, "parent_asin"])
+    return joined.select(*listing, *[(F.col(c) * F.col("_lines")).alias(c) if c in counts else F.col(c) for c in measures.columns])
+
+
+SUMMARY_COUNTS = ("total_reviews", "total_helpful_votes", "count_verified_purchases", "positive_reviews", "negative_reviews")
+
+
+def product_summary_of_feeds(reviews: DataFrame, products: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``product_summary`` of distinct reviews joined to the distinct listing lines."""
+    return per_listing(product_summary(review_rows(reviews), by), products, SUMMARY_COUNTS, by)
 
 
 def daily_counts(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -106,20 +117,18 @@ def monthly_product_ratings(staged: DataFrame) -> DataFrame:
     )
 
 
-def store_summary(staged: DataFrame) -> DataFrame:
+def store_summary(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per store: products reviewed, reviews, mean rating, verified reviews.
 
-    The distinct product count is computed as a two-level aggregation (store
-    and product first, then store), which Spark plans without a
-    distinct-aggregate expansion of every row.
+    ``reviews`` are summed up per product, then per store of its listing lines.
     """
-    per_product = staged.groupBy("store", "parent_asin").agg(
+    per_product = reviews.groupBy("parent_asin").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(is_rated("user_rating"), F.col("user_rating"))).alias("rating_sum"),
         F.count_if(is_rated("user_rating")).alias("rated"),
         F.count_if(F.col("is_verified_purchase")).alias("verified"),
     )
-    return per_product.groupBy("store").agg(
+    return per_listing(per_product, products, ("n", "rating_sum", "rated", "verified"), listing=("store",)).groupBy("store").agg(
         F.count("parent_asin").alias("products"),
         F.sum("n").alias("reviews"),
         F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
@@ -204,13 +213,14 @@ def price_band_ratings(staged: DataFrame) -> DataFrame:
     )
 
 
-def top_products_per_category(staged: DataFrame, k: int = 10) -> DataFrame:
+def top_products_per_category(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most reviewed products of each shop department.
 
     The window runs over per-product counts (one row per product), so a
     department with a dominant product is no hotter than any other.
     """
-    counts = staged.groupBy("main_category", "parent_asin").agg(F.count(F.lit(1)).alias("reviews"))
+    reviewed = reviews.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("reviews"))
+    counts = per_listing(reviewed, products, ("reviews",), listing=("main_category",))
     w = Window.partitionBy("main_category").orderBy(F.desc("reviews"), F.asc("parent_asin"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("long"))
     return ranked.where(F.col("rank") <= k).select("main_category", "rank", "parent_asin", "reviews")

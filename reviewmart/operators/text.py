@@ -26,7 +26,8 @@ def tokenize_whitespace(lines: DataFrame, id_col: str = "line_id", text_col: str
 
 def words(df: DataFrame, text_col: str, lower: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word of ``text_col`` (optionally lower-cased)."""
-    text = F.lower(F.col(text_col)) if lower else F.col(text_col)
+    # These two have a full lower case that depends on context or is two characters long.
+    text = F.lower(F.translate(F.col(text_col), "İΣ", "iσ")) if lower else F.col(text_col)
     return df.select(*keep, F.explode(split_words(text)).alias("word"))
 
 

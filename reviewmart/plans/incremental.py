@@ -173,7 +173,8 @@ def incremental_product_summary(
         if keys is not None:
             reviews = match_keys(reviews, keys, ["parent_asin"], "left_semi")
             products = match_keys(products, keys, ["parent_asin"], "left_semi")
-        return marts.product_summary(_staged(reviews, products))
+        return marts.product_summary_of_feeds(
+            clean.clean_reviews(reviews.select(*REVIEW_FIELDS)), clean.clean_products(products.select(*PRODUCT_FIELDS)))
 
     return merge_by_day(spark, state, review_lines, product_lines, ["parent_asin"], touched, compute, daily_from)
 
