@@ -6,10 +6,58 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewmart.jobs import core
 from reviewmart.plans import refresh
 from reviewmart.session import new_run_dir
-from reviewmart.sources.tables import product_feed, review_feed
+from reviewmart.sources.sinks import save_table_overwrite
+from reviewmart.sources.tables import feed_lines, product_feed, review_feed, text_lines, word_tallies
+
+
+def new_database(spark: SparkSession, run: str) -> str:
+    """A new database below the folder of a run; returns its name."""
+    database = f"reviewmart_{uuid.uuid4().hex[:12]}"
+    refresh.ensure_database(spark, database, f"{run}/warehouse")
+    return database
+
+
+def product_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the product summary in full, store it as a table and return that."""
+    return _stored(spark, core.product_summary_job(spark, tables_dir), "product_summary")
+
+
+def reviews_over_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the daily review volume in full, store it as a table and return that in date order."""
+    stored = _stored(spark, core.reviews_over_time_job(spark, tables_dir), "reviews_over_time")
+    return stored.orderBy(F.col("review_date").asc_nulls_first())
+
+
+def _stored(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    table = f"`{new_database(spark, new_run_dir(spark, name))}`.`{name}`"
+    save_table_overwrite(mart, table)
+    return spark.table(table)
+
+
+def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the word counts of all text lines as text and return what was written."""
+    folder = f"{new_run_dir(spark, 'words')}/counts"
+    refresh.save_word_counts(text_lines(spark, tables_dir).select("value"), folder)
+    parts = F.split("value", "\t")
+    return spark.read.text(folder).select(parts[0].alias("word"), parts[1].cast("long").alias("count"))
+
+
+def sum_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the total of each word as a new table and return it."""
+    database = new_database(spark, new_run_dir(spark, "word-totals"))
+    return refresh.save_word_totals(word_tallies(spark, tables_dir).select("word", "word_count"), f"`{database}`.`word_totals`")
+
+
+def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Part the feed lines into stored good rows and a quarantine; returns the quarantine."""
+    folder = new_run_dir(spark, "feed-lines")
+    refresh.quarantine_lines(feed_lines(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def clean_to_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,8 +73,7 @@ def publish_review_product_job(spark: SparkSession, tables_dir: str) -> DataFram
     run = new_run_dir(spark, "publish")
     out_review, out_meta = f"{run}/parquet/review", f"{run}/parquet/meta"
     refresh.clean_to_parquet(review_feed(spark, tables_dir), product_feed(spark, tables_dir), out_review, out_meta)
-    database = f"reviewmart_{uuid.uuid4().hex[:12]}"
-    refresh.ensure_database(spark, database, f"{run}/warehouse")
+    database = new_database(spark, run)
     return refresh.publish_review_product(spark, out_review, out_meta, f"`{database}`.`review_product`")
 
 

@@ -18,10 +18,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.operators import clean, marts, quality
+from reviewmart.operators import clean, feeds, marts, quality
 from reviewmart.operators.staging import staged_rows, stg_reviews
 from reviewmart.schemas import PRODUCT_FIELDS, REVIEW_FIELDS
-from reviewmart.sources.jsonl import read_category
+from reviewmart.sources.jsonl import parse_lines, read_category, validate_lines
 from reviewmart.sources.sinks import (
     publish_view,
     save_table_overwrite,
@@ -188,3 +188,15 @@ def save_word_totals(tallies: DataFrame, table: str) -> DataFrame:
 
     save_table_create(sum_word_counts(tallies), table)
     return tallies.sparkSession.table(table)
+
+
+def quarantine_lines(lines: DataFrame, folder: str) -> None:
+    """Part raw feed lines into good and bad ones, and store both below ``folder``.
+
+    ``quarantine`` holds the bad lines with their reason; ``review`` and
+    ``meta`` hold the parsed rows of the good lines of each feed.
+    """
+    write_parquet_overwrite(feeds.bad_lines(lines), f"{folder}/quarantine")
+    for feed, schema in feeds.FEED_SCHEMAS.items():
+        good = validate_lines(lines.where(F.col("feed") == feed), schema).where(F.col("reason").isNull())
+        write_parquet_overwrite(parse_lines(good, schema, ("line_id", "category")), f"{folder}/{feed}")

@@ -87,3 +87,15 @@ def test_refresh_again_in_a_new_process(spark, scratch):
         env = os.environ | {"PYTHONPATH": os.path.dirname(os.path.dirname(refresh.__file__)) + "/..:" + os.environ.get("PYTHONPATH", "")}
         ran = subprocess.run([sys.executable, "-c", _REFRESH, scratch], env=env, cwd=scratch, capture_output=True, text=True, timeout=300)
         assert "TOTALS [('01', 1), ('1', 1)]" in ran.stdout, ran.stderr[-3000:]
+
+
+def test_good_and_bad_lines_are_parted(spark, scratch):
+    """Made-up feed lines: each is in the quarantine or among the parsed rows, blank ones in neither."""
+    lines = spark.createDataFrame([
+        (1, "review", "c", '{"rating":5,"user_id":"u"}'), (2, "review", "c", '{"rating":"5"}'), (3, "review", "c", "{"), (4, "review", "c", " "),
+        (5, "meta", "c", '{"price":2.5}'), (6, "meta", "c", '{"features":1}')], "line_id long, feed string, category string, value string")
+    refresh.quarantine_lines(lines, scratch)
+    bad = {(r.line_id, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert bad == {(2, "mismatch"), (3, "malformed"), (6, "mismatch")}
+    assert [(r.line_id, r.rating) for r in spark.read.parquet(f"{scratch}/review").collect()] == [(1, 5.0)]
+    assert [(r.line_id, r.price) for r in spark.read.parquet(f"{scratch}/meta").collect()] == [(5, 2.5)]
