@@ -69,9 +69,11 @@ def join_reviews_products(
     unmatched keys drop out, and a product with k lines repeats each of its
     reviews k times. Spark picks the strategy from the products' measured
     size (``spark.sql.autoBroadcastJoinThreshold``, re-checked at run time by
-    adaptive execution) and falls back to a sort-merge join whose skewed
-    partitions adaptive execution splits; ``broadcast_products=True`` forces
-    a broadcast for callers who know the listing table is small.
+    adaptive execution) and falls back to a sort-merge join. Adaptive execution
+    splits its skewed partitions, but not where the joined rows are then grouped
+    by product: sum the reviews up first there (``marts.per_listing``).
+    ``broadcast_products=True`` forces a broadcast for callers who know the
+    listing table is small.
     """
     right = F.broadcast(products) if broadcast_products else products
     keys = [*by, "parent_asin"]
