@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -31,8 +32,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cells of one padded matrix; more rows of a length go to further matrices.
 _CELLS = 500_000
 
-#: Characters whose pieces are held at once.
+#: Characters whose pieces are held at once, and rows decoded at once; each such part is handed on by itself.
 _CHARS = 1_500_000
+_ROWS = 500
 
 
 class Vocabulary:
@@ -165,24 +167,16 @@ def default_vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def _lists(parts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
-    values = np.concatenate([np.empty(0, np.uint32), *parts]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-
-
 def encode_column(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
     """``array<int>`` of the token ids of a text column."""
     shared = spark.sparkContext.broadcast(vocabulary)  # bounded by the vocabulary file
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts, counts = [], []
-        for part in slices(texts, _CHARS):
-            ids, own = shared.value.encode([t or "" for t in part.to_pylist()])
-            parts.append(ids)
-            counts.append(own)
-        return _lists(parts, counts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in chain.from_iterable(slices(texts, _CHARS) for texts in batches):
+            ids, counts = shared.value.encode([t or "" for t in part.to_pylist()])
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
 
     return encode.asNondeterministic()(text)
 
@@ -192,11 +186,11 @@ def decode_column(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> C
     shared = spark.sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = shared.value.__getitem__
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        starts = np.concatenate([[0], ends[:-1]])
-        return pa.array([b"".join(map(token, flat[a:b].tolist())) for a, b in zip(starts, ends, strict=True)], pa.binary())
+        for lists in batches:
+            for at in range(0, len(lists), _ROWS):
+                part = lists.slice(at, _ROWS)
+                yield pa.array([b"".join(map(token, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in part], pa.binary())
 
     return decode.asNondeterministic()(ids)
