@@ -1,9 +1,8 @@
 """Incremental jobs: catch up on every landing day of the landed feeds.
 
-Landing days before the last ``DAILY_RUNS`` days are caught up in one
-backfill run (which equals running them one by one); the remaining days run
-one at a time, as the daily schedule would. State lives in a fresh folder
-below the session's checkpoint root.
+One run takes all days; what it stores is kept by landing day, so it equals
+running them one by one. State lives in a fresh folder below the session's
+checkpoint root.
 """
 
 from __future__ import annotations
@@ -15,24 +14,17 @@ from reviewmart.schemas import PRODUCT_FIELDS
 from reviewmart.session import new_run_dir
 from reviewmart.sources.tables import product_feed, review_feed
 
-DAILY_RUNS = 3
-
-
-def _daily_from(*frames: DataFrame):
-    days = inc.landing_days(*frames)
-    return days[-DAILY_RUNS] if len(days) >= DAILY_RUNS else (days[0] if days else None)
-
 
 def incremental_dedup_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = review_feed(spark, tables_dir, ("received_at",))
-    return inc.dedup_append(spark, new_run_dir(spark, "dedup-append"), lines, _daily_from(lines))
+    return inc.dedup_append(spark, new_run_dir(spark, "dedup-append"), lines)
 
 
 def incremental_product_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = review_feed(spark, tables_dir, ("received_at",))
     products = product_feed(spark, tables_dir, ("received_at",))
     return inc.incremental_product_summary(
-        spark, new_run_dir(spark, "product-summary"), reviews, products, _daily_from(reviews, products)
+        spark, new_run_dir(spark, "product-summary"), reviews, products
     )
 
 
@@ -40,18 +32,16 @@ def incremental_reviews_over_time_job(spark: SparkSession, tables_dir: str) -> D
     reviews = review_feed(spark, tables_dir, ("received_at",))
     products = product_feed(spark, tables_dir, ("received_at",))
     return inc.incremental_reviews_over_time(
-        spark, new_run_dir(spark, "reviews-over-time"), reviews, products, _daily_from(reviews, products)
+        spark, new_run_dir(spark, "reviews-over-time"), reviews, products
     )
 
 
 def latest_product_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = product_feed(spark, tables_dir, ("received_at",))
-    out = inc.latest_product_snapshot(spark, new_run_dir(spark, "snapshot"), products, _daily_from(products))
+    out = inc.latest_product_snapshot(spark, new_run_dir(spark, "snapshot"), products)
     return out.select("parent_asin", *[c for c in PRODUCT_FIELDS if c != "parent_asin"], "received_at", "lines")
 
 
 def product_history_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = product_feed(spark, tables_dir, ("received_at",))
-    return inc.product_history(spark, new_run_dir(spark, "history"), products, _daily_from(products))
-
-
+    return inc.product_history(spark, new_run_dir(spark, "history"), products)

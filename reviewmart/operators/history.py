@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.schemas import PRODUCT_FIELDS
@@ -10,16 +10,17 @@ from reviewmart.schemas import PRODUCT_FIELDS
 _VALUE_FIELDS = [c for c in PRODUCT_FIELDS if c != "parent_asin"]
 
 
-def latest_product_snapshot(lines: DataFrame) -> DataFrame:
+def latest_product_snapshot(lines: DataFrame, count: Column | None = None) -> DataFrame:
     """One row per product key: the values of a line with the greatest
     ``received_at`` (ties broken by the line's values, so the pick is
-    repeatable) and the product's line count. One aggregation; ``max_by``
+    repeatable) and the product's line count (``count`` is the number of lines
+    that a row stands for, one by default). One aggregation; ``max_by``
     is combined map-side, so a product with many lines is no hot spot."""
     keyed = lines.where(F.col("parent_asin").isNotNull())
     pick = F.struct(*[F.col(c) for c in _VALUE_FIELDS], F.col("received_at"))
     order = F.struct(F.col("received_at"), *[F.col(c) for c in _VALUE_FIELDS])
     agg = keyed.groupBy("parent_asin").agg(
-        F.max_by(pick, order).alias("latest"), F.count(F.lit(1)).alias("lines")
+        F.max_by(pick, order).alias("latest"), F.sum(F.lit(1) if count is None else count).alias("lines")
     )
     return agg.select("parent_asin", *[F.col(f"latest.{c}").alias(c) for c in _VALUE_FIELDS],
                       F.col("latest.received_at").alias("received_at"), "lines")

@@ -1,287 +1,212 @@
 """Incremental maintenance by landing day.
 
-Lines land by UTC date of ``received_at``. A state folder holds
-
-* ``progress``: an append-only log of finished landing days, each with the
-  folder of the table version it produced; and
-* ``versions/run=<number>``: the stored table after that run.
-
-A run reads the version of the last finished run, recomputes only the keys its
-days' lines touch from everything landed on finished days and its own, writes
-the next version (overwrite: the same inputs give the same folder) and then
-logs each of its days as finished. A day that lands late is a run like any
-other. Rerunning a finished day therefore changes
-nothing, and after a stop the next run resumes at the first day that is not
-logged. Days before ``daily_from`` can be caught up in one backfill run,
-which gives the same table as running them one by one.
-
-The review store of ``dedup_append`` is appended instead: one partition per
-run, each holding the rows first seen in that run.
+Lines land by UTC date of ``received_at``. A run takes all landing days that
+no earlier run has finished, one or many, in any order. It writes its own part
+of each stored table (``<table>/run=<number>`` in the state folder) and then
+logs its days in ``progress``. A finished day is not read again, so a rerun
+changes nothing; a stopped run has logged no day, and the next one writes over
+what it left.
+
+What is stored can be added up: distinct rows with the day they first landed,
+and sums per key and landing day. The tables are therefore the same however
+days are grouped into runs, and a run computes only from its own lines and the
+rows already stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reviewmart.operators import clean, history, marts
-from reviewmart.operators.staging import staged_rows
+from reviewmart.functions.columns import epoch_millis_to_day
+from reviewmart.operators import history, marts
 from reviewmart.schemas import CLEAN_REVIEW_COLUMNS, PRODUCT_FIELDS, REVIEW_FIELDS
 
-_PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("version", T.StringType())]
-)
+_PROGRESS_SCHEMA = "day date, run int"
 
 
-def landing_day(col: str = "received_at") -> F.Column:
+def landing_day(col: str = "received_at") -> Column:
     """UTC landing date of an arrival time (wall-clock UTC)."""
     return F.to_date(F.col(col))
 
 
 def landing_days(*frames: DataFrame) -> list[dt.date]:
     """Distinct landing days of the inputs, ascending (one value per day)."""
-    days = None
-    for df in frames:
-        d = df.select(landing_day().alias("day"))
-        days = d if days is None else days.unionByName(d)
-    return sorted(r[0] for r in days.distinct().collect())
-
-
-def finished_days(spark: SparkSession, state: str) -> dict[dt.date, str]:
-    """Finished landing days and the versions they wrote."""
-    try:
-        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{state}/progress").collect()
-    except Exception as exc:  # no run has finished yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
-    return {r["day"]: r["version"] for r in rows}
-
-
-def _log_finished(spark: SparkSession, state: str, days: list[dt.date], version: str) -> None:
-    spark.createDataFrame([(day, version) for day in days], _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{state}/progress"
-    )
-
-
-def _new_lines(lines: DataFrame, run: list[dt.date], done: dict[dt.date, str]) -> DataFrame:
-    """Lines that landed on the days of a run."""
-    finished = [d for d in done if run[0] < d < run[-1]]
-    day = landing_day()
-    return lines.where(day.between(F.lit(run[0]), F.lit(run[-1])) & ~day.isin(finished))
-
-
-def _landed_lines(lines: DataFrame, run: list[dt.date], done: dict[dt.date, str]) -> DataFrame:
-    """Lines that landed on finished days or on those of a run."""
-    later = [d for d in done if d > run[-1]]
-    return lines.where((landing_day() <= F.lit(run[-1])) | landing_day().isin(later))
-
-
-def _runs(days: list[dt.date], daily_from: dt.date | None) -> list[list[dt.date]]:
-    """Group days into runs: one backfill run before ``daily_from``, then one
-    run per day."""
-    if daily_from is None:
-        return [[d] for d in days]
-    backfill = [d for d in days if d < daily_from]
-    return ([backfill] if backfill else []) + [[d] for d in days if d >= daily_from]
-
-
-def merge_by_day(
-    spark: SparkSession,
-    state: str,
-    review_lines: DataFrame,
-    product_lines: DataFrame,
-    key: list[str],
-    touched: Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame],
-    compute: Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame],
-    daily_from: dt.date | None = None,
-) -> DataFrame:
-    """Keep a keyed table current, one landing day (run) at a time.
-
-    ``touched(new_reviews, new_products, landed_reviews, landed_products)``
-    returns the distinct ``key`` values a run changes. ``compute(reviews,
-    products, keys)`` builds the table's rows for the given keys (all rows
-    when ``keys`` is None) from landed lines, reading only the lines that
-    can affect those keys. Returns the final stored version.
+    days = set()
+    for lines in frames:
+        days |= {r[0] for r in lines.select(landing_day()).distinct().collect()}
+    return sorted(days - {None})
+
+
+class Run:
+    """The landing days that are not finished yet, and the tables stored so far."""
+
+    def __init__(self, spark: SparkSession, state: str, *frames: DataFrame):
+        self.spark, self.state = spark, state
+        finished = self._finished()
+        self.number = max(finished.values(), default=0) + 1
+        self.days = [day for day in landing_days(*frames) if day not in finished]
+        self.between = [day for day in finished if self.days and day is not None and self.days[0] < day < self.days[-1]]
+        #: The very first run takes place even without lines, so that its tables exist.
+        self.needed = bool(self.days) or not finished
+        self._written: set[str] = set()
+
+    def _finished(self) -> dict[dt.date | None, int]:
+        try:
+            rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.state}/progress").collect()
+        except Exception as exc:  # no run has finished yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return {}
+            raise
+        return {r["day"]: r["run"] for r in rows}
+
+    def new(self, lines: DataFrame) -> DataFrame:
+        """Lines that landed on the days of this run."""
+        if not self.days:
+            return lines.where(F.lit(False))
+        return lines.where(landing_day().between(F.lit(self.days[0]), F.lit(self.days[-1])) & ~landing_day().isin(self.between))
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Store this run's part of a table; returns that part."""
+        rows.write.mode("overwrite").parquet(f"{self.state}/{table}/run={self.number:08d}")
+        self._written.add(table)
+        return self.part(table)
+
+    def part(self, table: str) -> DataFrame | None:
+        """The newest part of a table; None before the first."""
+        parts = self._parts(table)
+        return self.spark.read.parquet(parts[-1]) if parts else None
+
+    def rows(self, table: str) -> DataFrame | None:
+        """All parts of a table; None before the first."""
+        parts = self._parts(table)
+        return self.spark.read.parquet(*parts) if parts else None
+
+    def _parts(self, table: str) -> list[str]:
+        return [f"{self.state}/{table}/run={n:08d}" for n in range(1, self.number + (table in self._written))]
+
+    def finish(self) -> None:
+        """Log the days of this run as finished."""
+        days = [(day, self.number) for day in self.days or [None]]
+        self.spark.createDataFrame(days, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.state}/progress")
+
+
+def _first_landings(new: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
+    """Distinct rows of ``new`` with first_landed, and first_stored where they are stored already.
+
+    One aggregation with partial results before the shuffle; null equals null and NaN equals NaN.
     """
-    days = landing_days(review_lines, product_lines)
-    done = finished_days(spark, state)
-    current = max(done.values(), default=None)
-    for run in _runs([d for d in days if d not in done], daily_from):
-        landed_r, landed_p = (_landed_lines(lines, run, done) for lines in (review_lines, product_lines))
-        version = f"{state}/versions/run={len(set(done.values())) + 1:08d}"
-        if current is None:
-            rows = compute(landed_r, landed_p, None)
-        else:
-            new_r, new_p = (_new_lines(lines, run, done) for lines in (review_lines, product_lines))
-            keys = touched(new_r, new_p, landed_r, landed_p)
-            previous = spark.read.parquet(current)
-            kept = match_keys(previous, keys, key, "left_anti")
-            rows = kept.unionByName(compute(landed_r, landed_p, keys))
-        rows.write.mode("overwrite").parquet(version)
-        _log_finished(spark, state, run, version)
-        done |= dict.fromkeys(run, version)
-        current = version
-    if current is None:
-        raise ValueError("no landed lines to process")
-    return spark.read.parquet(current)
-
-
-def match_keys(df: DataFrame, keys: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Semi- or anti-join ``df`` to ``keys`` on ``key``, null equal to null.
-
-    The key columns are renamed on the ``keys`` side, so both inputs may
-    come from the same scan without ambiguous references.
-    """
-    renamed = keys.select(*[F.col(k).alias(f"__key_{k}") for k in key])
-    cond = None
-    for k in key:
-        c = df[k].eqNullSafe(renamed[f"__key_{k}"])
-        cond = c if cond is None else cond & c
-    return df.join(renamed, cond, how)
-
-
-# Product summary and daily volume over the staged rows of landed lines.
-
-
-def _staged(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    cleaned = clean.clean_reviews(reviews.select(*REVIEW_FIELDS))
-    listed = clean.clean_products(products.select(*PRODUCT_FIELDS))
-    return staged_rows(clean.review_product(cleaned, listed))
-
-
-def incremental_product_summary(
-    spark: SparkSession, state: str, review_lines: DataFrame, product_lines: DataFrame,
-    daily_from: dt.date | None = None,
-) -> DataFrame:
-    """Product summary merged by landing day: a run recomputes the products
-    named by its review or listing lines from everything landed so far, so
-    a late listing line also updates earlier reviews' figures."""
-
-    def touched(new_r, new_p, landed_r, landed_p):
-        return new_r.select("parent_asin").unionByName(new_p.select("parent_asin")).where(
-            F.col("parent_asin").isNotNull()
-        ).distinct()
-
-    def compute(reviews, products, keys):
-        if keys is not None:
-            reviews = match_keys(reviews, keys, ["parent_asin"], "left_semi")
-            products = match_keys(products, keys, ["parent_asin"], "left_semi")
-        return marts.product_summary_of_feeds(
-            clean.clean_reviews(reviews.select(*REVIEW_FIELDS)), clean.clean_products(products.select(*PRODUCT_FIELDS)))
-
-    return merge_by_day(spark, state, review_lines, product_lines, ["parent_asin"], touched, compute, daily_from)
-
-
-def incremental_reviews_over_time(
-    spark: SparkSession, state: str, review_lines: DataFrame, product_lines: DataFrame,
-    daily_from: dt.date | None = None,
-) -> DataFrame:
-    """Daily review volume merged by landing day. A run updates the review
-    days of its new review lines and, for its new listing lines, the days of
-    the landed reviews of those products; late reviews count under the day
-    they were written."""
-    from reviewmart.functions.columns import epoch_millis_to_day
+    nothing = F.lit(None).cast("date")
+    both = new.select(*columns, "first_landed", nothing.alias("first_stored"))
+    if stored is not None:
+        both = both.unionByName(stored.select(*columns, nothing.alias("first_landed"), F.col("first_landed").alias("first_stored")))
+    found = both.groupBy(*columns).agg(F.min("first_landed").alias("first_landed"), F.min("first_stored").alias("first_stored"))
+    return found.where(F.col("first_landed").isNotNull())
 
-    def touched(new_r, new_p, landed_r, landed_p):
-        listed = new_p.select("parent_asin").where(F.col("parent_asin").isNotNull()).distinct()
-        relinked = match_keys(landed_r, listed, ["parent_asin"], "left_semi")
-        days = new_r.select(epoch_millis_to_day("timestamp").alias("review_date")).unionByName(
-            relinked.select(epoch_millis_to_day("timestamp").alias("review_date"))
-        )
-        return days.distinct()
 
-    def compute(reviews, products, keys):
-        if keys is not None:
-            dated = reviews.withColumn("review_date", epoch_millis_to_day("timestamp"))
-            reviews = match_keys(dated, keys, ["review_date"], "left_semi").drop("review_date")
-        return marts.daily_counts(_staged(reviews, products))
+def _reviews(lines: DataFrame) -> DataFrame:
+    named = [F.col(c).alias(n) for c, n in zip(REVIEW_FIELDS, CLEAN_REVIEW_COLUMNS, strict=True)]
+    return lines.select(*named, landing_day().alias("first_landed"))
 
-    return merge_by_day(spark, state, review_lines, product_lines, ["review_date"], touched, compute, daily_from)
 
-
-def latest_product_snapshot(
-    spark: SparkSession, state: str, product_lines: DataFrame, daily_from: dt.date | None = None
-) -> DataFrame:
-    """Upsert listings by product key, each product keeping a line with its
-    latest arrival and its line count."""
-    empty_reviews = product_lines.limit(0)
-
-    def touched(new_r, new_p, landed_r, landed_p):
-        return new_p.select("parent_asin").where(F.col("parent_asin").isNotNull()).distinct()
-
-    def compute(reviews, products, keys):
-        if keys is not None:
-            products = match_keys(products, keys, ["parent_asin"], "left_semi")
-        return history.latest_product_snapshot(products)
-
-    return merge_by_day(spark, state, empty_reviews, product_lines, ["parent_asin"], touched, compute, daily_from)
-
-
-def product_history(
-    spark: SparkSession, state: str, product_lines: DataFrame, daily_from: dt.date | None = None
-) -> DataFrame:
-    """Slowly changing listing history merged by landing day: a new version
-    of a product closes its previous current version."""
-    empty_reviews = product_lines.limit(0)
-
-    def touched(new_r, new_p, landed_r, landed_p):
-        return new_p.select("parent_asin").where(F.col("parent_asin").isNotNull()).distinct()
-
-    def compute(reviews, products, keys):
-        if keys is not None:
-            products = match_keys(products, keys, ["parent_asin"], "left_semi")
-        return history.product_versions(products)
-
-    return merge_by_day(spark, state, empty_reviews, product_lines, ["parent_asin"], touched, compute, daily_from)
-
-
-def dedup_append(
-    spark: SparkSession, store: str, review_lines: DataFrame, daily_from: dt.date | None = None
-) -> DataFrame:
+def dedup_append(spark: SparkSession, store: str, review_lines: DataFrame) -> DataFrame:
     """Append each landing day's new distinct reviews to the cleaned store.
 
-    The store is partitioned by ``run`` (the last landing day a run
-    covers); each row carries ``first_landed``, the landing date of its
-    earliest line. A run writes its partition with the distinct rows of its
-    days, less those that another partition holds with the same or an earlier
-    date (null-safe comparison over the nine fields). The write replaces only
-    that partition, so a rerun adds nothing, and the progress log lets a
-    stopped catch-up resume at its first unfinished day. A day that lands late
-    may store a row again with its earlier date; the result has each row once.
+    Each row carries ``first_landed``, the landing date of its earliest line.
+    A day that lands late may store a row again with its earlier date; the
+    result has each row once.
+    """
+    run = Run(spark, store, review_lines)
+    if run.needed:
+        found = _first_landings(_reviews(run.new(review_lines)), run.rows("reviews"), CLEAN_REVIEW_COLUMNS)
+        earlier = F.col("first_stored").isNull() | (F.col("first_landed") < F.col("first_stored"))
+        run.write("reviews", found.where(earlier).drop("first_stored"))
+        run.finish()
+    return run.rows("reviews").groupBy(*CLEAN_REVIEW_COLUMNS).agg(F.min("first_landed").alias("first_landed"))
+
+
+def _add_sums(run: Run, review_lines: DataFrame, product_lines: DataFrame, by: list[str], measures: list[Column]) -> None:
+    """Store this run's new reviews and listings, and their sums per landing day."""
+    listings = product_lines.select(*PRODUCT_FIELDS, "received_at").withColumn("first_landed", landing_day())
+    for name, lines, columns in (("reviews", _reviews(run.new(review_lines)), CLEAN_REVIEW_COLUMNS), ("listings", run.new(listings), PRODUCT_FIELDS)):
+        found = _first_landings(lines.where(F.col("parent_asin").isNotNull()), run.rows(name), columns)
+        run.write(name, found.where(F.col("first_stored").isNull()).drop("first_stored"))
+    reviews = marts.review_rows(run.part("reviews")).withColumn("review_date", epoch_millis_to_day("timestamp"))
+    run.write("review_sums", reviews.groupBy("first_landed", *by).agg(*measures))
+    run.write("listing_counts", run.part("listings").groupBy("first_landed", "parent_asin").agg(F.count(F.lit(1)).alias("lines")))
+
+
+def _with_lines(run: Run, day: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """Review sums, and listing lines per product, of the days up to ``day``."""
+    landed = F.lit(True) if day is None else F.col("first_landed") <= F.lit(day)
+    lines = run.rows("listing_counts").where(landed).groupBy("parent_asin").agg(F.sum("lines").alias("lines"))
+    return run.rows("review_sums").where(landed), lines
+
+
+def _summary(run: Run, day: dt.date | None = None) -> DataFrame:
+    sums, lines = _with_lines(run, day)
+    added = sums.groupBy("parent_asin").agg(*[F.sum(c).alias(c) for c in ("ratings", "rated", *marts.SUMMARY_COUNTS)])
+    counts = {c: F.col(c) * F.col("lines") for c in marts.SUMMARY_COUNTS}
+    return added.join(lines, "parent_asin").select(
+        "parent_asin", counts.pop("total_reviews").alias("total_reviews"), F.try_divide("ratings", "rated").alias("average_rating"),
+        *[value.alias(name) for name, value in counts.items()])
+
+
+def incremental_product_summary(spark: SparkSession, state: str, review_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
+    """Product summary kept current by landing day.
+
+    A run adds the sums of its new reviews and the number of its new listing
+    lines, for the products they name. A review counts once for each listing
+    line of its product, so a late listing also changes earlier reviews' figures.
     """
-    state = f"{store}/_state"
-    data = f"{store}/data"
-    days = landing_days(review_lines)
-    done = finished_days(spark, state)
-    renamed = review_lines.select(
-        landing_day().alias("first_landed"),
-        *[F.col(c).alias(n) for c, n in zip(REVIEW_FIELDS, CLEAN_REVIEW_COLUMNS)],
-    )
-    for run in _runs([d for d in days if d not in done], daily_from):
-        hi = run[-1]
-        batch = _new_lines(renamed.withColumn("received_at", F.col("first_landed")), run, done)
-        firsts = batch.groupBy(*CLEAN_REVIEW_COLUMNS).agg(F.min("first_landed").alias("first_landed"))
-        if done:
-            stored = spark.read.parquet(data).where(F.col("run") != F.lit(hi)).withColumnRenamed("first_landed", "stored_date")
-            earlier = match_keys(stored, firsts, CLEAN_REVIEW_COLUMNS, "left_semi").groupBy(*CLEAN_REVIEW_COLUMNS).agg(
-                F.min("stored_date").alias("stored_date"))
-            dated = earlier.select(F.col("stored_date"), *[F.col(c).alias(f"stored_{c}") for c in CLEAN_REVIEW_COLUMNS])
-            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in CLEAN_REVIEW_COLUMNS])
-            firsts = firsts.join(dated, same & (F.col("stored_date") <= F.col("first_landed")), "left_anti")
-        (
-            firsts.withColumn("run", F.lit(hi))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run")
-            .parquet(data)
-        )
-        _log_finished(spark, state, run, data)
-        done |= dict.fromkeys(run, data)
-    return spark.read.parquet(data).groupBy(*CLEAN_REVIEW_COLUMNS).agg(F.min("first_landed").alias("first_landed"))
+    run = Run(spark, state, review_lines, product_lines)
+    if run.needed:
+        ratings = [F.sum("user_rating").alias("ratings"), F.count("user_rating").alias("rated")]
+        _add_sums(run, review_lines, product_lines, ["parent_asin"], [*ratings, *marts.summary_measures()])
+        run.write("summary", _summary(run))
+        run.finish()
+    return run.part("summary")
+
+
+def product_summary_as_of(spark: SparkSession, state: str, day: dt.date) -> DataFrame:
+    """The stored product summary as it was after a landing day."""
+    return _summary(Run(spark, state), day)
+
+
+def incremental_reviews_over_time(spark: SparkSession, state: str, review_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
+    """Daily review volume kept current by landing day; late reviews count
+    under the day they were written, and null timestamps form one null day."""
+    run = Run(spark, state, review_lines, product_lines)
+    if run.needed:
+        _add_sums(run, review_lines, product_lines, ["parent_asin", "review_date"], [F.count(F.lit(1)).alias("reviews")])
+        sums, lines = _with_lines(run, None)
+        products = sums.groupBy("parent_asin", "review_date").agg(F.sum("reviews").alias("reviews")).join(lines, "parent_asin")
+        run.write("volume", products.groupBy("review_date").agg(F.sum(F.col("reviews") * F.col("lines")).alias("review_count")))
+        run.finish()
+    return run.part("volume")
+
+
+def latest_product_snapshot(spark: SparkSession, state: str, product_lines: DataFrame) -> DataFrame:
+    """Merge landed listings into a table with a row per product: a line with
+    the latest arrival, and the number of lines."""
+    run = Run(spark, state, product_lines)
+    if run.needed:
+        rows, stored = run.new(product_lines).select(*PRODUCT_FIELDS, "received_at", F.lit(1).cast("long").alias("lines")), run.part("snapshot")
+        run.write("snapshot", history.latest_product_snapshot(rows if stored is None else rows.unionByName(stored), F.col("lines")))
+        run.finish()
+    return run.part("snapshot")
+
+
+def product_history(spark: SparkSession, state: str, product_lines: DataFrame) -> DataFrame:
+    """Merge landed listings into a slowly changing history: a new version of
+    a product closes its previous current version."""
+    run = Run(spark, state, product_lines)
+    if run.needed:
+        rows, stored = run.new(product_lines).select(*PRODUCT_FIELDS, "received_at"), run.part("history")
+        if stored is not None:
+            rows = rows.unionByName(stored.select(*PRODUCT_FIELDS, F.col("valid_from").alias("received_at")))
+        run.write("history", history.product_versions(rows))
+        run.finish()
+    return run.part("history")

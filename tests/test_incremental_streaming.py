@@ -20,11 +20,11 @@ def test_summary_by_day_reruns_and_resumes(spark, sf0001, scratch):
     # A first catch-up that stops after a middle day ...
     cut = days[len(days) // 2]
     inc.incremental_product_summary(
-        spark, state, reviews.where(inc.landing_day() <= cut), products.where(inc.landing_day() <= cut), days[-5]
+        spark, state, reviews.where(inc.landing_day() <= cut), products.where(inc.landing_day() <= cut)
     )
     # ... then a full catch-up that resumes, and a rerun that changes nothing.
-    first = inc.incremental_product_summary(spark, state, reviews, products, days[-5]).collect()
-    again = inc.incremental_product_summary(spark, state, reviews, products, days[-5]).collect()
+    first = inc.incremental_product_summary(spark, state, reviews, products).collect()
+    again = inc.incremental_product_summary(spark, state, reviews, products).collect()
     _, want = duck_rows(sql.PRODUCT_SUMMARY_SQL, sf0001)
     assert diff_rows(first, want) is None and diff_rows(again, want) is None
 
@@ -33,25 +33,26 @@ def test_daily_runs_match_one_pass(spark, sf0001, scratch):
     reviews = review_feed(spark, sf0001, ("received_at",))
     products = product_feed(spark, sf0001, ("received_at",))
     days = inc.landing_days(reviews, products)
-    out = inc.incremental_reviews_over_time(spark, f"{scratch}/daily", reviews, products, days[-12])
+    for day in days[-5:]:
+        landed = inc.landing_day() <= day
+        out = inc.incremental_reviews_over_time(spark, f"{scratch}/daily", reviews.where(landed), products.where(landed))
     _, want = duck_rows(sql.INCREMENTAL_REVIEWS_OVER_TIME_SQL, sf0001)
     assert diff_rows(out.collect(), want) is None
 
 
 def test_dedup_append_rerun_adds_nothing(spark, sf0001, scratch):
     lines = review_feed(spark, sf0001, ("received_at",))
-    days = inc.landing_days(lines)
     store = f"{scratch}/store"
-    inc.dedup_append(spark, store, lines, days[-4])
-    again = inc.dedup_append(spark, store, lines, days[-4])
+    inc.dedup_append(spark, store, lines)
+    again = inc.dedup_append(spark, store, lines)
     _, want = duck_rows(sql.INCREMENTAL_DEDUP_APPEND_SQL, sf0001)
     assert diff_rows(again.collect(), want) is None
 
 
 def test_snapshot_keeps_latest_line(spark, sf0001, scratch):
     products = product_feed(spark, sf0001, ("received_at",))
-    days = inc.landing_days(products)
-    out = inc.latest_product_snapshot(spark, f"{scratch}/snap", products, days[-6])
+    inc.latest_product_snapshot(spark, f"{scratch}/snap", products.where(inc.landing_day() <= inc.landing_days(products)[-6]))
+    out = inc.latest_product_snapshot(spark, f"{scratch}/snap", products)
     _, want = duck_rows(sql.LATEST_PRODUCT_SNAPSHOT_SQL, sf0001)
     assert diff_rows(out.select("parent_asin", "received_at", "lines").collect(), want) is None
     assert out.columns[1:10] == [c for c in PRODUCT_FIELDS if c != "parent_asin"] + ["received_at"]

@@ -35,7 +35,7 @@ ROWS = [("a", f"u{d}", 5, d) for d in range(1, 11)] + [("a", "u3", 5, 9), ("b",
 def test_appended_store_after_catch_up_and_late_day(spark, scratch):
     for days in (range(1, 3), [*range(1, 3), *range(4, 9)], [*range(1, 3), *range(4, 11)], range(1, 11)):
         landed = _reviews(spark, [r for r in ROWS if r[3] in days])
-        out = inc.dedup_append(spark, f"{scratch}/store", landed, dt.date(2024, 1, 8)).collect()
+        out = inc.dedup_append(spark, f"{scratch}/store", landed).collect()
     assert sorted((r.parent_asin, r.user_id, r.first_landed.day) for r in out) == sorted((p, u, d) for p, u, _, d in ROWS if (u, d) != ("u3", 9))
 
 
@@ -43,12 +43,43 @@ def test_summary_after_late_day_equals_rebuild(spark, scratch):
     products = [("a", 1, 1), ("b", 2, 2), ("a", 3, 6)]
     for days in ((1, 2), (1, 2, 9, 10), (1, 2, 3, 4, 5, 6, 9, 10)):
         reviews, listed = _reviews(spark, [r for r in ROWS if r[3] in days]), _products(spark, [p for p in products if p[2] in days])
-        got = {r.parent_asin: r.total_reviews for r in inc.incremental_product_summary(spark, f"{scratch}/s", reviews, listed, dt.date(2024, 1, 9)).collect()}
+        got = {r.parent_asin: r.total_reviews for r in inc.incremental_product_summary(spark, f"{scratch}/s", reviews, listed).collect()}
         distinct = {(p, u) for p, u, _, d in ROWS if d in days}
         lines = {p: sum(q == p and d in days for q, _, d in products) for p in "ab"}
         assert got == {p: lines[p] * sum(q == p for q, _ in distinct) for p in "ab"}
 
 
+def test_every_landing_day_has_its_own_state(spark, scratch):
+    """After a catch-up of all days in one run, the summary of each day equals a rebuild from what had landed."""
+    products = [("a", 1, 1), ("b", 2, 2), ("a", 3, 6), ("a", 1, 7)]
+    inc.incremental_product_summary(spark, f"{scratch}/s", _reviews(spark, ROWS), _products(spark, products))
+    for day in (1, 2, 5, 6, 10):
+        got = {r.parent_asin: r.total_reviews for r in inc.product_summary_as_of(spark, f"{scratch}/s", dt.date(2024, 1, day)).collect()}
+        seen = {(p, u) for p, u, _, d in ROWS if d <= day}
+        listed = {(p, c) for p, c, d in products if d <= day}
+        want = {p: sum(q == p for q, _ in listed) * sum(q == p for q, _ in seen) for p in "ab"}
+        assert got == {p: n for p, n in want.items() if n}
+
+
+def test_history_and_snapshot_day_by_day(spark, scratch):
+    """Deliveries merged out of order give what one pass over all lines gives."""
+    rows = [("a", 1, 1), ("a", 2, 3), ("a", 1, 4), ("b", 5, 2), ("a", 3, 2)]
+    for days in ((1, 3), (1, 3, 4), (1, 2, 3, 4), (1, 2, 3, 4)):
+        lines = _products(spark, [r for r in rows if r[2] in days])
+        versions = inc.product_history(spark, f"{scratch}/h", lines).collect()
+        latest = inc.latest_product_snapshot(spark, f"{scratch}/l", lines).collect()
+    assert sorted((r.parent_asin, r.version_no, r.price, r.valid_from.day, r.is_current) for r in versions) == [
+        ("a", 1, 1.0, 1, False), ("a", 2, 3.0, 2, False), ("a", 3, 2.0, 3, True), ("b", 1, 5.0, 2, True)]
+    assert sorted((r.parent_asin, r.price, r.received_at.day, r.lines) for r in latest) == [("a", 1.0, 4, 4), ("b", 5.0, 2, 1)]
+
+
+def test_no_landed_lines(spark, scratch):
+    reviews, products = _reviews(spark, ROWS), _products(spark, [("a", 1, 1)])
+    for _ in range(2):
+        assert inc.incremental_product_summary(spark, f"{scratch}/e", reviews.limit(0), products.limit(0)).count() == 0
+    assert inc.incremental_product_summary(spark, f"{scratch}/e", reviews, products).first().total_reviews == 10
+
+
 def test_summary_sums_up_before_the_join(spark):
     """One product with most reviews and two listing versions, one of them repeated."""
     reviews = spark.createDataFrame(
