@@ -74,5 +74,6 @@ def stg_reviews(
     ``load_date`` defaults to today's UTC date.
     """
     order = [F.col(c).asc_nulls_first() for c in REVIEW_ORDER_COLUMNS]
-    numbered = number_within(review_product_rows, "asin", order, "review_id", partitions)
+    rows = review_product_rows.select("asin", *REVIEW_ORDER_COLUMNS)
+    numbered = number_within(rows, "asin", order, "review_id", partitions)
     return staged_rows(numbered, load_date, ("review_id",)).select(*STAGING_COLUMNS)

@@ -318,7 +318,7 @@ def watermarked_day_counts(
     # Watermarks need a zoned timestamp; landed arrival times are UTC.
     arrived = F.timestamp_millis(instant_millis("received_at", raw.schema["received_at"].dataType))
     lines = raw.withColumn("received_at", arrived).withWatermark("received_at", delay)
-    distinct = lines.dropDuplicatesWithinWatermark(REVIEW_FIELDS)
+    distinct = _same_floats(lines).dropDuplicatesWithinWatermark(REVIEW_FIELDS)
     counts = distinct.groupBy(
         F.window("received_at", "1 day").alias("arrival_day"),
         epoch_millis_to_day("timestamp").alias("review_date"),
