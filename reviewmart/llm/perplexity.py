@@ -8,9 +8,9 @@ and is seated anew), and the predictive probability is the average over the
 samples kept.
 
 Counts are gathered over all training documents. Each task samples whole
-restaurants; very busy ones are divided by the words they serve, into parts
-that share the parent. Restaurants are told apart by 32 bits of their word's
-hash.
+restaurants. The counts of very busy ones are gathered in parts, by the
+words they serve, and then seated together as one restaurant. Restaurants are
+told apart by 32 bits of their word's hash.
 
 Words are runs without ASCII white space, with A-Z lower-cased; each text
 ends with an end token, which is also the context of the first word. Unknown
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reviewmart.llm.blocks import bucket_cuts, deal, pack, unpack
 from reviewmart.llm.text import raw, word_hashes
 
-#: Customers of a restaurant, or of a part of a busy one, about.
+#: Customers whose counts are gathered in one place, about; busier restaurants are gathered in parts.
 PART_CUSTOMERS = 1_000_000
 STRENGTH = 1.0
 #: Share of the parent's new tables that serve unknown words.
@@ -37,7 +37,9 @@ UNKNOWN = 0.9
 BURN_IN, SAMPLES = 15, 15
 _SIZE = 64
 _EXACT = 4096  # log-probabilities travel as multiples of 1/4096
-_ASK = "bucket int, block int, keys binary, counts binary, more binary"
+_ASK = "bucket int, block int, keys binary, counts binary, more binary, parts binary, wholes binary"
+_PART = "whole long, bucket int, part long, counts binary, parent binary, one long, two long"
+_SEATED = "bucket int, part long, tables binary, total double, customers long, discount double"
 _ANSWER = "block int, level int, bucket int, counts binary, more binary, totals array<double>"
 
 
@@ -97,9 +99,8 @@ def sample_tables(
     return result, mean_total
 
 
-def discount_of(counts: np.ndarray) -> float:
+def discount_of(one: float, two: float) -> float:
     """Discount that fits the numbers of dishes with one and with two customers."""
-    one, two = int((counts == 1).sum()), int((counts == 2).sum())
     return min(0.95, max(0.1, one / (one + 2 * two))) if one else 0.5
 
 
@@ -127,15 +128,15 @@ class _Block:
                 self.known[part], self.served[part] = unpack(row["counts"], np.uint32), unpack(row["more"], np.uint32)
                 totals += row["totals"]
         self.tokens, self.types, customers, one, two = totals
-        discount = min(0.95, max(0.1, one / (one + 2 * two))) if one else 0.5
+        discount = discount_of(one, two)
         new = (STRENGTH + discount * self.types) / (STRENGTH + customers)
         base = np.where(self.known > 0, (1 - UNKNOWN) / max(1, self.types), UNKNOWN)
         # The parent serves each word at one table: a second one would need a draw from all words.
         self.parent = np.maximum(self.served - discount * (self.served > 0), 0) / (STRENGTH + customers) + new * base
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted distinct (restaurant, word) keys with training counts and the word's number; each token's pair."""
-        parts = self.known // PART_CUSTOMERS + 1
+    def pairs(self, part_customers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted distinct (restaurant, word) keys with training counts and a token that has each; each token's pair."""
+        parts = self.known // part_customers + 1
         part = self.keys[self.word] % parts[self.context].astype(np.uint64)
         mixed = (self.keys[self.context] + part * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0x9E3779B97F4A7C15)
         keys = (mixed & np.uint64(0xFFFFFFFF00000000)) | (self.keys[self.word] >> np.uint64(32))
@@ -143,13 +144,23 @@ class _Block:
         return keys, np.bincount(pair[self.train], minlength=len(keys)).astype(np.uint32), first, pair
 
 
-def _rows(buckets: int, number: int, keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> pa.Table:
-    """A row for each bucket, also where the block has no key of it."""
+def _rows(buckets: int, number: int, keys: np.ndarray, counts: np.ndarray, more: np.ndarray, wholes: np.ndarray | None = None) -> pa.Table:
+    """A row for each bucket, also where the block has no key of it.
+
+    ``wholes`` has the restaurant of each key that belongs to a part of one, and 0 for others.
+    """
     cuts = bucket_cuts(keys, buckets)
-    parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    runs = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    split = np.flatnonzero(wholes) if wholes is not None else np.empty(0, np.int64)
+    part = keys[split] >> np.uint64(32)
+    split = split[np.concatenate([[True], part[1:] != part[:-1]])] if len(split) else split
+    ends = np.searchsorted(split, cuts)
+    split = [split[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
     return pa.table({
         "bucket": pa.array(range(buckets), pa.int32()), "block": pa.array([number] * buckets, pa.int32()),
-        **{name: pa.array([pack(x[p]) for p in parts], pa.binary()) for name, x in (("keys", keys), ("counts", counts), ("more", more))}})
+        **{name: pa.array([pack(x[p]) for p in runs], pa.binary()) for name, x in (("keys", keys), ("counts", counts), ("more", more))},
+        "parts": pa.array([pack(keys[x] >> np.uint64(32)) for x in split], pa.binary()),
+        "wholes": pa.array([pack(wholes[x]) if len(x) else b"" for x in split], pa.binary())})
 
 
 def _ask_words(buckets: int):
@@ -187,37 +198,94 @@ def _answer_words(table: pa.Table) -> pa.Table:
     return _answers(table, 0, [pack(c[p]) for p in parts], [pack(t[p]) for p in parts], [float(x) for x in totals])
 
 
-def _ask_pairs(buckets: int):
+def _ask_pairs(buckets: int, part_customers: int):
     def ask(documents: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(documents)
         block.hear(answers, buckets)
-        keys, counts, first, _ = block.pairs()
+        keys, counts, first, _ = block.pairs(part_customers)
+        context = block.context[first]
+        wholes = np.where(block.known[context] >= part_customers, block.keys[context], np.uint64(0))
         parent = np.minimum(np.round(-np.log10(block.parent[block.word[first]]) * _EXACT), 65535).astype(np.uint16)
-        return _rows(buckets, documents["block"][0].as_py(), keys, counts, parent)
+        return _rows(buckets, documents["block"][0].as_py(), keys, counts, parent, wholes)
 
     return ask
 
 
-def _answer_pairs(table: pa.Table) -> pa.Table:
-    """Predictive probability of each word in its context, over samples of the seating."""
-    parts, which, keys, counts = _joined(table)
+def _dishes(table: pa.Table) -> tuple[list[slice], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``_joined``, and the parent's probability of each distinct key's word."""
+    runs, which, keys, counts = _joined(table)
     parent = np.empty(len(keys))
     parent[which] = 10 ** (np.concatenate([unpack(x, np.uint16) for x in table["more"].to_pylist()]) / -_EXACT)
-    _, restaurant = np.unique(keys >> np.uint64(32), return_inverse=True)
-    discount, counts = discount_of(counts), counts.astype(np.int64)
+    return runs, which, keys, counts.astype(np.int64), parent
+
+
+def _part_of(keys: np.ndarray, part: int) -> slice:
+    """Where the keys of a part lie among sorted ones."""
+    return slice(*np.searchsorted(keys >> np.uint64(32), np.array([part, part + 1], np.uint64)))
+
+
+def _gather_parts(table: pa.Table) -> pa.Table:
+    """Counts of the words of each part of a busy restaurant in this bucket."""
+    found = {}
+    for parts, wholes in zip(table["parts"].to_pylist(), table["wholes"].to_pylist(), strict=True):
+        if parts:
+            found |= zip(unpack(parts, np.uint64).tolist(), unpack(wholes, np.int64).tolist(), strict=True)
+    rows = []
+    if found:
+        _, _, keys, counts, parent = _dishes(table)
+        one, two = int((counts == 1).sum()), int((counts == 2).sum())
+        for part, whole in sorted(found.items()):
+            own = _part_of(keys, part)
+            rows.append((whole, table["bucket"][0].as_py(), part, counts[own].tobytes(), parent[own].tobytes(), one, two))
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+    names = ("whole", "bucket", "part", "counts", "parent", "one", "two")
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds, strict=True))})
+
+
+def _seat_whole(table: pa.Table) -> pa.Table:
+    """Seat a busy restaurant as a whole; the mean tables of each part's words, and of the restaurant."""
+    table = table.sort_by([("bucket", "ascending"), ("part", "ascending")])
+    each = [np.frombuffer(x, np.int64) for x in table["counts"].to_pylist()]
+    counts, parent = np.concatenate(each), np.concatenate([np.frombuffer(x) for x in table["parent"].to_pylist()])
+    discount = discount_of(sum(table["one"].to_pylist()), sum(table["two"].to_pylist()))
+    draw = np.random.default_rng(table["whole"][0].as_py() % 2**64)
+    tables, total = sample_tables(np.zeros(len(counts), np.int64), counts, parent, discount, draw)
+    n, ends = table.num_rows, np.cumsum([len(x) for x in each])[:-1]
+    return pa.table({
+        "bucket": table["bucket"], "part": table["part"], "tables": pa.array([x.tobytes() for x in np.split(tables, ends)], pa.binary()),
+        "total": pa.array([float(total[0])] * n), "customers": pa.array([int(counts.sum())] * n), "discount": pa.array([discount] * n)})
+
+
+def _answer_pairs(table: pa.Table, seated: pa.Table) -> pa.Table:
+    """Predictive probability of each word in its context, over samples of the seating."""
+    runs, which, keys, counts, parent = _dishes(table)
+    there = seated.to_pylist()
+    alone = np.ones(len(keys), bool)
+    for row in there:
+        alone[_part_of(keys, row["part"])] = False
+    discount = discount_of((counts == 1).sum(), (counts == 2).sum())
+    _, restaurant = np.unique(keys[alone] >> np.uint64(32), return_inverse=True)
     draw = np.random.default_rng(table["bucket"][0].as_py())
-    tables, total = sample_tables(restaurant, counts, parent, discount, draw)
-    customers = np.bincount(restaurant, counts)
-    chance = (counts - discount * tables + (STRENGTH + discount * total[restaurant]) * parent) / (STRENGTH + customers[restaurant])
+    tables, total = sample_tables(restaurant, counts[alone], parent[alone], discount, draw)
+    chance = np.empty(len(keys))
+    chance[alone] = predict(counts[alone], tables, parent[alone], np.bincount(restaurant, counts[alone])[restaurant], total[restaurant], discount)
+    for row in there:
+        own = _part_of(keys, row["part"])
+        chance[own] = predict(counts[own], np.frombuffer(row["tables"]), parent[own], row["customers"], row["total"], row["discount"])
     told = np.minimum(np.round(-np.log10(np.maximum(chance, 1e-15)) * _EXACT), 65535).astype(np.uint16)[which]
-    return _answers(table, 1, [b""] * len(parts), [pack(told[p]) for p in parts], [])
+    return _answers(table, 1, [b""] * len(runs), [pack(told[p]) for p in runs], [])
+
+
+def predict(counts: np.ndarray, tables: np.ndarray, parent: np.ndarray, customers: np.ndarray | int, total: np.ndarray | float, discount: float) -> np.ndarray:
+    """Probability of words from their customers and tables and those of their whole restaurant."""
+    return (counts - discount * tables + (STRENGTH + discount * total) * parent) / (STRENGTH + customers)
 
 
-def _score(buckets: int):
+def _score(buckets: int, part_customers: int):
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(documents)
         block.hear(answers, buckets)
-        keys, _, _, pair = block.pairs()
+        keys, _, _, pair = block.pairs(part_customers)
         cuts, chance = bucket_cuts(keys, buckets), np.zeros(len(keys))
         for row in answers.select(["level", "bucket", "more"]).to_pylist():
             if row["level"] == 1:
@@ -235,7 +303,7 @@ def _score(buckets: int):
     return score
 
 
-def score_documents(documents: DataFrame, train: Column) -> DataFrame:
+def score_documents(documents: DataFrame, train: Column, part_customers: int = PART_CUSTOMERS) -> DataFrame:
     """log10 probability of every text under a model of the documents where ``train`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens whose word occurs in training),
@@ -244,7 +312,8 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     texts = documents.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
     dealt, count = deal(texts, more=("train",))
     words = dealt.groupBy("block").applyInArrow(_ask_words(count), _ASK).groupBy("bucket").applyInArrow(_answer_words, _ANSWER)
-    pairs = dealt.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_ask_pairs(count), _ASK)
-    seated = pairs.groupBy("bucket").applyInArrow(_answer_pairs, _ANSWER)
+    pairs = dealt.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_ask_pairs(count, part_customers), _ASK)
+    wholes = pairs.groupBy("bucket").applyInArrow(_gather_parts, _PART).groupBy("whole").applyInArrow(_seat_whole, _SEATED)
+    seated = pairs.groupBy("bucket").cogroup(wholes.groupBy("bucket")).applyInArrow(_answer_pairs, _ANSWER)
     return dealt.groupBy("block").cogroup(words.union(seated).groupBy("block")).applyInArrow(
-        _score(count), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        _score(count, part_customers), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

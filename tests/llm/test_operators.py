@@ -176,6 +176,30 @@ def test_tables_follow_the_exact_posterior(monkeypatch):
     assert abs(tables.mean() - want) < 0.03
 
 
+def test_busy_contexts_keep_their_probabilities(spark, documents):
+    """Gathered in parts or at once, a context's probabilities are the same and sum to 1."""
+    draw = random.Random(2)
+    followers = [f"w{int(draw.paretovariate(0.8))}" for _ in range(6000)]
+    table = spark.createDataFrame([(i, "hub " + " hub ".join(followers[i : i + 20])) for i in range(0, 6000, 20)], "doc_id long, text string")
+    whole, parts = ({r.doc_id: r.score for r in perplexity.score_documents(table, F.lit(True), n).collect()} for n in (10**9, 400))
+    assert all(abs(whole[i] - parts[i]) < 0.05 * abs(whole[i]) for i in whole)  # seats are drawn anew
+
+    def chances(wholes):
+        words = np.arange(60, dtype=np.uint64)
+        part = words % np.uint64(3) if wholes else np.uint64(0)
+        keys = np.sort((np.uint64(5) + part << np.uint64(32)) | words)
+        counts = (2000 // (1 + (keys & np.uint64(63)))).astype(np.uint32)
+        parent = np.full(60, round(math.log10(60) * 4096), np.uint16)
+        asked = perplexity._rows(1, 0, keys, counts, parent, np.full(60, 77, np.uint64) if wholes else None)
+        gathered = perplexity._gather_parts(asked)
+        seated = perplexity._seat_whole(gathered) if wholes else gathered.slice(0, 0)
+        told = perplexity.unpack(perplexity._answer_pairs(asked, seated)["more"][0].as_py(), np.uint16)
+        return 10 ** (told[np.argsort(keys & np.uint64(63))] / -4096)
+
+    assert abs(chances(True).sum() - 1) < 0.002
+    assert np.allclose(chances(True), chances(False), rtol=0.2)
+
+
 def test_leaks_are_found_whole_and_edited(spark, documents, nothing):
     draw = random.Random(9)
     items = [(k, " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(30))) for k in range(4)]
