@@ -58,6 +58,16 @@ def alone_table(discount: float) -> np.ndarray:
     return alone
 
 
+def alone_share(discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """For dishes of very many customers: P(a given customer sits alone) at values of (tables - 1) / (customers - 1).
+
+    Both follow from the saddle point of the generating function of all seatings' weights.
+    """
+    alone = np.concatenate([np.logspace(-9, -1, 800), np.linspace(0.1, 0.9999, 800)[1:]])
+    z = alone ** (1 / (1 - discount))
+    return np.concatenate([[0], (1 - z**discount) * alone / (discount * (1 - z)), [1]]), np.concatenate([[0], alone, [1]])
+
+
 def sample_tables(
     restaurant: np.ndarray, customers: np.ndarray, parent: np.ndarray, discount: float, draw: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +75,9 @@ def sample_tables(
 
     ``restaurant`` numbers the restaurants from 0; ``parent`` is the parent's
     probability of the dish. A dish with one customer has one table. Customers
-    are seated in turn at first (of a dish with very many, the first ones);
-    then in every sweep one customer of each dish is seated anew.
+    are seated in turn at first, those of a dish with very many in growing
+    groups. Then in every sweep one customer of each dish is seated anew, or
+    half of them where they are very many.
     """
     tables = (customers > 0).astype(np.int64)
     size = int(restaurant.max()) + 1 if len(restaurant) else 0
@@ -80,17 +91,28 @@ def sample_tables(
         opened = draw.random(len(some)) * (new + seated - discount * t[some]) < new
         t[some] += opened
         total += np.bincount(where[some], opened, size).astype(np.int64)
+    few, many = np.flatnonzero(c <= _SIZE), np.flatnonzero(c > _SIZE)
+    seated, some = _SIZE, many
+    while len(some):
+        group = np.minimum(seated // 8, c[some] - seated)
+        new = (STRENGTH + discount * total[where[some]]) * p[some]
+        opened = draw.binomial(group, new / (new + seated - discount * t[some]))
+        t[some] += opened
+        total += np.bincount(where[some], opened, size).astype(np.int64)
+        seated += seated // 8
+        some = some[c[some] > seated]
+    shares, half = alone_share(discount), c[many] // 2
+    single = np.bincount(restaurant, customers == 1, size)
     for sweep in range(BURN_IN + SAMPLES):
-        # Beyond the table's size, seatings of equal shape stand in; few tables hold few single customers.
-        chance = np.where(c <= _SIZE, alone[np.minimum(c, _SIZE), np.minimum(t, _SIZE)],
-                          np.where(t * _SIZE >= 2 * c, alone[_SIZE, np.minimum(t * _SIZE // c, _SIZE)], discount * (t - 1) / c))
-        left = draw.random(len(c)) < chance
-        t = t - left
-        total -= np.bincount(where, left, size).astype(np.int64)
-        new = (STRENGTH + discount * total[where]) * p
-        opened = draw.random(len(c)) * (new + c - 1 - discount * t) < new
-        t = t + opened
-        total += np.bincount(where, opened, size).astype(np.int64)
+        # Given this gamma variable in place of the number of tables, the dishes of a restaurant are independent.
+        new = discount * draw.gamma(STRENGTH / discount + total)[where] * p
+        t[few] -= draw.random(len(few)) < alone[c[few], t[few]]
+        t[few] += draw.random(len(few)) * (new[few] + c[few] - 1 - discount * t[few]) < new[few]
+        others, now = t[many] - 1, c[many]
+        leave = half * np.interp(others / (now - 1), *shares) / np.maximum(others, 1)
+        opened = draw.binomial(half, new[many] / (new[many] + now - 1 - discount * t[many]))
+        t[many] = np.minimum(now, t[many] + opened - draw.binomial(others, np.minimum(leave, 1)))
+        total = (np.bincount(where, t, size) + single).astype(np.int64)
         if sweep >= BURN_IN:
             mean += t / SAMPLES
             mean_total += total / SAMPLES

@@ -176,6 +176,26 @@ def test_tables_follow_the_exact_posterior(monkeypatch):
     assert abs(tables.mean() - want) < 0.03
 
 
+def test_tables_of_frequent_words_follow_the_exact_posterior(monkeypatch):
+    """One restaurant with one dish of 2,000 customers, and the growth of tables with customers."""
+    monkeypatch.setattr(perplexity, "BURN_IN", 150)
+    c, discount, chance = 2000, 0.5, 0.6
+    t = np.arange(c + 1)
+    ways = np.where(t == 1, 0.0, -np.inf)
+    with np.errstate(divide="ignore"):
+        for k in range(2, c + 1):
+            ways = np.logaddexp(np.concatenate([[-np.inf], ways[:-1]]), np.log(np.maximum(k - 1 - discount * t, 0)) + ways)
+    ways[1:] += np.cumsum(np.log((perplexity.STRENGTH + discount * t[:-1]) * chance))
+    weight = np.exp(ways - ways.max())
+    want, n = (weight * t).sum() / weight.sum(), 4000
+    tables, _ = perplexity.sample_tables(np.arange(n), np.full(n, c), np.full(n, chance), discount, np.random.default_rng(3))
+    assert abs(tables.mean() / want - 1) < 0.05
+    # With very many customers, all tables but one are Poisson distributed around (parent's weight) / discount.
+    counts, parent = np.array([100_000] + [1] * 20_000), np.array([0.02] + [1e-9] * 20_000)
+    tables, total = perplexity.sample_tables(np.zeros(20_001, int), counts, parent, 0.7, np.random.default_rng(3))
+    assert abs(tables[0] / (1 + (perplexity.STRENGTH + 0.7 * total[0]) * 0.02 / 0.7) - 1) < 0.08
+
+
 def test_busy_contexts_keep_their_probabilities(spark, documents):
     """Gathered in parts or at once, a context's probabilities are the same and sum to 1."""
     draw = random.Random(2)
