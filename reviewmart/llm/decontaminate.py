@@ -1,8 +1,9 @@
 """Benchmark items that leaked into training documents.
 
-Word n-grams of the benchmark that are rare in the corpus, measured against
-the other n-grams of their item, are the seeds. A document that holds a seed
-is aligned with the item around it (Smith-Waterman over words), which finds
+Word n-grams of the benchmark are the seeds. A document that holds one that is
+rare in the corpus, measured against the other n-grams of its item, or as many
+common ones as an edited copy must hold, is aligned with the item around them
+(Smith-Waterman over words), which finds
 exact, edited and paraphrased copies and gives each a score from 0 to 1: the
 share of the best possible alignment.
 
@@ -47,6 +48,7 @@ class Seeds:
             at.append(np.arange(len(own)))
         table = np.concatenate([np.empty((3, 0), np.int64), *(np.stack(x) for x in zip(keys, owner, at, strict=True))], axis=1)
         self.keys, self.owner, self.at = table[:, np.argsort(table[0], kind="stable")]
+        self.rare = np.ones(len(self.keys), bool)
         self.grams = np.unique(self.keys)
 
     def _keys(self, words: np.ndarray) -> np.ndarray:
@@ -61,14 +63,16 @@ class Seeds:
             known &= part > 0
         return np.where(known, keys, 0)
 
-    def keep_rare(self, documents: np.ndarray) -> None:
-        """Keep an item's n-grams in up to four times as many documents as its rarest quarter."""
+    def weigh(self, documents: np.ndarray) -> None:
+        """Rare are an item's n-grams in up to four times as many documents as the rarest quarter of those found at all."""
         df = documents[np.searchsorted(self.grams, self.keys)]
+        there = df > 0
+        self.keys, self.owner, self.at, df = self.keys[there], self.owner[there], self.at[there], df[there]
+        order = np.lexsort((df, self.owner))
+        items, first, count = np.unique(self.owner[order], return_index=True, return_counts=True)
         limit = np.zeros(len(self.items))
-        for i in np.unique(self.owner):
-            limit[i] = 4 * max(1.0, np.quantile(df[self.owner == i], 0.25))
-        keep = df <= limit[self.owner]
-        self.keys, self.owner, self.at = self.keys[keep], self.owner[keep], self.at[keep]
+        limit[items] = 4 * df[order][first + (count - 1) // 4]
+        self.rare = df <= limit[self.owner]
         self.grams = np.unique(self.keys)
 
     def search(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,11 +97,15 @@ class Seeds:
         item, doc = self.owner[entry], np.searchsorted(ends, place, side="right")
         starts = place - self.at[entry]  # where the item would start without any edit
         order = np.lexsort((starts, item, doc))
-        item, doc, starts = item[order], doc[order], starts[order]
+        item, doc, starts, rare = item[order], doc[order], starts[order], self.rare[entry][order]
         size = np.array([len(x) for x in self.items])
         first = np.concatenate([[True], (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (np.diff(starts) > size[item[1:]])])
         begin = np.flatnonzero(first)
         stop = np.concatenate([begin[1:], [len(starts)]]) - 1
+        # A word changed or left out costs a match and a penalty, and breaks SEED_WORDS n-grams at most.
+        edits = np.floor(size * MATCH * (1 - least) / (MATCH - max(MISMATCH, GAP)) + 1e-9)
+        enough = np.logical_or.reduceat(rare, begin) | (stop - begin + 1 >= (size - SEED_WORDS + 1 - SEED_WORDS * edits)[item[begin]])
+        begin, stop = begin[enough], stop[enough]
         item, doc, a, b = item[begin], doc[begin], starts[begin], starts[stop]
         floor = np.concatenate([[0], ends[:-1]])[doc]
         a = np.maximum(a - size[item] // 2, floor)
@@ -167,7 +175,7 @@ def leaks_column(documents: DataFrame, benchmark: DataFrame, text: str = "text",
         documents_with = np.zeros(len(seeds.grams), np.int64)
         for gram, n in counted.collect():  # a row for each n-gram of the block at most
             documents_with[gram] = n
-        seeds.keep_rare(documents_with)
+        seeds.weigh(documents_with)
         found.append(_search(documents, seeds, least)(F.col(text)))
     return F.concat(*found) if found else F.array().cast(LEAKS)
 

@@ -233,6 +233,17 @@ def test_leaks_are_found_whole_and_edited(spark, documents, nothing):
     assert decontaminate.leaks(documents, benchmark.where("false")).count() == decontaminate.leaks(nothing, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("copies", [10, 1000])
+@pytest.mark.parametrize("whole", [0, 1])
+def test_repeated_edited_leaks_are_found(spark, documents, copies, whole):
+    """An edited copy in many documents, also where a single whole copy makes its n-grams look common."""
+    words = [f"word{i}" for i in range(38)]
+    edited = " ".join(w if i % 7 != 3 else "changed" for i, w in enumerate(words))
+    table = spark.createDataFrame([(i, edited) for i in range(copies)] + [(-1, " ".join(words))] * whole, "doc_id long, text string")
+    found = decontaminate.leaks(table, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"))
+    assert found.select("doc_id").distinct().count() == copies + whole
+
+
 def test_segments_match_the_definition():
     draw = random.Random(4)
     for _ in range(200):
