@@ -1,16 +1,33 @@
 """Corpus reports over a folder of tables: ``(spark, tables_dir) -> DataFrame``.
 
 The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, toxic,
-...), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as
-Parquet. Every job reads its whole table.
+...), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding) as Parquet. Every job reads its whole table.
 """
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.llm import bpe, decontaminate, exact, perplexity, repeats, secret_scan, shards, simhash, toxicity, warc
+from reviewmart.llm import (
+    bpe,
+    decontaminate,
+    exact,
+    packing,
+    perplexity,
+    repeats,
+    secret_scan,
+    shards,
+    simhash,
+    toxicity,
+    warc,
+    whitening,
+)
 from reviewmart.session import checkpoint_root, new_run_dir, ship_package
 from reviewmart.sources.tables import read_table
 
@@ -102,3 +119,27 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, ("assign", "access", "hex")),
                         F.sha2(told(F.filter("found", lambda s: s["kind"] != "other")), 256).alias("base_sha256"), told(F.col("found")).alias("spans"))
+
+
+def whitening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, each with unit variance."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, "embedding")
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    placed = whitening.whiten(vectors, "embedding", model).select(
+        "vec_id", "deviation", F.posexplode(F.arrays_zip(F.col("whitened"), explained.alias("explained"))).alias("place", "found"))
+    return placed.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "found.whitened", "found.explained", F.lit(model.identity_error).alias("identity_error"))
+
+
+def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's token ids in sequences of 1024 tokens."""
+
+    @F.arrow_udf("long")
+    def crc32(ids: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4").tobytes()) for row in ids], pa.int64())
+
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack(_table(spark, tables_dir, "documents"), tokenizer, end_token=2, size=1024)
+    return packed.select("doc_id", "piece", "start", "length", crc32(F.col("ids")).alias("ids_crc32"), "sequence_id", "offset")
