@@ -24,8 +24,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from reviewmart.llm.bpe import SPLIT_PATTERN
 from reviewmart.llm.text import slices
 from reviewmart.session import new_run_dir
 
@@ -35,6 +37,10 @@ _STEPS = 300
 _SHARES = (1.0, 0.75, 0.5, 0.25)
 #: Characters of text that are encoded at once.
 _CHARS = 1_000_000
+#: Texts of so many characters are very long.
+_LONG_TEXT = 500_000
+#: Rows of the table of piece counts by part and length up to which it is sent to all tasks.
+_BROADCAST_ROWS = 2_000_000
 
 
 def filling_patterns(size: int) -> np.ndarray:
@@ -171,12 +177,34 @@ def best_fit(counts: np.ndarray) -> list[tuple[int, dict[int, int]]]:
     return [group for groups in open_ for group in groups]
 
 
+class _Encoder:
+    """Ids of texts by a byte-level BPE tokenizer file; names of special tokens are ordinary text.
+
+    Most texts are encoded by a faster library with the same vocabulary and
+    split pattern. It can't split a million white-space characters in a row, so
+    very long texts go through the tokenizer itself.
+    """
+
+    def __init__(self, content: str):
+        self.whole = Tokenizer.from_str(content)
+        self.whole.encode_special_tokens = True
+        # Such files write a byte as its character where that is visible, others as those from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = [b for b in range(256) if b not in visible]
+        byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(other)}
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in self.whole.get_vocab(with_added_tokens=False).items() if set(token) <= byte.keys()}
+        special = {token.content.encode() for token in self.whole.get_added_tokens_decoder().values()}
+        self.fast = Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for t, i in ranks.items() if t not in special}, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if len(text) < _LONG_TEXT:
+            return self.fast.encode_ordinary(text)
+        return self.whole.encode(text, add_special_tokens=False).ids
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(content: str) -> Tokenizer:
-    """A tokenizer that reads the names of special tokens in a text as ordinary text."""
-    found = Tokenizer.from_str(content)
-    found.encode_special_tokens = True
-    return found
+def _encoder(content: str) -> _Encoder:
+    return _Encoder(content)
 
 
 def _pieces(documents: DataFrame, tokenizer_path: str, end_token: int, size: int) -> DataFrame:
@@ -185,13 +213,12 @@ def _pieces(documents: DataFrame, tokenizer_path: str, end_token: int, size: int
         shared = documents.sparkSession.sparkContext.broadcast(file.read())  # bounded by the tokenizer's file
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = _tokenizer(shared.value), TaskContext.get().partitionId()
+        encoder, part = _encoder(shared.value), TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
         for batch in batches:
             row = 0
             for texts in slices(batch["text"], _CHARS):
-                # One text after the other, as a worker has one core.
-                ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_token] for text in texts.to_pylist()]
+                ids = [[*encoder.encode(text or ""), end_token] for text in texts.to_pylist()]
                 total = np.array([len(found) for found in ids])
                 pieces = -(-total // size)
                 owner = np.repeat(np.arange(len(ids)), pieces)
@@ -230,7 +257,10 @@ def pack(documents: DataFrame, tokenizer_path: str, end_token: int, size: int =
         counts[row["length"]] = row["n"]
     plan = spark.sparkContext.broadcast(plan_sequences(counts))  # bounded by the number of lengths
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    numbered = pieces.join(parts.select("part", "length", before.alias("before")), ["part", "length"])
+    offsets = parts.select("part", "length", before.alias("before"))
+    if parts.count() <= _BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    numbered = pieces.join(offsets, ["part", "length"])
 
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
     def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:

@@ -109,7 +109,7 @@ def test_whitening_of_vectors_without_variance_or_bound(spark, rows):
 def test_packing_round_trip(spark):
     draw = random.Random(8)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", "<|endoftext|> is ordinary text", "word " * 3000, "ü" * 700, *(" ".join(draw.choices("river stone light house".split(), k=draw.randint(1, 90))) for _ in range(400))]
+    texts = [None, "", "<|endoftext|> is ordinary text", "word " * 3000, "ü" * 700, " " * 600_000 + "x", *(" ".join(draw.choices("river stone light house".split(), k=draw.randint(1, 90))) for _ in range(400))]
     texts += [texts[9]] * 150
     documents = spark.createDataFrame([(i % 540, t, 1, 2, "r", 3) for i, t in enumerate(texts)], TEXTS).repartition(5)
     packed = packing.pack(documents, path, end_token=2, size=64)
