@@ -736,3 +736,9 @@ FROM cats LEFT JOIN rl ON cats.category = rl.category
 LEFT JOIN rs ON cats.category = rs.category
 LEFT JOIN ps ON cats.category = ps.category
 """
+
+STREAMING_FEED_LOAD_SQL = f"""
+SELECT DISTINCT category, rating, title, text, asin, parent_asin, user_id, "timestamp", verified_purchase, helpful_vote
+FROM ({SCAN_REVIEWS_JSONL_SQL})
+WHERE line_id NOT IN (SELECT line_id FROM ({QUARANTINE_BAD_LINES_SQL}))
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.session import new_run_dir
 from reviewmart.sources.tables import product_feed, table_path
+from reviewmart.streaming import feed_load
 from reviewmart.streaming import reviews as stream
 
 
@@ -32,3 +33,10 @@ def streaming_watermarked_day_counts_job(spark: SparkSession, tables_dir: str) -
     return stream.watermarked_day_counts(
         spark, table_path(tables_dir, "review_feed"), new_run_dir(spark, "stream-watermark")
     )
+
+
+def streaming_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw feed lines as a stream; returns the stored reviews."""
+    root = new_run_dir(spark, "feed-load")
+    feed_load.load_feed_lines(spark, table_path(tables_dir, "feed_lines"), root)
+    return feed_load.stored_reviews(spark, root)

@@ -49,9 +49,14 @@ LANDED_REVIEW_SCHEMA = T.StructType(
 
 
 def read_review_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed review lines as a stream: Parquet files below the folder
-    ``path``, or a single Parquet file."""
-    reader = spark.readStream.schema(LANDED_REVIEW_SCHEMA)
+    """Landed review lines as a stream."""
+    return read_parquet_stream(spark, path, LANDED_REVIEW_SCHEMA, files_per_batch)
+
+
+def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Landed rows as a stream: Parquet files below the folder ``path``, or a
+    single Parquet file."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = path.rstrip("/")
@@ -76,7 +81,7 @@ def _same_floats(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _use_state_store(spark: SparkSession) -> None:
+def use_state_store(spark: SparkSession) -> None:
     for k, v in STATE_STORE_CONF.items():
         spark.conf.set(k, v)
 
@@ -156,7 +161,7 @@ def daily_review_counts(
     store; the per-day counts are a streaming aggregation in update mode,
     merged into the output table batch by batch.
     """
-    _use_state_store(spark)
+    use_state_store(spark)
     lines = read_review_stream(spark, source, files_per_batch)
     distinct = _same_floats(lines.select(*REVIEW_FIELDS)).dropDuplicates(REVIEW_FIELDS)
     counts = distinct.groupBy(epoch_millis_to_day("timestamp").alias("review_date")).agg(
@@ -181,7 +186,7 @@ def product_summary_stream(
     once on the static side, so the stream-static join yields the distinct
     review-product pairs without deduplicating the wide rows.
     """
-    _use_state_store(spark)
+    use_state_store(spark)
     lines = read_review_stream(spark, source, files_per_batch)
     reviews = _same_floats(clean.rename_reviews(lines)).dropDuplicates()
     listed = clean.clean_products(products).distinct()
@@ -216,7 +221,7 @@ def dedup_reviews_stream(
     the same batch time and state, and overwrites its partition, so no row
     is emitted twice and no batch reads earlier output.
     """
-    _use_state_store(spark)
+    use_state_store(spark)
     # current_timestamp() is fixed per micro-batch (and recorded with it, so a
     # replay sees the same value).
     lines = _same_floats(read_review_stream(spark, source, files_per_batch)).withColumn(
@@ -258,7 +263,7 @@ def hourly_arrivals(
       with the first and last batch that saw it; a batch adds, per hour, the
       reviews whose first and last batch are this one.
     """
-    _use_state_store(spark)
+    use_state_store(spark)
     lines = read_review_stream(spark, source, files_per_batch)
     hour = hour_start("received_at", lines.schema["received_at"].dataType).alias("window_start")
     key = ["category", "window_start"]
@@ -313,7 +318,7 @@ def watermarked_day_counts(
     delay allows, and lets Spark evict deduplication state older than it;
     repeats within the delay count once. Counts are per UTC day of writing.
     """
-    _use_state_store(spark)
+    use_state_store(spark)
     raw = read_review_stream(spark, source, files_per_batch)
     # Watermarks need a zoned timestamp; landed arrival times are UTC.
     arrived = F.timestamp_millis(instant_millis("received_at", raw.schema["received_at"].dataType))
