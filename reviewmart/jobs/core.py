@@ -53,7 +53,8 @@ def product_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviews_over_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily review volume in date order."""
-    return marts.reviews_over_time(staged(spark, tables_dir))
+    counts = marts.reviews_over_time_of_feeds(cleaned_reviews(spark, tables_dir), cleaned_products(spark, tables_dir))
+    return counts.orderBy(F.col("review_date").asc_nulls_first())
 
 
 def product_summary_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,13 @@ def reviews_over_time(staged: DataFrame) -> DataFrame:
     return daily_counts(staged).orderBy(F.col("review_date").asc_nulls_first())
 
 
+def reviews_over_time_of_feeds(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """``daily_counts`` of distinct reviews joined to the distinct listing lines."""
+    known = reviews.where(F.col("parent_asin").isNotNull())
+    per_product = known.groupBy("parent_asin", epoch_millis_to_day("timestamp").alias("review_date")).agg(F.count(F.lit(1)).alias("review_count"))
+    return per_listing(per_product, products, ("review_count",)).groupBy("review_date").agg(F.sum("review_count").alias("review_count"))
+
+
 def reviews_over_time_by_category(staged: DataFrame) -> DataFrame:
     return daily_counts(staged, ("category",))
 
