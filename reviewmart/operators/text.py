@@ -9,7 +9,7 @@ combining, so a very frequent word costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.columns import rating_sentiment, split_words
@@ -24,10 +24,15 @@ def tokenize_whitespace(lines: DataFrame, id_col: str = "line_id", text_col: str
     return exploded.select(id_col, (F.col("pos") + 1).cast("long").alias("position"), "token")
 
 
+def lower_case(text_col: str) -> Column:
+    """The text in lower case, each character by itself."""
+    # These two have a full lower case that depends on context or is two characters long.
+    return F.lower(F.translate(F.col(text_col), "İΣ", "iσ"))
+
+
 def words(df: DataFrame, text_col: str, lower: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word of ``text_col`` (optionally lower-cased)."""
-    # These two have a full lower case that depends on context or is two characters long.
-    text = F.lower(F.translate(F.col(text_col), "İΣ", "iσ")) if lower else F.col(text_col)
+    text = lower_case(text_col) if lower else F.col(text_col)
     return df.select(*keep, F.explode(split_words(text)).alias("word"))
 
 

@@ -35,6 +35,11 @@ def product_feed(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] =
     return read_table(spark, tables_dir, "product_feed").select(*PRODUCT_FIELDS, *extra)
 
 
+def panel_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews by members of a tester panel, over the nine declared fields."""
+    return read_table(spark, tables_dir, "panel_reviews").select(*REVIEW_FIELDS)
+
+
 def feed_lines(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
     """Raw feed lines; ``feed`` selects ``review`` or ``meta`` lines."""
     df = read_table(spark, tables_dir, "feed_lines")
