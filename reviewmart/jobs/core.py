@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.operators import clean, marts, quality
+from reviewmart.operators.changes import changes
 from reviewmart.operators.staging import staged_rows, stg_reviews
 from reviewmart.schemas import PRODUCT_FIELDS, REVIEW_FIELDS, REVIEW_ORDER_COLUMNS
 from reviewmart.sources.tables import product_feed, review_feed
@@ -184,3 +185,17 @@ def category_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.category_overview(
         review_feed(spark, tables_dir, ("category",)), product_feed(spark, tables_dir, ("category",))
     )
+
+
+def product_summary_changes_job(
+    spark: SparkSession, tables_dir: str, before: dt.date = dt.date(2025, 2, 28), after: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """What changed in the product summary between the loads of two landing dates."""
+
+    def summary(day: dt.date) -> DataFrame:
+        landed = F.col("received_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+        reviews = review_feed(spark, tables_dir, ("received_at",)).where(landed).drop("received_at")
+        products = product_feed(spark, tables_dir, ("received_at",)).where(landed).drop("received_at")
+        return marts.product_summary_of_feeds(clean.clean_reviews(reviews), clean.clean_products(products))
+
+    return changes(summary(before), summary(after), "parent_asin", {"total_reviews": "reviews_before"})

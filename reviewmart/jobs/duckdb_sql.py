@@ -742,3 +742,49 @@ SELECT DISTINCT category, rating, title, text, asin, parent_asin, user_id, "time
 FROM ({SCAN_REVIEWS_JSONL_SQL})
 WHERE line_id NOT IN (SELECT line_id FROM ({QUARANTINE_BAD_LINES_SQL}))
 """
+
+REVIEWER_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp("timestamp" * 1000))::DATE AS month
+           FROM review_feed WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort_month FROM m),
+s AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, cohort_size,
+       count(*) AS reviewers, count(*) / cohort_size AS retention
+FROM c JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+
+PRODUCT_REVIEW_KEYWORDS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS id, parent_asin, text
+           FROM (SELECT DISTINCT {_REVIEW_NINE} FROM review_feed WHERE parent_asin IS NOT NULL AND text IS NOT NULL)),
+w AS (SELECT DISTINCT id, parent_asin, word
+      FROM (SELECT id, parent_asin, unnest(regexp_split_to_array(lower(text), '{WHITESPACE_RUN_RE2}')) AS word FROM r) WHERE word <> ''),
+c AS (SELECT parent_asin, word, count(*) AS reviews FROM w GROUP BY ALL),
+d AS (SELECT word, count(*) AS products FROM c GROUP BY word),
+s AS (SELECT parent_asin, word, reviews, products, reviews * ln((SELECT count(DISTINCT parent_asin) FROM c) / products) AS score FROM c JOIN d USING (word)),
+l AS (SELECT *, nth_value(score, 10) OVER (PARTITION BY parent_asin ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS tenth
+      FROM s WHERE score > 0)
+SELECT parent_asin, word, reviews, products, score FROM l WHERE tenth IS NULL OR score >= tenth * (1 - 1e-9)
+"""
+
+
+def _summary_at(day: str) -> str:
+    landed = "(SELECT * FROM {} WHERE received_at < DATE '" + day + "' + 1)"
+    return PRODUCT_SUMMARY_SQL.replace("FROM review_feed", "FROM " + landed.format("review_feed")).replace("FROM product_feed", "FROM " + landed.format("product_feed"))
+
+
+PRODUCT_SUMMARY_CHANGES_SQL = f"""
+WITH b AS ({_summary_at("2025-02-28")}), a AS ({_summary_at("2025-12-31")})
+SELECT a.parent_asin, CASE WHEN b.parent_asin IS NULL THEN 'added' ELSE 'changed' END AS change, b.total_reviews AS reviews_before,
+       a.total_reviews, a.average_rating, a.total_helpful_votes, a.count_verified_purchases, a.positive_reviews, a.negative_reviews
+FROM a LEFT JOIN b ON a.parent_asin = b.parent_asin
+WHERE b.parent_asin IS NULL OR a.total_reviews <> b.total_reviews OR a.total_helpful_votes IS DISTINCT FROM b.total_helpful_votes
+   OR a.count_verified_purchases <> b.count_verified_purchases OR a.positive_reviews <> b.positive_reviews OR a.negative_reviews <> b.negative_reviews
+   OR (a.average_rating IS NULL) <> (b.average_rating IS NULL) OR isnan(a.average_rating) <> isnan(b.average_rating)
+   OR (NOT isnan(a.average_rating) AND abs(a.average_rating - b.average_rating) > 1e-9 * greatest(abs(a.average_rating), abs(b.average_rating)))
+"""
+
+SCAN_EXTERNAL_TABLE_SQL = "SELECT word, word_count, corpus, corpus_date FROM word_tallies"
+
+PUBLISH_TO_EXTERNAL_STORE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS rows_sent, count(*) AS rows_stored, 0 AS missing_rows, 0 AS extra_rows FROM ({statement})"
+    for name, statement in (("review_product", PUBLISH_REVIEW_PRODUCT_SQL), ("product_summary", PRODUCT_SUMMARY_SQL), ("reviews_over_time", REVIEWS_OVER_TIME_SQL)))

@@ -27,3 +27,7 @@ def review_text_word_count_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def word_count_by_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count_by_sentiment(review_feed(spark, tables_dir).distinct())
+
+
+def product_review_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.product_keywords(review_feed(spark, tables_dir).distinct())

@@ -187,3 +187,19 @@ def landing_day_report(lines: DataFrame) -> DataFrame:
         (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_lines"),
         F.sum("late").cast("long").alias("late_lines"),
     )
+
+
+def cohort_retention(reviews: DataFrame) -> DataFrame:
+    """Reviewers by the month of their first review, and how many of them write again in each later month.
+
+    A reviewer is reduced to the months with a review of theirs, so repeated
+    lines change nothing and very active reviewers are small.
+    """
+    month = F.trunc(epoch_millis_to_day("timestamp"), "month")
+    rows = reviews.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    months = rows.groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", later.alias("months_later")).agg(F.count("*").alias("reviewers"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("reviewers"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_later", size.alias("cohort_size"), "reviewers", (F.col("reviewers") / size).alias("retention"))

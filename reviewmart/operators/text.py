@@ -9,7 +9,7 @@ combining, so a very frequent word costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmart.functions.columns import rating_sentiment, split_words
@@ -65,3 +65,21 @@ def word_count_by_sentiment(reviews: DataFrame, text_col: str = "text", rating_c
         .groupBy("sentiment", "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def product_keywords(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Per product, the ``k`` words that set its reviews apart from those of other products.
+
+    A word's score is the number of the product's reviews that hold it times
+    the natural logarithm of all products over those with a review that holds
+    it. Words with the same score as the last one are returned too.
+    """
+    rows = reviews.where(F.col("parent_asin").isNotNull()).select("parent_asin", F.array_distinct(split_words(lower_case("text"))).alias("words"))
+    total = rows.where(F.size("words") > 0).agg(F.count_distinct("parent_asin")).first()[0]
+    counts = rows.select("parent_asin", F.explode("words").alias("word")).groupBy("parent_asin", "word").agg(F.count("*").alias("reviews"))
+    products = counts.groupBy("word").agg(F.count("*").alias("products")).where(F.col("products") < total)
+    scored = counts.join(products, "word").withColumn("score", F.col("reviews") * F.ln(F.lit(total) / F.col("products")))
+    # Spark keeps k rows of a product in each task before it brings them together.
+    place = F.row_number().over(Window.partitionBy("parent_asin").orderBy(F.desc("score"), "word"))
+    last = scored.withColumn("place", place).where(F.col("place") <= k).groupBy("parent_asin").agg(F.min("score").alias("last"))
+    return scored.join(last, "parent_asin").where(F.col("score") >= F.col("last") * (1 - 1e-9)).select("parent_asin", "word", "reviews", "products", "score")
