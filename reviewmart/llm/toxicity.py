@@ -147,7 +147,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
     counts = sample.mapInArrow(count, "word string, clean long, toxic long").groupBy("word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     # Of the words only those that occur in several toxic documents can be significant.
-    rows = counts.where("word is null or word = '' or toxic >= 3 and toxic > clean").collect()
+    rows = counts.where("word is null or word = '' or toxic >= 3").collect()
     totals = {r["word"]: (r["clean"], r["toxic"]) for r in rows if not r["word"]}
     clean, toxic = totals.get(None, (0, 0))
     if not clean or not toxic:
