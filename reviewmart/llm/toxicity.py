@@ -158,8 +158,9 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
         if r["word"]:
             prior = strength * (r["clean"] + r["toxic"]) / (clean + toxic)
             a, b = r["toxic"] + prior, r["clean"] + prior
-            odds = math.log(a / max(toxic + strength - a, 0.5)) - math.log(b / max(clean + strength - b, 0.5))
-            if odds / math.sqrt(1 / a + 1 / b) >= significance:
+            others, clean_others = max(toxic + strength - a, 0.5), max(clean + strength - b, 0.5)
+            odds = math.log(a / others) - math.log(b / clean_others)
+            if odds / math.sqrt(1 / a + 1 / others + 1 / b + 1 / clean_others) >= significance:
                 weights[r["word"]] = odds
     weights = _leading(sample, weights)
     words = max(1, totals[""][0])
