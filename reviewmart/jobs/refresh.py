@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewmart.jobs import core
 from reviewmart.plans import refresh
 from reviewmart.session import new_run_dir
-from reviewmart.sources.sinks import save_table_overwrite
+from reviewmart.sources.sinks import publish_view, save_table_overwrite
 from reviewmart.sources.tables import feed_lines, product_feed, review_feed, text_lines, word_tallies
 
 
@@ -33,6 +33,12 @@ def reviews_over_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.orderBy(F.col("review_date").asc_nulls_first())
 
 
+def stg_reviews_job(spark: SparkSession, tables_dir: str, load_date=None) -> DataFrame:
+    """Store the numbered staging rows and return the view that is published over them."""
+    staging = new_database(spark, new_run_dir(spark, "staging"))
+    return publish_view(core.stg_reviews_job(spark, tables_dir, load_date), f"`{staging}`.`stg_reviews`")
+
+
 def _stored(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
     table = f"`{new_database(spark, new_run_dir(spark, name))}`.`{name}`"
     save_table_overwrite(mart, table)

@@ -115,7 +115,7 @@ def full_refresh(
     * ``root/clean/reviews`` and ``root/clean/products``: cleaned datasets,
       one Parquet partition folder per category, written in one pass each;
     * ``<tag>_review_product``: the distinct wide table of each category;
-    * ``<tag>_stg_reviews``: the staging view over it;
+    * ``<tag>_stg_reviews``: the staging view, over the table ``<tag>_stg_reviews_rows``;
     * ``<tag>_product_summary`` and ``<tag>_reviews_over_time``: the marts.
 
     Returns the check report, one row per category and check. Errors
@@ -150,7 +150,7 @@ def full_refresh(
         place = f"{root}/warehouse/{tags[category]}"
         save_table_overwrite(clean.review_product(reviews, products), wide_name, path=f"{place}_review_product")
         wide = spark.table(wide_name)
-        publish_view(spark, stg_reviews(wide, load_date), f"{tags[category]}_stg_reviews")
+        publish_view(stg_reviews(wide, load_date), f"{tag}_stg_reviews`", f"{place}_stg_reviews")
         rows = staged_rows(wide, load_date)
         summary_name = f"{tag}_product_summary`"
         save_table_overwrite(marts.product_summary(rows), summary_name, path=f"{place}_product_summary")

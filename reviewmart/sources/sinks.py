@@ -29,15 +29,22 @@ def write_parquet_overwrite(df: DataFrame, path: str, partitions: int | None = N
     writer.parquet(path)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where a table lies that is not given a path: below the folder of its database."""
+    database, _, table = name.replace("`", "").rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{folder.rstrip('/')}/{table.lower()}"
+
+
 def save_table_overwrite(df: DataFrame, name: str, fmt: str = "parquet",
                          partitions: int | None = None, path: str | None = None) -> None:
     """Replace a catalog table with ``df``.
 
-    With ``path`` the table lies there, and its files are replaced also where
-    the catalog of a new session doesn't know the table yet.
+    The table lies at ``path``, or below its database's folder. Its files are
+    replaced also where the catalog of a new session doesn't know the table yet.
     """
     writer = repartition_output(df, partitions).write.format(fmt).mode("overwrite")
-    (writer.option("path", path) if path else writer).saveAsTable(name)
+    writer.option("path", path or table_location(df.sparkSession, name)).saveAsTable(name)
 
 
 def save_table_create(df: DataFrame, name: str, fmt: str = "parquet") -> None:
@@ -55,10 +62,16 @@ def write_word_counts_text(counts: DataFrame, path: str, word: str = "word",
     counts.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a view, evaluated again on every read."""
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+def publish_view(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Store ``df`` as the table ``<name>_rows`` and publish a catalog view ``name`` over it.
+
+    The view lasts as long as the catalog does and shows the newest rows stored.
+    """
+    plain = name.replace("`", "")
+    rows = ".".join(f"`{part}`" for part in f"{plain}_rows".split("."))
+    save_table_overwrite(df, rows, path=path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {rows}")
+    return df.sparkSession.table(name)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -108,7 +108,7 @@ def test_full_refresh_twice_gives_same_tables(spark, golden_root):
     assert ("Demo", "not_null", "average_rating", 1, False) in first
     assert len(first) == 4
     assert spark.table("golden_db.demo_reviews_over_time").agg(F.sum("review_count")).collect()[0][0] == 7
-    assert spark.table("demo_stg_reviews").count() == 7
+    assert spark.table("golden_db.demo_stg_reviews").count() == 7
 
 
 def test_clean_to_parquet_replaces_output(spark, golden_root, scratch):
@@ -167,3 +167,20 @@ def test_command_line_clean_publish_and_word_count(spark, golden_root):
         f.write("a b\nb\n")
     assert main(["word-count", text_path, f"{golden_root}/wc"]) == 0
     assert sorted(r.value for r in spark.read.text(f"{golden_root}/wc").collect()) == ["a\t1", "b\t2"]
+
+
+def test_publishing_again_where_the_catalog_lost_the_table(spark, golden_root, scratch):
+    from reviewmart.sources.sinks import publish_view, save_table_overwrite
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS again_db LOCATION '{scratch}/again'")
+    for rows in ([("a", 1), ("b", 2)], [("c", 3)]):
+        frame = spark.createDataFrame(rows, "k string, n bigint")
+        save_table_overwrite(frame, "again_db.wide")
+        view = publish_view(frame, "`again_db`.`staged`")
+        assert sorted(map(tuple, spark.table("again_db.wide").collect())) == sorted(map(tuple, view.collect())) == rows
+        # A new session with a catalog of its own knows neither, but their files are still there.
+        spark.sql("DROP TABLE again_db.wide")
+        spark.sql("DROP TABLE again_db.staged_rows")
+    # The view shows what is stored under it now.
+    save_table_overwrite(spark.createDataFrame([("d", 4)], "k string, n bigint"), "again_db.staged_rows")
+    assert spark.sql("SELECT n FROM again_db.staged").collect() == [(4,)]
