@@ -788,3 +788,12 @@ SCAN_EXTERNAL_TABLE_SQL = "SELECT word, word_count, corpus, corpus_date FROM wor
 PUBLISH_TO_EXTERNAL_STORE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS dataset, count(*) AS rows_sent, count(*) AS rows_stored, 0 AS missing_rows, 0 AS extra_rows FROM ({statement})"
     for name, statement in (("review_product", PUBLISH_REVIEW_PRODUCT_SQL), ("product_summary", PRODUCT_SUMMARY_SQL), ("reviews_over_time", REVIEWS_OVER_TIME_SQL)))
+
+_RIGHT_DELIVERIES = "(SELECT * FROM review_feed WHERE NOT (isodow(received_at) = 1 AND year(received_at) IN (2023, 2024)))"
+
+WITHDRAW_DELIVERY_SQL = f"""
+WITH b AS ({PRODUCT_SUMMARY_SQL}), a AS ({PRODUCT_SUMMARY_SQL.replace("FROM review_feed", "FROM " + _RIGHT_DELIVERIES)})
+SELECT b.parent_asin, b.total_reviews AS reviews_before, coalesce(a.total_reviews, 0) AS reviews_after,
+       b.average_rating AS rating_before, a.average_rating AS rating_after
+FROM b LEFT JOIN a ON a.parent_asin = b.parent_asin WHERE coalesce(a.total_reviews, 0) <> b.total_reviews
+"""

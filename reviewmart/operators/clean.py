@@ -22,10 +22,10 @@ from reviewmart.schemas import (
 )
 
 
-def rename_reviews(raw_reviews: DataFrame) -> DataFrame:
+def rename_reviews(raw_reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Nine raw review fields to their cleaned names (rating -> user_rating,
-    title -> review_title, text -> review_text)."""
-    return raw_reviews.select(*[F.col(c).alias(REVIEW_RENAMES.get(c, c)) for c in REVIEW_FIELDS])
+    title -> review_title, text -> review_text), after the columns ``keep``."""
+    return raw_reviews.select(*keep, *[F.col(c).alias(REVIEW_RENAMES.get(c, c)) for c in REVIEW_FIELDS])
 
 
 def rename_products(raw_products: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.operators import clean, marts
+from reviewmart.schemas import CLEAN_REVIEW_COLUMNS
 from reviewmart.sources.versions import VersionedDatasets, read_if_stored
 
 DATASETS = ("products", "reviews", "review_product", "product_summary", "reviews_over_time")
@@ -34,10 +35,10 @@ def _without(rows: DataFrame, erased: DataFrame) -> DataFrame:
     return rows.join(erased, _digest() == erased["digest"], "left_anti")
 
 
-def _stage(stored: VersionedDatasets, products: DataFrame, reviews: DataFrame, wide: DataFrame | None = None) -> dict[str, DataFrame]:
+def stage_tables(stored: VersionedDatasets, products: DataFrame, reviews: DataFrame, wide: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write the next version of all datasets, the marts from what was written before."""
     products, reviews = stored.stage("products", products), stored.stage("reviews", reviews)
-    wide = clean.review_product(reviews, products) if wide is None else wide
+    wide = clean.review_product(reviews.select(CLEAN_REVIEW_COLUMNS), products) if wide is None else wide
     return {
         "reviews": reviews,
         "review_product": stored.stage("review_product", wide),
@@ -57,7 +58,7 @@ def load(spark: SparkSession, root: str, raw_reviews: DataFrame, raw_products: D
     """Store both feeds in full, without erased reviewers, with the tables built from them."""
     stored = open_datasets(spark, root)
     reviews = clean.clean_reviews(_without(raw_reviews, _erased(spark, root)))
-    _stage(stored, clean.clean_products(raw_products), reviews)
+    stage_tables(stored, clean.clean_products(raw_products), reviews)
     stored.publish()
     return stored
 
@@ -73,7 +74,7 @@ def erase_reviewers(spark: SparkSession, root: str, users: DataFrame) -> DataFra
     requested.join(_erased(spark, root), "digest", "left_anti").write.mode("append").parquet(f"{root}/erased")
     erased = _erased(spark, root)
     before = {name: stored.read(name) for name in DATASETS}
-    after = _stage(stored, before["products"], _without(before["reviews"], erased), _without(before["review_product"], erased))
+    after = stage_tables(stored, before["products"], _without(before["reviews"], erased), _without(before["review_product"], erased))
     report = [(name, before[name].count(), rows.count(), _reduced(before[name], rows, *_MARTS[name]) if name in _MARTS else 0) for name, rows in after.items()]
     stored.publish()
     return spark.createDataFrame(report, "dataset string, rows_before bigint, rows_after bigint, rows_reduced bigint")

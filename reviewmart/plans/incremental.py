@@ -9,8 +9,9 @@ what it left.
 
 What is stored can be added up: distinct rows with the day they first landed,
 and sums per key and landing day. The tables are therefore the same however
-days are grouped into runs, and a run computes only from its own lines and the
-rows already stored.
+days are grouped into runs. A run shuffles its own lines; of the rows stored
+before it reads the digests, not the texts. Of a mart it writes the rows that
+its lines touch.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewmart.functions.columns import epoch_millis_to_day
 from reviewmart.operators import history, marts
@@ -26,6 +28,9 @@ from reviewmart.schemas import CLEAN_REVIEW_COLUMNS, PRODUCT_FIELDS, REVIEW_FIEL
 
 _PROGRESS_SCHEMA = "day date, run int"
 
+#: Every so many runs a mart is written in full, so that readers need no older parts.
+_WHOLE = 30
+
 
 def landing_day(col: str = "received_at") -> Column:
     """UTC landing date of an arrival time (wall-clock UTC)."""
@@ -84,6 +89,21 @@ class Run:
         parts = self._parts(table)
         return self.spark.read.parquet(*parts) if parts else None
 
+    def put(self, table: str, key: str, changed: DataFrame) -> None:
+        """Store the rows of a mart that this run changed."""
+        if self.number % _WHOLE == 0:
+            other = changed.select(F.col(key).alias("_key"))
+            changed = self.mart(table, key).join(other, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(changed)
+        self.write(table, changed)
+
+    def mart(self, table: str, key: str) -> DataFrame:
+        """The newest row of each key."""
+        parts = self._parts(table)
+        whole = max((i for i in range(len(parts)) if (i + 1) % _WHOLE == 0), default=0)
+        rows = self.spark.read.option("basePath", f"{self.state}/{table}").parquet(*parts[whole:])
+        columns = [c for c in rows.columns if c != "run"]
+        return rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), "run").alias("row")).select("row.*")
+
     def _parts(self, table: str) -> list[str]:
         return [f"{self.state}/{table}/run={n:08d}" for n in range(1, self.number + (table in self._written))]
 
@@ -94,16 +114,17 @@ class Run:
 
 
 def _first_landings(new: DataFrame, stored: DataFrame | None, columns: list[str]) -> DataFrame:
-    """Distinct rows of ``new`` with first_landed, and first_stored where they are stored already.
+    """Distinct rows of ``new`` with their digest and first_landed, and first_stored where they are stored already.
 
-    One aggregation with partial results before the shuffle; null equals null and NaN equals NaN.
+    Null equals null and NaN equals NaN.
     """
-    nothing = F.lit(None).cast("date")
-    both = new.select(*columns, "first_landed", nothing.alias("first_stored"))
-    if stored is not None:
-        both = both.unionByName(stored.select(*columns, nothing.alias("first_landed"), F.col("first_landed").alias("first_stored")))
-    found = both.groupBy(*columns).agg(F.min("first_landed").alias("first_landed"), F.min("first_stored").alias("first_stored"))
-    return found.where(F.col("first_landed").isNotNull())
+    doubles = {f.name for f in new.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    values = F.struct(*[(F.col(c) + 0.0).alias(c) if c in doubles else F.col(c) for c in columns])  # -0.0 is 0.0
+    digest = F.unhex(F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256))
+    found = new.where(F.col("first_landed").isNotNull()).groupBy(*columns).agg(F.min("first_landed").alias("first_landed")).withColumn("digest", digest)
+    if stored is None:
+        return found.withColumn("first_stored", F.lit(None).cast("date"))
+    return found.join(stored.groupBy("digest").agg(F.min("first_landed").alias("first_stored")), "digest", "left")
 
 
 def _reviews(lines: DataFrame) -> DataFrame:
@@ -138,6 +159,11 @@ def _add_sums(run: Run, review_lines: DataFrame, product_lines: DataFrame, by: l
     run.write("listing_counts", run.part("listings").groupBy("first_landed", "parent_asin").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def _touched(run: Run) -> DataFrame:
+    """Products with new reviews or listings in this run."""
+    return run.part("review_sums").select("parent_asin").union(run.part("listing_counts").select("parent_asin")).distinct()
+
+
 def _with_lines(run: Run, day: dt.date | None) -> tuple[DataFrame, DataFrame]:
     """Review sums, and listing lines per product, of the days up to ``day``."""
     landed = F.lit(True) if day is None else F.col("first_landed") <= F.lit(day)
@@ -165,9 +191,9 @@ def incremental_product_summary(spark: SparkSession, state: str, review_lines: D
     if run.needed:
         ratings = [F.sum("user_rating").alias("ratings"), F.count("user_rating").alias("rated")]
         _add_sums(run, review_lines, product_lines, ["parent_asin"], [*ratings, *marts.summary_measures()])
-        run.write("summary", _summary(run))
+        run.put("summary", "parent_asin", _summary(run).join(_touched(run), "parent_asin", "left_semi"))
         run.finish()
-    return run.part("summary")
+    return run.mart("summary", "parent_asin")
 
 
 def product_summary_as_of(spark: SparkSession, state: str, day: dt.date) -> DataFrame:
@@ -182,10 +208,13 @@ def incremental_reviews_over_time(spark: SparkSession, state: str, review_lines:
     if run.needed:
         _add_sums(run, review_lines, product_lines, ["parent_asin", "review_date"], [F.count(F.lit(1)).alias("reviews")])
         sums, lines = _with_lines(run, None)
+        # Days that a touched product has reviews on; a late listing changes all of its product's days.
+        days = sums.join(_touched(run), "parent_asin", "left_semi").select(F.col("review_date").alias("_day")).distinct()
+        sums = sums.join(days, F.col("review_date").eqNullSafe(F.col("_day")), "left_semi")
         products = sums.groupBy("parent_asin", "review_date").agg(F.sum("reviews").alias("reviews")).join(lines, "parent_asin")
-        run.write("volume", products.groupBy("review_date").agg(F.sum(F.col("reviews") * F.col("lines")).alias("review_count")))
+        run.put("volume", "review_date", products.groupBy("review_date").agg(F.sum(F.col("reviews") * F.col("lines")).alias("review_count")))
         run.finish()
-    return run.part("volume")
+    return run.mart("volume", "review_date")
 
 
 def latest_product_snapshot(spark: SparkSession, state: str, product_lines: DataFrame) -> DataFrame:

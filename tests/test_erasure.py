@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows
 from reviewmart.operators import clean, marts
-from reviewmart.plans import erasure
+from reviewmart.plans import deliveries, erasure
 from reviewmart.sources.tables import product_feed, review_feed
 from reviewmart.sources.versions import VersionedDatasets
 
@@ -68,3 +68,15 @@ def test_erasing_nobody_or_everybody(spark, feeds, scratch):
 def test_nothing_stored(spark, scratch):
     with pytest.raises(ValueError, match="nothing has been stored"):
         erasure.erase_reviewers(spark, scratch, spark.createDataFrame([("a",)], "user_id string"))
+
+
+def test_withdrawn_deliveries_can_be_corrected(spark, sf0001, scratch):
+    reviews, products = review_feed(spark, sf0001, ("received_at",)), product_feed(spark, sf0001)
+    days = [r[0] for r in reviews.groupBy(F.to_date("received_at").alias("day")).count().orderBy(F.desc("count"), "day").limit(5).collect()]
+    faulty = F.to_date("received_at").isin(days)
+    deliveries.load_deliveries(spark, scratch, reviews.where(~faulty), products)
+    deliveries.load_deliveries(spark, scratch, reviews.where(faulty), products)
+    assert deliveries.withdraw_deliveries(spark, scratch, days).count() > 0
+    assert deliveries.withdraw_deliveries(spark, scratch, days).count() == 0
+    _same_as_rebuilt(deliveries.open_deliveries(spark, scratch), reviews.where(~faulty), products)
+    _same_as_rebuilt(deliveries.load_deliveries(spark, scratch, reviews.where(faulty), products), reviews, products)

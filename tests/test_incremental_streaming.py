@@ -29,7 +29,8 @@ def test_summary_by_day_reruns_and_resumes(spark, sf0001, scratch):
     assert diff_rows(first, want) is None and diff_rows(again, want) is None
 
 
-def test_daily_runs_match_one_pass(spark, sf0001, scratch):
+def test_daily_runs_match_one_pass(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(inc, "_WHOLE", 2)  # marts are also read across parts written in full
     reviews = review_feed(spark, sf0001, ("received_at",))
     products = product_feed(spark, sf0001, ("received_at",))
     days = inc.landing_days(reviews, products)
