@@ -44,20 +44,21 @@ def _totals(groups: DataFrame, slices: int) -> DataFrame:
         "group", (F.col("own") + F.col("before")).alias("total"))
 
 
-def _last_below(limits: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each limit, the last total of a task's groups that doesn't exceed it."""
+def _next_ends(starts: list[int], limits: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each trial, among a task's groups the last total up to its limit and the first one after its start; 0 for none."""
 
-    def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.sort(np.concatenate([np.empty(0, np.int64), *(batch["total"].to_numpy() for batch in batches)]))
-        at = np.searchsorted(own, np.array(limits, np.int64), side="right")
-        some = np.flatnonzero(at)
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(own[at[some] - 1])], ["trial", "total"])
+        own = np.concatenate([[0], own, [0]])
+        last = own[np.searchsorted(own[:-1], np.array(limits, np.int64), side="right") - 1]
+        following = own[np.searchsorted(own[:-1], np.array(starts, np.int64), side="right")]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(limits)), pa.int32()), pa.array(last), pa.array(following)], ["trial", "last", "following"])
 
-    return last
+    return find
 
 
 def _fill(totals: DataFrame, capacities: list[int], shards: int, everything: int) -> list[list[int]]:
-    """Totals at which each shard ends when filled greedily, for each capacity."""
+    """Totals at which each shard ends when filled greedily, for each capacity; a larger group has a shard to itself."""
     ends: list[list[int]] = [[] for _ in capacities]
     at = [0] * len(capacities)
     for _ in range(shards):
@@ -65,17 +66,23 @@ def _fill(totals: DataFrame, capacities: list[int], shards: int, everything: int
         if min(limits) >= everything:
             at = [everything] * len(capacities)
         else:
-            found = dict(totals.mapInArrow(_last_below(limits), "trial int, total long").groupBy("trial").agg(F.max("total")).collect())
-            at = [max(a, found.get(i, 0)) for i, a in enumerate(at)]
+            found = totals.mapInArrow(_next_ends(at, limits), "trial int, last long, following long").groupBy("trial").agg(
+                F.max("last").alias("last"), F.min(F.when(F.col("following") > 0, F.col("following"))).alias("following"))
+            ends_at = {row["trial"]: (row["last"], row["following"]) for row in found.collect()}
+            at = [ends_at[i][0] if ends_at[i][0] > a else ends_at[i][1] or everything for i, a in enumerate(at)]
         for row, a in zip(ends, at, strict=True):
             row.append(a)
     return ends
 
 
 def smallest_capacity(totals: DataFrame, largest: int, everything: int, shards: int) -> tuple[int, list[int]]:
-    """Smallest capacity for which the shards hold all groups, and where each shard ends."""
-    low = max(largest, -(-everything // shards))  # no smaller one can do
-    high, best = low + largest, None  # greedy shards leave less than one group's size free
+    """Smallest capacity for which the shards hold all groups, and where each shard ends.
+
+    Groups beyond the capacity don't count against it: they have a shard each,
+    so that all others stay near equal beside a very large group.
+    """
+    low = max(1, everything // shards - largest)  # no smaller one can do
+    high, best = max(largest, -(-everything // shards)) + largest, None  # greedy shards leave less than one group's size free
     while best is None or low < high:
         step = max(1, -(-(high - low) // TRIALS))
         tried = [*range(low, high, step), high][: TRIALS + 1]

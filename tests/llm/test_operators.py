@@ -150,6 +150,20 @@ def test_shards_are_minimax_and_whole(documents, nothing, rows):
     assert shards.assign_shards(nothing, 5).count() == 0
 
 
+def test_shards_stay_even_beside_a_dominant_text(spark):
+    draw = random.Random(12)
+    texts = [_sentence(draw, 20) for _ in range(600)]
+    total = sum(map(len, texts))
+    table = spark.createDataFrame([*enumerate(texts), (600, "z" * (total // 2))], "doc_id long, text string")
+    sizes = collections.Counter()
+    for r in shards.assign_shards(table, 16).collect():
+        sizes[r.shard] += r["size"]
+    assert len(sizes) == 16
+    # The dominant text has a shard of its own; one shard beside it may be cut short.
+    _, *others = sorted(sizes.values(), reverse=True)
+    assert others[0] <= 1.15 * total / 15 and others[-2] >= 0.8 * total / 15
+
+
 def test_model_counts_and_gain_on_held_out_texts(documents, nothing, rows):
     scored = perplexity.score_documents(documents, F.col("doc_id") % 4 != 0).collect()
     tokens = [[*(x.lower() for x in _words(t)), b""] for _, t in rows]
