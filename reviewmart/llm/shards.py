@@ -101,7 +101,7 @@ def assign_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     if not count:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     slices = count // SLICE_GROUPS + 1
-    totals = _totals(groups, slices).checkpoint()
+    totals = _totals(groups, slices).coalesce(slices).checkpoint()  # read in many short jobs
     _, ends = smallest_capacity(totals, largest, everything, shards)
     last = {r["total"]: r["group"] for r in totals.where(F.col("total").isin(ends)).collect()}  # one for each shard
     bounds = [last[e] for e in ends[:-1] if e in last]
