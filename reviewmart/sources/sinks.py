@@ -29,11 +29,11 @@ def write_parquet_overwrite(df: DataFrame, path: str, partitions: int | None = N
     writer.parquet(path)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Where a table lies that is not given a path: below the folder of its database."""
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where a table lies that is not given a path: below the folder of its database, if that has one."""
     database, _, table = name.replace("`", "").rpartition(".")
     folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{folder.rstrip('/')}/{table.lower()}"
+    return f"{folder.rstrip('/')}/{table.lower()}" if folder else None
 
 
 def save_table_overwrite(df: DataFrame, name: str, fmt: str = "parquet",
@@ -44,7 +44,8 @@ def save_table_overwrite(df: DataFrame, name: str, fmt: str = "parquet",
     replaced also where the catalog of a new session doesn't know the table yet.
     """
     writer = repartition_output(df, partitions).write.format(fmt).mode("overwrite")
-    writer.option("path", path or table_location(df.sparkSession, name)).saveAsTable(name)
+    path = path or table_location(df.sparkSession, name)
+    (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def save_table_create(df: DataFrame, name: str, fmt: str = "parquet") -> None:
