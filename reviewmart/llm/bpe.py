@@ -4,7 +4,8 @@ A text is cut by the split pattern; every distinct piece of a chunk is
 encoded once. Pieces of similar length share a padded matrix of token ids,
 and in each step every row merges its leftmost pair of lowest rank, found in
 a hashed table of mergeable pairs, and closes the gap. Rows without a
-mergeable pair leave the matrix.
+mergeable pair leave the matrix. A very long piece, such as a text without
+blanks, is merged by itself: all places of its lowest pair at once.
 
 Null and empty texts have no ids; ids decode to the exact bytes of the text.
 """
@@ -12,6 +13,7 @@ Null and empty texts have no ids; ids decode to the exact bytes of the text.
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterator
 from itertools import chain
@@ -31,6 +33,8 @@ NONE = np.uint32(0xFFFFFFFF)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Cells of one padded matrix; more rows of a length go to further matrices.
 _CELLS = 500_000
+#: Bytes from which on a piece is merged by itself.
+_LONG = 1_000
 
 #: Characters whose pieces are held at once, and rows decoded at once; each such part is handed on by itself.
 _CHARS = 1_500_000
@@ -55,6 +59,8 @@ class Vocabulary:
                 if left is not None and right is not None:
                     keys.append(left << 32 | right)
                     values.append(rank)
+        #: Tokens that form a pair of lower rank than their own; their places can't be merged all at once.
+        self.sinking = {side for key, rank in zip(keys, values, strict=True) for side in (key >> 32, key & 0xFFFFFFFF) if rank < side}
         self._fill(np.array(keys, np.uint64), np.array(values, np.uint32))
 
     def _fill(self, keys: np.ndarray, values: np.ndarray) -> None:
@@ -106,7 +112,13 @@ class Vocabulary:
         order = np.argsort(sizes, kind="stable")
         rest, sizes, at = rest[order], sizes[order], 0
         while at < len(rest):
-            width = int(sizes[at]) * 5 // 4 + 1
+            if sizes[at] >= _LONG:
+                ids = self._merge_long(self.bytes[np.frombuffer(pieces[rest[at]], np.uint8)])
+                out.append(ids)
+                lengths[rest[at]], starts[rest[at]] = len(ids), filled
+                filled, at = filled + len(ids), at + 1
+                continue
+            width = min(int(sizes[at]) * 5 // 4 + 1, _LONG - 1)
             stop = min(int(np.searchsorted(sizes, width, side="right")), at + max(1, _CELLS // width))
             rows, own = rest[at:stop], sizes[at:stop]
             inside = np.arange(int(own[-1])) < own[:, None]
@@ -144,6 +156,59 @@ class Vocabulary:
             final[rows, : ids.shape[1]] = ids
         return final[np.arange(final.shape[1]) < sizes[:, None]], sizes
 
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """Ids of one long piece. Tokens are chained, so that a merge costs the same however long the piece is."""
+        end = len(ids)
+        ids = np.append(ids, self.pad)  # stands before the first token and after the last
+        before, after = np.arange(-1, end), np.arange(1, end + 2)
+        ranks = np.full(end + 1, NONE)
+        queue: list[int] = []
+        places: dict[int, list[np.ndarray]] = {}
+
+        def look(at: np.ndarray) -> None:
+            at = at[(at >= 0) & (after[at] < end)]
+            ranks[at] = self.pair_ranks(ids[at], ids[after[at]])
+            at = at[ranks[at] != NONE]
+            at = at[np.argsort(ranks[at], kind="stable")]
+            found = ranks[at]
+            cuts = [0, *(np.flatnonzero(found[1:] != found[:-1]) + 1).tolist(), len(at)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if a < b:
+                    rank = int(found[a])
+                    if rank not in places:
+                        heapq.heappush(queue, rank)
+                    places.setdefault(rank, []).append(at[a:b])
+
+        look(np.arange(end))
+        while queue:
+            rank = heapq.heappop(queue)
+            at = np.unique(np.concatenate(places.pop(rank)))
+            at = at[ranks[at] == rank]
+            if not len(at):
+                continue
+            every = at
+            # Of pairs that overlap, every second one from the left is merged.
+            new = np.concatenate([[True], at[1:] != after[at[:-1]]])
+            place = np.arange(len(at))
+            at = at[(place - np.maximum.accumulate(np.where(new, place, 0))) % 2 == 0]
+            gone = after[at]
+            if rank in self.sinking:  # merge up to the first place where a lower pair comes up
+                token = np.full(len(at), rank, np.uint32)
+                left = np.where(np.concatenate([[False], before[at[1:]] == gone[:-1]]), token, ids[before[at]])
+                lower = np.minimum(self.pair_ranks(left, token), self.pair_ranks(token, ids[after[gone]])) < rank
+                if lower.any():
+                    stop = int(lower.argmax()) + 1
+                    heapq.heappush(queue, rank)
+                    places[rank] = [every[every > at[stop - 1]]]
+                    at, gone = at[:stop], gone[:stop]
+            ids[at], ranks[at], ranks[gone] = rank, NONE, NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            ids[gone] = self.pad
+            ranks[end] = NONE
+            look(np.unique(np.concatenate([before[at], at])))
+        return ids[ids != self.pad]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array and the number of ids of each text."""
         split = regex.compile(SPLIT_PATTERN).findall
