@@ -116,9 +116,10 @@ def screen(groups: DataFrame, snapshot_filters: DataFrame) -> DataFrame:
 
 def _texts(documents: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
     """One text for each wanted (sha, id)."""
-    rows = documents.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias(name)).join(
-        wanted.select("sha", F.col(f"{name}_id").alias("id")), "id")
-    return rows.where(F.unhex(F.sha2(name, 256)) == F.col("sha")).dropDuplicates(["sha"]).select("sha", name)
+    rows = documents.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias(name)).withColumn("sha", F.unhex(F.sha2(name, 256)))
+    named = wanted.select(F.col("sha").alias("wanted"), F.col(f"{name}_id").alias("wanted_id"))
+    found = rows.join(named, (F.col("sha") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    return found.dropDuplicates(["sha"]).select("sha", name)
 
 
 def duplicates(batch: DataFrame, snapshot: DataFrame) -> DataFrame:

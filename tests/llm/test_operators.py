@@ -83,6 +83,15 @@ def test_exact_duplicates_match_grouping(documents, nothing, rows):
     assert exact.duplicates(documents, nothing).count() == exact.duplicates(nothing, documents).count() == len(rows)
 
 
+def test_missing_ids_of_both_sides_are_grouped(spark, documents):
+    """Made-up rows: equal texts with and without an id, in either half."""
+    batch = spark.createDataFrame([(None, "same"), (None, "new"), (5, "other")], "doc_id long, text string")
+    held = spark.createDataFrame([(7, "same"), (None, "other"), (None, "new"), (None, "old")], "doc_id long, text string")
+    sha = {hashlib.sha256(t.encode()).digest(): t for t in ("same", "new", "other", "old")}
+    found = {(r.doc_id, sha[bytes(r.sha)], r.keep_id, r.group_size) for r in exact.duplicates(batch, held).collect()}
+    assert found == {(None, "same", 7, 2), (7, "same", 7, 2), (None, "new", None, 2), (5, "other", 5, 2), (None, "other", 5, 2), (None, "old", None, 1)}
+
+
 def test_filter_never_loses_a_key():
     draw = np.random.default_rng(1)
     for n in (0, 1, 2, 50, 20_000):
@@ -127,6 +136,19 @@ def test_token_ids_equal_the_library_and_decode(spark, documents, nothing, rows)
     assert nothing.select(bpe.encode_column(spark, F.col("text"), vocabulary)).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["ab", "etaoinsrhldcu", "é中ñ🎉a", "a"])
+def test_long_words_are_encoded_as_by_the_library(letters, monkeypatch):
+    vocabulary = bpe.load_vocabulary(bpe.default_vocabulary_path())
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    draw = random.Random(3)
+    word = "".join(draw.choices(letters, k=30_000))
+    assert vocabulary.encode([word])[0].tolist() == library.encode_ordinary(word)
+    monkeypatch.setattr(bpe, "_LONG", 2)  # every word takes the path of long ones
+    words = ["".join(draw.choices(letters, k=draw.randint(2, 40))) for _ in range(200)]
+    ids, counts = vocabulary.encode(words)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == library.encode_ordinary_batch(words)
+
+
 def test_shards_are_minimax_and_whole(documents, nothing, rows):
     got = shards.assign_shards(documents, 5).collect()
     sizes, order = collections.Counter(), collections.Counter()
