@@ -797,3 +797,37 @@ SELECT b.parent_asin, b.total_reviews AS reviews_before, coalesce(a.total_review
        b.average_rating AS rating_before, a.average_rating AS rating_after
 FROM b LEFT JOIN a ON a.parent_asin = b.parent_asin WHERE coalesce(a.total_reviews, 0) <> b.total_reviews
 """
+
+STREAMING_COMPLAINT_ALERTS_SQL = """
+WITH l AS (SELECT parent_asin, user_id, rating <= 2 AS complaint, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day
+           FROM review_feed
+           WHERE parent_asin IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)),
+w AS (SELECT DISTINCT parent_asin, user_id, complaint, day - CAST(back AS INTEGER) AS window_start FROM l, range(7) AS r(back))
+SELECT parent_asin, window_start, count(DISTINCT user_id) AS reviewers, count(DISTINCT user_id) FILTER (complaint) AS complainers
+FROM w GROUP BY ALL
+HAVING reviewers >= 3 AND complainers * 2 >= reviewers
+"""
+
+#: The keys may have any value, so this leaves them out.
+REVIEW_STAR_SCHEMA_SQL = """
+SELECT parent_asin, user_id, coalesce(parent_asin IN (SELECT parent_asin FROM product_feed WHERE parent_asin IS NOT NULL), false) AS listed,
+       CAST(make_timestamp("timestamp" * 1000) AS DATE) AS review_date, asin, rating, helpful_vote, verified_purchase
+FROM (SELECT DISTINCT rating, title, text, asin, parent_asin, user_id, "timestamp", verified_purchase, helpful_vote FROM review_feed)
+"""
+
+REVIEW_SEARCH_SQL = """
+WITH r AS (SELECT text, count(*) AS reviews
+           FROM (SELECT DISTINCT rating, title, text, asin, parent_asin, user_id, "timestamp", verified_purchase, helpful_vote
+                 FROM review_feed WHERE text IS NOT NULL) GROUP BY text),
+d AS (SELECT *, regexp_extract_all(lower(text), '[\\p{L}\\p{Nd}]+') AS words FROM r),
+i AS (SELECT text, reviews, words, len(words) AS size FROM d WHERE len(words) > 0),
+t AS (SELECT count(*) AS texts, avg(size) AS mean FROM i),
+p AS (SELECT phrase, unnest(string_split(phrase, ' ')) AS word FROM (VALUES ('leaked pump'), ('itchy rash'), ('gentle crème')) AS v(phrase)),
+f AS (SELECT phrase, word, text, reviews, size, len(list_filter(words, lambda x: x = word)) AS times FROM i, p WHERE list_contains(words, word)),
+n AS (SELECT word, count(DISTINCT text) AS holders FROM f GROUP BY word),
+s AS (SELECT phrase, text, reviews, sum(ln(1 + (texts - holders + 0.5) / (holders + 0.5)) * 2.2 * times / (times + 0.3 + 0.9 * size / mean)) AS score
+      FROM f JOIN n USING (word), t GROUP BY phrase, text, reviews),
+o AS (SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY score DESC) AS place FROM s),
+l AS (SELECT phrase, min(score) AS least FROM o WHERE place <= 10 GROUP BY phrase)
+SELECT phrase, text, reviews, score FROM s JOIN l USING (phrase) WHERE score >= least * (1 - 1e-9)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.jobs import core
-from reviewmart.plans import refresh
+from reviewmart.plans import refresh, search, star
 from reviewmart.session import new_run_dir
 from reviewmart.sources.sinks import publish_view, save_table_overwrite
 from reviewmart.sources.tables import feed_lines, product_feed, review_feed, text_lines, word_tallies
@@ -94,3 +94,19 @@ def full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         run,
         database,
     )
+
+
+def review_star_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load both feeds into the star schema, publish its tables and return the facts with their identifiers."""
+    root = new_run_dir(spark, "star")
+    star.load(spark, review_feed(spark, tables_dir), product_feed(spark, tables_dir, ("received_at",)), root)
+    database = new_database(spark, root)
+    star.publish(spark, root, database)
+    return star.described_facts(*[spark.table(f"`{database}`.`{name}`") for name in ("facts", "products", "reviewers")])
+
+
+def review_search_job(spark: SparkSession, tables_dir: str, phrases: tuple[str, ...] = ("leaked pump", "itchy rash", "gentle crème")) -> DataFrame:
+    """Index all review texts and return those that match the phrases best."""
+    root = new_run_dir(spark, "search")
+    search.add_reviews(spark, review_feed(spark, tables_dir), root)
+    return search.search(spark, root, list(phrases))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.session import new_run_dir
 from reviewmart.sources.tables import product_feed, table_path
-from reviewmart.streaming import feed_load
+from reviewmart.streaming import alerts, feed_load
 from reviewmart.streaming import reviews as stream
 
 
@@ -40,3 +40,10 @@ def streaming_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "feed-load")
     feed_load.load_feed_lines(spark, table_path(tables_dir, "feed_lines"), root)
     return feed_load.stored_reviews(spark, root)
+
+
+def streaming_complaint_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the review feed for products that suddenly draw complaints; returns the alerts that stand."""
+    root = new_run_dir(spark, "complaint-alerts")
+    alerts.watch_complaints(spark, table_path(tables_dir, "review_feed"), root)
+    return alerts.current_alerts(spark, root)
