@@ -14,6 +14,8 @@ Null and empty texts hold no secrets. Offsets count code points, end exclusive.
 from __future__ import annotations
 
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +39,7 @@ KINDS = ("assign", "access", "hex", "other")
 #: Documents that findings for training are taken from at most, chosen by a hash of doc_id.
 SAMPLE_ROWS = 20_000
 BEFORE, INSIDE, AFTER = 24, 256, 12
+_ALPHABET = string.ascii_letters + string.digits
 _CODES = 97  # printable ASCII, and one code for all else
 
 
@@ -151,33 +154,54 @@ def train(
     shift = -scale * (high.mean() + low.mean()) / 2 + np.log(len(high) / len(low))
     net = CharNet(table, bias, out, offset, float(scale), float(shift))
     threshold = float(np.quantile(net.probability([codes[i] for i in held[truth == 1]]), 1 - recall, method="lower"))
-    return CharNet(table, bias, out, offset, float(scale), float(shift), max(threshold, 0.5))
+    return CharNet(table, bias, out, offset, float(scale), float(shift), threshold)
+
+
+def examples(text: str) -> list[tuple[np.ndarray, int]]:
+    """Character codes of findings to train on, and 1 for a secret.
+
+    A secret is the value that a rule found: as it stands, and once more by
+    itself with its characters drawn anew from all letters and digits, so that
+    neither the telling name nor the alphabet of the rules decides. Long words and numbers
+    are the others, also joined to each other as in names of files and pages.
+    Strings that mix letters and digits but match no rule may be secrets of
+    another form, so they are no examples of either kind.
+    """
+    taken = rule_spans(text)
+    named = {(m.start(), m.end()): m.start(2) for m in ASSIGN.finditer(text)}
+    out = []
+    for a, _, b in taken:
+        value = text[named.get((a, b), a) : b]
+        if len(value) >= 16 and any(c.isdigit() for c in value):
+            draw = np.random.default_rng(zlib.crc32(value.encode()))
+            other = "".join(_ALPHABET[i] for i in draw.integers(0, len(_ALPHABET), len(value)).tolist())
+            out += [(encode(text, b - len(value), b), 1), (encode(other, 0, len(other)), 1)]
+    plain = [m for m in OTHER.finditer(text) if not _mixed(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in taken)]
+    for i, m in enumerate(plain):
+        number, word = str(zlib.crc32(m[0].encode()))[: 2 + m.end() % 8], m[0][: 4 + m.start() % 12]
+        joined = ("-", "_", "/", "")[i % 4].join([word, number, m[0][-8:]] if m.start() % 2 else [word.title(), m[0][-8:].title(), number])
+        out += [(encode(text, m.start(), m.end()), 0), (encode(joined, 0, len(joined)), 0)]
+    return out
+
+
+def _mixed(found: str) -> bool:
+    return any(c.isdigit() for c in found) and any(c.isalpha() for c in found)
 
 
 def labelled_findings(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Findings of at most about ``sample_rows`` documents: character codes, and 1 where a rule confirms a secret."""
+    """Examples from at most about ``sample_rows`` documents: character codes of the first ``INSIDE`` characters, and label."""
     share = min(1.0, sample_rows / max(1, documents.count()))
     chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003) + 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, labels = [], []
-            for text in batch[0].to_pylist():
-                taken = rule_spans(text or "")
-                for a, b, label in [(a, b, 1) for a, _, b in taken] + [(a, b, 0) for a, b in _plain(text or "", taken)]:
-                    codes.append(encode(text, a, b)[: INSIDE + BEFORE])
-                    labels.append(label)
+            found = [e for text in batch[0].to_pylist() for e in examples(text or "")]
+            codes, labels = [c[: INSIDE + BEFORE] for c, _ in found], [label for _, label in found]
             yield pa.RecordBatch.from_arrays([pa.array(codes, pa.list_(pa.int16())), pa.array(labels, pa.int32())], ["codes", "label"])
 
     return chosen.select("text").mapInArrow(find, "codes array<short>, label int")
 
 
-def _plain(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Long strings no rule confirms; some letters-only ones too, as examples of plain words."""
-    return [(m.start(), m.end()) for i, m in enumerate(OTHER.finditer(text))
-            if (i % 16 == 0 or any(c.isdigit() for c in m[0])) and not any(a < m.end() and m.start() < b for a, _, b in taken)]
-
-
 def fit(documents: DataFrame, sample_rows: int = SAMPLE_ROWS, findings: int = 8_000) -> CharNet | None:
     """Train on at most ``findings`` labelled findings of each label."""
     found = labelled_findings(documents, sample_rows)

@@ -328,6 +328,25 @@ def test_secret_rules_and_network(spark, documents, nothing):
     assert secret_scan.fit(nothing) is None
 
 
+def test_network_finds_secrets_that_no_rule_matches(spark):
+    """All credentials, file names and words are made up for the test."""
+    draw = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+
+    def long_word():
+        return "".join(w for w in _sentence(draw, 5).replace(".", "").split())
+
+    known = [f"{_sentence(draw, 8)} {long_word()} {draw.choice(['token = ', 'see '])}{''.join(draw.choices('0123456789abcdef', k=40))} {long_word()}" for _ in range(400)]
+    secret = ["".join(draw.choices(letters, k=32)) for _ in range(100)]
+    harmless = [f"{draw.choice(['winter', 'Garden'])}-{long_word()}-{draw.randint(1, 2030)}" for _ in range(100)]
+    model = secret_scan.fit(spark.createDataFrame([*enumerate(known)], "doc_id long, text string"))
+    asked = spark.createDataFrame([(i, f"we keep it at {s} for now") for i, s in enumerate(secret + harmless)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.s for r in asked.select("doc_id", secret_scan.spans_column(F.col("text"), model).alias("s")).collect() if r.s}
+    assert sum(i < 100 for i in found) >= 85
+    assert sum(i >= 100 for i in found) <= 5
+    assert all(s[0].kind == "other" and (s[0].start, s[0].end) == (14, 46) for i, s in found.items() if i < 100 and len(s) == 1)
+
+
 def test_archives_round_trip(spark, scratch):
     ship_package(spark)
     pages = [(i, f"https://Host{i % 3}.example/p?q={i % 5}", f"<p>é{i % 7}</p>") for i in range(40)] + [(50, None, None), (51, "no url\r\nX: 1", ""), (52, "http://[", "x" * 200_000)]
