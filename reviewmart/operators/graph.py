@@ -45,62 +45,51 @@ def reviewer_product_components(lines: DataFrame) -> DataFrame:
         F.coalesce("component_users", F.lit(0)).cast("long").alias("component_users"))
 
 
-def co_review_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 300,
-    check_every: int = 10,
-) -> DataFrame:
+def co_review_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 300) -> DataFrame:
     """PageRank of products in the graph where w(a, b) counts the users who
     reviewed both a and b (a != b).
 
     With d_u the number of products user u reviewed, the out-weight of a is
-    W(a) = sum over its users of (d_u - 1), and the flow into b is
-    sum over users u of b of (S_u - r(b) / W(b)), where S_u sums r(a) / W(a)
-    over u's products. Both are per-user and per-product aggregations of the
-    edge list, so an iteration costs two shuffles of the edges whatever the
-    users' activity. Nodes are the products with W > 0.
+    W(a) = sum over its users of (d_u - 1). Nodes are the products with W > 0.
+    As w is symmetric, the shares x(a) = rank(a) / W(a) solve a symmetric
+    system, W(b) x(b) - damping * sum over a of w(a, b) x(a) = (1 - damping) / N,
+    which conjugate gradients solve in few steps. The sum is, over the users u
+    of b, S_u - x(b), where S_u sums x over u's products, so a step costs two
+    aggregations of the edges whatever the users' activity. The edges are kept
+    by product and by user, so that only these sums are exchanged.
+    The ranks' errors add up to less than ``tolerance``.
     """
-    checkpoint_root(edges.sparkSession)
-    deg_u = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("d_u"))
-    weighted = edges.join(deg_u, "user_id").where(F.col("d_u") > 1).checkpoint()
-    out_w = weighted.groupBy("parent_asin").agg(
-        F.sum(F.col("d_u") - 1).cast("double").alias("w"), F.count(F.lit(1)).alias("users")
-    )
-    n = out_w.count()
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    users = edges.groupBy("user_id").agg(F.count("*").alias("d_u")).where("d_u > 1").withColumn("u", F.monotonically_increasing_id()).checkpoint()
+    weighted = edges.join(users, "user_id")
+    products = weighted.groupBy("parent_asin").agg(F.sum(F.col("d_u") - 1).cast("double").alias("w"), F.count("*").alias("users"))
+    products = products.withColumn("p", F.monotonically_increasing_id()).checkpoint()
+    n, total = products.agg(F.count("*"), F.sum("w")).first()
     if n == 0:
-        return out_w.select("parent_asin", F.lit(0.0).alias("rank"))
-    ranks = out_w.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for step in range(1, max_iterations + 1):
-        # Each step reads the previous ranks twice (shares out, own share
-        # back), so it is checkpointed every step to keep the plan flat; the
-        # convergence test (one more job) runs every few steps.
-        share = ranks.select("parent_asin", (F.col("rank") / F.col("w")).alias("share"), "rank", "w", "users")
-        s_u = weighted.join(share.select("parent_asin", "share"), "parent_asin").groupBy("user_id").agg(
-            F.sum("share").alias("s_u")
-        )
-        inflow = weighted.join(s_u, "user_id").groupBy("parent_asin").agg(F.sum("s_u").alias("s"))
-        new = (
-            share.join(inflow, "parent_asin", "left")
-            .select(
-                "parent_asin",
-                "w",
-                "users",
-                (
-                    F.lit((1 - damping) / n)
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("s"), F.lit(0.0)) - F.col("users") * F.col("share"))
-                ).alias("rank"),
-                F.col("rank").alias("old"),
-            )
-            .checkpoint()
-        )
-        ranks = new.drop("old")
-        if step % check_every == 0:
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
-            if delta < tolerance:
-                break
+        return products.select("parent_asin", F.lit(0.0).alias("rank"))
+    links = weighted.join(products.select("parent_asin", "p"), "parent_asin").select("p", "u").checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_product, by_user = (links.repartition(parts, side).persist() for side in ("p", "u"))
+
+    # Ranks in proportion to W are close, and exact without damping. ``rest`` is what each equation still lacks.
+    start = F.lit((1 - damping) / n) - F.lit((1 - damping) / total) * F.col("w")
+    state = products.select("p", "w", "users", F.lit(1.0 / total).alias("x"), start.alias("rest"), (start / F.col("w")).alias("way"))
+    lacking, square = state.agg(F.sum(F.abs("rest")), F.sum(F.col("rest") * F.col("rest") / F.col("w"))).first()
+    for _ in range(max_iterations):
+        if lacking < tolerance * (1 - damping):
+            break
+        sums = by_product.join(state.select("p", "way"), "p").groupBy("u").agg(F.sum("way").alias("s"))
+        inflow = by_user.join(sums, "u").groupBy("p").agg(F.sum("s").alias("s"))
+        change = F.col("w") * F.col("way") - damping * (F.col("s") - F.col("users") * F.col("way"))
+        state = state.join(inflow, "p").withColumn("change", change).drop("s").checkpoint()
+        far = square / state.agg(F.sum(F.col("way") * F.col("change"))).first()[0]
+        state = state.withColumns({"x": F.col("x") + far * F.col("way"), "rest": F.col("rest") - far * F.col("change")}).drop("change")
+        before = square
+        lacking, square = state.agg(F.sum(F.abs("rest")), F.sum(F.col("rest") * F.col("rest") / F.col("w"))).first()
+        state = state.withColumn("way", F.col("rest") / F.col("w") + square / before * F.col("way"))
     else:
         raise RuntimeError(f"ranks still change after {max_iterations} steps")
-    return ranks.select("parent_asin", "rank")
+    by_product.unpersist()
+    by_user.unpersist()
+    return products.select("parent_asin", "p").join(state, "p").select("parent_asin", (F.col("x") * F.col("w")).alias("rank"))

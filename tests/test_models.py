@@ -209,3 +209,13 @@ def test_topic_clusters_label_every_text(spark, sf0001, k):
     n = reviews.where("text IS NOT NULL").count()
     assert out.count() == n
     assert {r.topic for r in out.select("topic").distinct().collect()} <= set(range(k))
+
+
+def test_co_review_rank_takes_few_steps_along_a_chain(spark):
+    # Made-up reviewers who link twelve products in a row, where ranks spread slowly.
+    rows = [(f"u{i}", f"p{j}") for i in range(11) for j in (i, i + 1)]
+    ranks = {r.parent_asin: r.rank for r in graph.co_review_rank(spark.createDataFrame(rows, "user_id string, parent_asin string"), max_iterations=20).collect()}
+    assert sum(ranks.values()) == pytest.approx(1.0, abs=1e-11)
+    for i in range(12):
+        flow = sum(ranks[f"p{j}"] / (1 if j in (0, 11) else 2) for j in (i - 1, i + 1) if 0 <= j < 12)
+        assert ranks[f"p{i}"] == pytest.approx(0.15 / 12 + 0.85 * flow, abs=1e-11)
