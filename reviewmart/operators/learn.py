@@ -11,15 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.columns import WHITESPACE_RUN, epoch_millis_to_day
+from reviewmart.session import checkpoint_root
 
 
-def _text_features(input_col: str, num_features: int) -> list:
-    return [
+def with_word_counts(rows: DataFrame, input_col: str, num_features: int) -> DataFrame:
+    """``rows`` with hashed word counts ``tf`` in place of the text.
+
+    They are stored, as training reads them many times: texts are split once.
+    """
+    checkpoint_root(rows.sparkSession)
+    for stage in (
         RegexTokenizer(inputCol=input_col, outputCol="tokens", pattern=WHITESPACE_RUN, toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-    ]
+    ):
+        rows = stage.transform(rows)
+    return rows.drop(input_col, "tokens", "words").checkpoint()
 
 
 def sentiment_examples(reviews: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def sentiment_classifier(reviews: DataFrame, num_features: int = 1 << 18) -> Dat
     Classes are weighted by their inverse frequency, so the model optimises
     balanced accuracy rather than the majority class.
     """
-    ex = sentiment_examples(reviews).withColumn("y", F.col("label").cast("double"))
+    ex = with_word_counts(sentiment_examples(reviews), "doc", num_features).withColumn("y", F.col("label").cast("double"))
     train = ex.where(~F.coalesce(F.col("is_test"), F.lit(False)))
     test = ex.where(F.coalesce(F.col("is_test"), F.lit(False)))
     counts = {r["y"]: r["n"] for r in train.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -53,7 +60,8 @@ def sentiment_classifier(reviews: DataFrame, num_features: int = 1 << 18) -> Dat
         F.lit(total / (2.0 * max(counts.get(0.0, 1), 1)))
     )
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=_text_features("doc", num_features) + [lr]).fit(train.withColumn("w", weight))
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    model = Pipeline(stages=[idf, lr]).fit(train.withColumn("w", weight))
     scored = model.transform(test)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(
@@ -64,8 +72,9 @@ def sentiment_classifier(reviews: DataFrame, num_features: int = 1 << 18) -> Dat
 def topic_clusters(reviews: DataFrame, k: int = 8, num_features: int = 1 << 16, seed: int = 7) -> DataFrame:
     """Group review texts into ``k`` topics with k-means over unit-length
     TF-IDF vectors (cosine geometry) and label each review with its topic."""
-    rows = reviews.where(F.col("text").isNotNull()).select("user_id", "asin", "timestamp", "text")
-    stages = _text_features("text", num_features) + [
+    rows = with_word_counts(reviews.where(F.col("text").isNotNull()).select("user_id", "asin", "timestamp", "text"), "text", num_features)
+    stages = [
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         Normalizer(inputCol="features", outputCol="unit"),
         KMeans(featuresCol="unit", predictionCol="topic", k=k, seed=seed, maxIter=30),
     ]

@@ -12,7 +12,7 @@ import pytest
 
 from reviewmart.jobs import approx as approx_jobs
 from reviewmart.jobs import models
-from reviewmart.operators import approx, graph, similarity
+from reviewmart.operators import approx, graph, learn, similarity
 
 WS = re.compile("[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0  -     　]+")
 
@@ -219,3 +219,21 @@ def test_co_review_rank_takes_few_steps_along_a_chain(spark):
     for i in range(12):
         flow = sum(ranks[f"p{j}"] / (1 if j in (0, 11) else 2) for j in (i - 1, i + 1) if 0 <= j < 12)
         assert ranks[f"p{i}"] == pytest.approx(0.15 / 12 + 0.85 * flow, abs=1e-11)
+
+
+def _texts_read(spark, train) -> float:
+    """How often ``train`` reads each text of 60 made-up reviews."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def review(i):
+        reads.add(1)
+        text = f"{'good fine' if i % 3 else 'bad poor'} thing number {i % 7}"
+        return str(i), "a", 5.0 if i % 3 else 1.0, None, 1_600_000_000_000 if i % 2 else 1_710_000_000_000, text
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(60), 2).map(review), "user_id string, asin string, rating double, title string, timestamp long, text string")
+    assert train(rows).count() > 0
+    return reads.value / 60
+
+
+def test_topic_clusters_split_each_text_once(spark):
+    assert _texts_read(spark, learn.topic_clusters) <= 2  # storing rows computes them twice
