@@ -237,3 +237,7 @@ def _texts_read(spark, train) -> float:
 
 def test_topic_clusters_split_each_text_once(spark):
     assert _texts_read(spark, learn.topic_clusters) <= 2  # storing rows computes them twice
+
+
+def test_sentiment_classifier_splits_each_text_once(spark):
+    assert _texts_read(spark, learn.sentiment_classifier) <= 2  # storing rows computes them twice
