@@ -39,13 +39,24 @@ def _comparable(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"c{i}" for i in range(len(rows.columns))])
 
 
+def _digest(schema: T.StructType) -> Column:
+    """Digest of the values of ``schema``; 0.0 equals -0.0."""
+    number = (T.DoubleType, T.FloatType)
+    values = [(F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, number) else F.col(f.name)).alias(f.name) for f in schema]
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), exact), 256))
+
+
 def compare_rows(sent: DataFrame, stored: DataFrame) -> DataFrame:
     """One row with rows_sent, rows_stored, missing_rows and extra_rows, repeated rows counted each time.
 
-    Null equals null and NaN equals NaN; an empty array differs from null.
+    Null equals null and NaN equals NaN; an empty array differs from null. Only
+    digests of the rows are brought together.
     """
     sides = [_comparable(rows).withColumns({"_sent": F.lit(int(side)), "_stored": F.lit(int(not side))}) for side, rows in ((True, sent), (False, stored))]
-    counts = reduce(DataFrame.union, sides).groupBy(*_comparable(sent).columns).agg(F.sum("_sent").alias("s"), F.sum("_stored").alias("t"))
+    both = reduce(DataFrame.union, sides)
+    digest = _digest(both.drop("_sent", "_stored").schema).alias("digest")
+    counts = both.select(digest, "_sent", "_stored").groupBy("digest").agg(F.sum("_sent").alias("s"), F.sum("_stored").alias("t"))
 
     def total(value: Column, name: str) -> Column:
         return F.coalesce(F.sum(value), F.lit(0)).alias(name)

@@ -93,3 +93,12 @@ def test_cohorts(spark):
     got = review_ops.cohort_retention(spark.createDataFrame(lines * 2, "user_id string, timestamp bigint")).collect()
     january, february = dt.date(1970, 1, 1), dt.date(1970, 2, 1)
     assert {tuple(r) for r in got} == {(january, 0, 2, 2, 1.0), (january, 1, 2, 1, 0.5), (january, 13, 2, 1, 0.5), (february, 0, 1, 1, 1.0)}
+
+
+def test_rows_are_compared_by_their_digests(spark):
+    sent = spark.sql("SELECT timestamp'2024-01-01 00:00:00.000001' AS t, -0.0D AS x, array('a', null) AS a UNION ALL SELECT null, double('NaN'), array()")
+    stored = spark.sql("SELECT timestamp'2024-01-01 00:00:00.000002' AS T, 0.0D AS X, array('a', null) AS A UNION ALL SELECT null, double('NaN'), array()")
+    report = external.compare_rows(sent, stored)
+    assert report.collect() == [(2, 2, 1, 1)]
+    assert external.compare_rows(sent, sent).collect() == [(2, 2, 0, 0)]
+    assert "hashpartitioning(digest" in report._jdf.queryExecution().toString()
