@@ -8,17 +8,18 @@ some band is equal, which for Jaccard similarity J happens with probability
 verified with the exact Jaccard index of their shingle sets, so every output
 pair is a true pair with its exact similarity.
 
-Shingles are rows (one per text and word position), so every hash is
-evaluated once per shingle inside a grouped aggregation; bucketing is one
-equi-join on (band, bucket).
+Shingles are compared by 64-bit hashes. For the signatures they are rows, so
+every hash is evaluated once per shingle inside a grouped aggregation;
+bucketing is one equi-join on (band, bucket).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions.columns import split_words
+from reviewmart.session import checkpoint_root
 
 
 def text_key(c: str = "text") -> F.Column:
@@ -26,26 +27,12 @@ def text_key(c: str = "text") -> F.Column:
     return F.unhex(F.sha2(F.col(c), 256))
 
 
-def word_triples(texts: DataFrame, min_words: int) -> DataFrame:
-    """One row per (tid, shingle): each lower-cased word with the next two,
-    joined by single spaces, for texts of at least ``min_words`` words.
-
-    ``texts`` has columns ``tid`` (a compact text key) and ``text``; the
-    word rows carry only the key, so a very long text does not repeat itself
-    on each of its words. Positions come from ``posexplode`` and the
-    following words from ``lead`` over a window per text.
-    """
-    words = texts.select("tid", F.posexplode(split_words(F.lower(F.col("text")))).alias("pos", "word"))
-    by_pos = Window.partitionBy("tid").orderBy("pos")
-    second = F.lead("word", 1).over(by_pos)
-    third = F.lead("word", 2).over(by_pos)
-    size = F.count(F.lit(1)).over(Window.partitionBy("tid"))
-    return (
-        words.select("tid", F.concat_ws(" ", "word", second, third).alias("g"), third.alias("last"),
-                     size.alias("n"))
-        .where(F.col("last").isNotNull() & (F.col("n") >= min_words))
-        .select("tid", "g")
-    )
+def shingle_sets(texts: DataFrame, min_words: int) -> DataFrame:
+    """``tid`` and ``sh``, the set of 64-bit hashes of each three consecutive
+    lower-cased words, for texts (tid, text) of at least ``min_words`` words."""
+    words = texts.select("tid", split_words(F.lower(F.col("text"))).alias("words")).where(F.size("words") >= max(min_words, 3))
+    triple = F.transform(F.sequence(F.lit(1), F.size("words") - 2), lambda i: F.xxhash64(*[F.get("words", i + k) for k in (-1, 0, 1)]))
+    return words.select("tid", F.array_distinct(triple).alias("sh"))
 
 
 def near_duplicates(
@@ -59,12 +46,11 @@ def near_duplicates(
     distinct_texts = (
         texts.where(F.col("text").isNotNull()).select("text").distinct().select(text_key().alias("tid"), "text")
     )
-    shingles = word_triples(distinct_texts, min_words)
-    # MinHash ignores repeated shingles, so the signature needs no set first.
-    sig = shingles.groupBy("tid").agg(
+    checkpoint_root(texts.sparkSession)
+    sets = shingle_sets(distinct_texts, min_words).checkpoint()  # read for the signatures and by both sides of the comparison
+    sig = sets.select("tid", F.explode("sh").alias("g")).groupBy("tid").agg(
         *[F.min(F.xxhash64(F.lit(k), F.col("g"))).alias(f"h{k}") for k in range(num_hashes)]
     )
-    sets = shingles.groupBy("tid").agg(F.collect_set("g").alias("sh"))
     bands = num_hashes // rows_per_band
     band_keys = F.array(
         *[

@@ -241,3 +241,10 @@ def test_topic_clusters_split_each_text_once(spark):
 
 def test_sentiment_classifier_splits_each_text_once(spark):
     assert _texts_read(spark, learn.sentiment_classifier) <= 2  # storing rows computes them twice
+
+
+def test_near_duplicates_do_not_sort_the_words_of_all_texts(spark):
+    rows = [("one two three four five six seven eight",), ("One two three four five six seven eight",)]
+    found = similarity.near_duplicates(spark.createDataFrame(rows, "text string"))
+    assert [tuple(r) for r in found.collect()] == [(rows[1][0], rows[0][0], 1.0)]
+    assert "Window" not in found._jdf.queryExecution().toString()
