@@ -83,3 +83,14 @@ def test_variants_of_one_popular_text_and_chains(spark, monkeypatch):
     got = [tuple(r) for r in campaigns.copied_review_campaigns(reviews).collect()]
     assert len(got) == len(want) > 4 and set(got) == want
     assert campaigns.copied_review_campaigns(reviews.where("false")).count() == 0
+
+
+def test_texts_of_the_same_few_phrases_are_not_compared(spark):
+    # Made-up texts that draw from the same 1,500 shingles; only the last two are alike.
+    draw = random.Random(5)
+    texts = [draw.sample(range(1500), 38) for _ in range(600)]
+    texts.append(texts[-1][1:] + [-1])
+    rows = [(i, 1, t) for i, t in enumerate(texts)]
+    shared = campaigns.with_shared_runs(spark.createDataFrame(rows, "text_id long, copies long, shingles array<long>"), 0.8)
+    assert {599, 600} <= {r.text_id for r in shared.collect()}
+    assert shared.count() < 60
