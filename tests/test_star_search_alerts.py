@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,17 @@ def test_reviews_are_added_to_the_index(spark, sf0001, scratch):
     assert search.search(spark, scratch, ["zzzz", " ?! "]).count() == 0
 
 
+def test_postings_take_little_room(spark, scratch):
+    # Made-up texts of 40 words each.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(500)))), " ")
+    reviews = spark.range(3000).select(F.lit(5.0).alias("rating"), F.lit("t").alias("title"), text.alias("text"), *[
+        F.col("id").cast(kind).alias(name) for name, kind in (("asin", "string"), ("parent_asin", "string"), ("user_id", "string"), ("timestamp", "long"))
+    ], F.lit(True).alias("verified_purchase"), F.lit(0).alias("helpful_vote"))
+    search.add_reviews(spark, reviews, scratch)
+    stored = sum(file.stat().st_size for file in Path(scratch, "postings").rglob("*.parquet"))
+    assert stored < 16 * spark.read.parquet(f"{scratch}/postings").count()
+
+
 def test_search_in_an_empty_index(spark, sf0001, scratch):
     search.add_reviews(spark, review_feed(spark, sf0001).where("false"), scratch)
     assert search.search(spark, scratch, ["leaked pump"]).count() == 0
