@@ -10,9 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.functions.columns import WHITESPACE_RUN, epoch_millis_to_day
+from reviewmart.functions.columns import WHITESPACE_CLASS, epoch_millis_to_day
 from reviewmart.session import checkpoint_root
 
+#: White space between words. Letters fail the two wide ranges, so they are not compared with each white character.
+WORD_GAP = f"[\\x00-\\x20\\x7F-\\x{{3000}}&&[{WHITESPACE_CLASS}]]+"
+
 
 def with_word_counts(rows: DataFrame, input_col: str, num_features: int) -> DataFrame:
     """``rows`` with hashed word counts ``tf`` in place of the text.
@@ -21,8 +24,8 @@ def with_word_counts(rows: DataFrame, input_col: str, num_features: int) -> Data
     """
     checkpoint_root(rows.sparkSession)
     for stage in (
-        RegexTokenizer(inputCol=input_col, outputCol="tokens", pattern=WHITESPACE_RUN, toLowercase=True),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
+        RegexTokenizer(inputCol=input_col, outputCol="tokens", pattern=WORD_GAP, toLowercase=True),
+        StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True),  # both are in lower case
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
     ):
         rows = stage.transform(rows)
@@ -32,8 +35,8 @@ def with_word_counts(rows: DataFrame, input_col: str, num_features: int) -> Data
 def sentiment_examples(reviews: DataFrame) -> DataFrame:
     """Reviews rated exactly 1, 2, 4 or 5 with some non-white text; label is
     true for 4 and 5; ``is_test`` marks reviews written in UTC year 2024."""
-    blank = F.regexp_replace(F.col("text"), WHITESPACE_RUN, "") == ""
-    rows = reviews.where(F.col("rating").isin(1.0, 2.0, 4.0, 5.0) & F.col("text").isNotNull() & ~blank)
+    written = F.col("text").rlike(f"[^{WHITESPACE_CLASS}]")  # looks no further than the first such character
+    rows = reviews.where(F.col("rating").isin(1.0, 2.0, 4.0, 5.0) & written)
     return rows.select(
         "user_id",
         "asin",

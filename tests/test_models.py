@@ -9,7 +9,9 @@ import re
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reviewmart.functions.columns import WHITESPACE_RUN
 from reviewmart.jobs import approx as approx_jobs
 from reviewmart.jobs import models
 from reviewmart.operators import approx, graph, learn, similarity
@@ -243,6 +245,15 @@ def test_sentiment_classifier_splits_each_text_once(spark):
     assert _texts_read(spark, learn.sentiment_classifier) <= 2  # storing rows computes them twice
 
 
+def test_words_are_split_at_white_space_without_rewriting_texts(spark):
+    codes = spark.range(1, 0x3002).select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c"))
+    assert codes.where(F.col("c").rlike(f"^{learn.WORD_GAP}$") != F.col("c").rlike(f"^{WHITESPACE_RUN}$")).count() == 0
+    rows = spark.createDataFrame([(1.0, " \t\u3000\x1c"), (1.0, ""), (1.0, None), (5.0, "\n ok"), (3.0, "ok")], "rating double, text string")
+    examples = learn.sentiment_examples(rows.selectExpr("*", "'u' AS user_id", "'a' AS asin", "0L AS timestamp", "'t' AS title"))
+    assert [(r.label, r.doc) for r in examples.collect()] == [(True, "t \n ok")]
+    assert "regexp_replace" not in examples._jdf.queryExecution().toString()
+
+
 def test_near_duplicates_do_not_sort_the_words_of_all_texts(spark):
     rows = [("one two three four five six seven eight",), ("One two three four five six seven eight",)]
     found = similarity.near_duplicates(spark.createDataFrame(rows, "text string"))
